@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import file_month_start
+from .staging import RAW_TRIPS_SQL
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -98,3 +99,56 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         )
         .orderBy("source_table", "source_file")
     )
+
+
+# ---- reference SQL -------------------------------------------------------------
+# Profiles of the raw trips (legacy and current tables) written as SQL, for
+# checking the DataFrame code against another engine.
+
+ROW_COUNT_SQL = f"SELECT CAST(count(*) AS BIGINT) AS total_rows FROM ({RAW_TRIPS_SQL}) AS raw"
+
+NULL_COUNTS_SQL = f"""
+SELECT
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS BIGINT) AS pickup_nulls,
+  CAST(count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS BIGINT) AS dropoff_nulls,
+  CAST(count(*) FILTER (WHERE passenger_count IS NULL) AS BIGINT) AS passenger_nulls,
+  CAST(count(*) FILTER (WHERE total_amount IS NULL) AS BIGINT) AS total_nulls
+FROM ({RAW_TRIPS_SQL}) AS raw
+"""
+
+VALUE_RANGES_SQL = f"""
+SELECT min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup,
+  min(total_amount) AS min_fare, max(total_amount) AS max_fare, avg(trip_distance) AS avg_distance
+FROM ({RAW_TRIPS_SQL}) AS raw
+"""
+
+LOAD_AUDIT_SQL = """
+WITH files AS (
+  SELECT 'trip_records_legacy' AS source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
+    20 AS columns FROM trip_records_legacy GROUP BY source_file
+  UNION ALL
+  SELECT 'trip_records', source_file, CAST(count(*) AS BIGINT), 20 FROM trip_records GROUP BY source_file
+)
+SELECT source_table, source_file, rows, CAST(columns AS INTEGER) AS columns,
+  CAST(sum(rows) OVER () AS BIGINT) AS total_rows
+FROM files ORDER BY source_table, source_file
+"""
+
+
+def _late_arrival_select(table: str) -> str:
+    month = "make_date(CAST(regexp_extract(source_file, '(\\d{4})[-_](\\d{2})', 1) AS INTEGER), " \
+        "CAST(regexp_extract(source_file, '(\\d{4})[-_](\\d{2})', 2) AS INTEGER), 1)"
+    return f"""
+SELECT '{table}' AS source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime < CAST({month} AS TIMESTAMP)) AS BIGINT) AS before_month,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime >= CAST({month} + INTERVAL 1 MONTH AS TIMESTAMP)) AS BIGINT)
+    AS after_month,
+  CAST(count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS BIGINT) AS no_pickup,
+  min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
+FROM {table} GROUP BY source_file
+"""
+
+
+LATE_ARRIVAL_SQL = (
+    " UNION ALL ".join(_late_arrival_select(t) for t in ["trip_records", "trip_records_legacy", "trip_deliveries"])
+)

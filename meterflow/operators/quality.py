@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .marts import DAILY_TRIP_SUMMARY_SQL, HOURLY_DEMAND_SQL, TOP_ROUTES_SQL
+from .staging import STAGED_TRIPS_SQL
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL, unchanged."""
@@ -136,3 +139,44 @@ def quality_report(spark: SparkSession, relations: dict[str, DataFrame], checks:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("_order").drop("_order")
+
+
+# ---- reference SQL -------------------------------------------------------------
+# The example checks and the declared-check report written as SQL.
+
+NOT_NULL_PICKUP_FAILURES_SQL = "SELECT * FROM trip_records WHERE tpep_pickup_datetime IS NULL"
+
+REPEATED_PICKUP_TIMES_SQL = """
+SELECT tpep_pickup_datetime AS value, CAST(count(*) AS BIGINT) AS occurrences
+FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+DISTANCE_OUT_OF_RANGE_SQL = "SELECT * FROM trip_records WHERE trip_distance < 0 OR trip_distance > 100"
+
+
+def _check_sql(chk: Check) -> str:
+    if chk.name == "unique":
+        cond = (
+            f"(SELECT count(*) FROM (SELECT {chk.column} FROM {chk.relation} WHERE {chk.column} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) > 1))"
+        )
+        return (
+            f"SELECT '{chk.relation}' AS relation, '{chk.column}' AS column_name, '{chk.name}' AS check_name, "
+            f"CAST({cond} AS BIGINT) AS failures"
+        )
+    if chk.name == "not_null":
+        cond = f"{chk.column} IS NULL"
+    else:
+        cond = f"({chk.column} < {chk.low} OR {chk.column} > {chk.high})"
+    return (
+        f"SELECT '{chk.relation}' AS relation, '{chk.column}' AS column_name, '{chk.name}' AS check_name, "
+        f"CAST((SELECT count(*) FROM {chk.relation} WHERE {cond}) AS BIGINT) AS failures"
+    )
+
+
+QUALITY_REPORT_SQL = (
+    f"WITH stage_trips AS ({STAGED_TRIPS_SQL}), daily_trip_summary AS ({DAILY_TRIP_SUMMARY_SQL}), "
+    f"hourly_demand AS ({HOURLY_DEMAND_SQL}), top_routes AS ({TOP_ROUTES_SQL}) "
+    + " UNION ALL ".join(_check_sql(c) for c in DECLARED_CHECKS)
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import DAY_NAMES, route_label, round2
-from .marts import payment_order, route_order
+from .marts import DAILY_TRIP_SUMMARY_SQL, HOURLY_DEMAND_SQL, PAYMENT_ANALYSIS_SQL, TOP_ROUTES_SQL, payment_order, route_order
 
 
 def latest_daily(daily: DataFrame, n: int | None = 1000) -> DataFrame:
@@ -104,3 +104,72 @@ def route_preview(routes: DataFrame, n: int = 50) -> DataFrame:
 def payment_preview(payments: DataFrame, n: int = 100) -> DataFrame:
     """First ``n`` rows of the payment mart in dashboard order."""
     return payments.orderBy(*payment_order()).limit(n)
+
+
+# ---- reference SQL -------------------------------------------------------------
+# The dashboard frames written as SQL over the trip tables, for checking the
+# DataFrame code against another engine.
+
+
+def _r(x: str) -> str:
+    return f"CAST(ROUND(CAST({x} AS DECIMAL(28,8)), 2) AS DOUBLE)"
+
+
+LATEST_DAILY_SQL = f"""
+SELECT * FROM ({DAILY_TRIP_SUMMARY_SQL}) AS daily
+ORDER BY trip_date DESC, total_trips DESC, pickup_location_id ASC NULLS LAST
+LIMIT 1000
+"""
+
+KEY_METRICS_SQL = f"""
+SELECT CAST(sum(total_trips) AS BIGINT) AS total_trips, {_r('sum(total_revenue)')} AS total_revenue,
+  {_r('avg(avg_fare)')} AS avg_fare, {_r('avg(avg_distance)')} AS avg_distance
+FROM ({LATEST_DAILY_SQL}) AS latest
+"""
+
+DAILY_VOLUME_SQL = f"""
+SELECT trip_date, CAST(sum(total_trips) AS BIGINT) AS total_trips, {_r('sum(total_revenue)')} AS total_revenue
+FROM ({LATEST_DAILY_SQL}) AS latest
+GROUP BY trip_date ORDER BY trip_date
+"""
+
+DEMAND_HEATMAP_SQL = (
+    "SELECT hour_of_day, "
+    + ", ".join(
+        f"{_r(f'avg(trip_count) FILTER (WHERE day_of_week = {i})')} AS \"{name}\"" for i, name in enumerate(DAY_NAMES)
+    )
+    + f" FROM ({HOURLY_DEMAND_SQL}) AS hourly GROUP BY hour_of_day ORDER BY hour_of_day"
+)
+
+PAYMENT_MIX_SQL = f"""
+SELECT payment_method, trip_count, {_r('rev')} AS total_revenue,
+  {_r('100.0 * trip_count / sum(trip_count) OVER ()')} AS trip_share_pct
+FROM (
+  SELECT payment_method, CAST(sum(trip_count) AS BIGINT) AS trip_count, sum(total_revenue) AS rev
+  FROM ({PAYMENT_ANALYSIS_SQL}) AS payments GROUP BY payment_method
+)
+ORDER BY trip_count DESC, payment_method
+"""
+
+TIP_BY_HOUR_SQL = f"""
+SELECT hour_of_day, {_r('avg(avg_tip_percentage)')} AS avg_tip_percentage
+FROM ({HOURLY_DEMAND_SQL}) AS hourly
+WHERE avg_tip_percentage IS NOT NULL
+GROUP BY hour_of_day ORDER BY hour_of_day
+"""
+
+ROUTE_LEADERBOARD_SQL = f"""
+SELECT 'Zone ' || CAST(pickup_location_id AS VARCHAR) || ' → Zone ' || CAST(dropoff_location_id AS VARCHAR) AS route, *
+FROM ({TOP_ROUTES_SQL}) AS routes
+ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id
+LIMIT 20
+"""
+
+DAILY_SUMMARY_PREVIEW_SQL = f"SELECT * FROM ({LATEST_DAILY_SQL}) AS latest LIMIT 100"
+
+ROUTE_PREVIEW_SQL = f"""
+SELECT * FROM ({TOP_ROUTES_SQL}) AS routes
+ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id LIMIT 50
+"""
+
+PAYMENT_PREVIEW_SQL = f"SELECT * FROM ({PAYMENT_ANALYSIS_SQL}) AS payments LIMIT 100"

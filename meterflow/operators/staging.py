@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import duration_minutes, tip_percentage, trip_id
-from ..schema import RAW_COLUMNS, RAW_FIELDS, STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY
+from ..schema import RAW_COLUMNS, STAGED_COLUMNS, SURVIVOR_ORDER, TRIP_KEY
+from ..sources.trips import RAW_TRIPS_SQL
 
 def _rules() -> list[tuple[str, Column]]:
     """Validity rules in the order a rejected row reports the first one it breaks.
@@ -243,28 +244,7 @@ def approx_distinct_trips(valid: DataFrame, rsd: float = 0.005, keys: list[str]
 # ---- reference SQL -------------------------------------------------------------
 # The same steps written as SQL over the tables ``trip_records`` and
 # ``trip_records_legacy``, for checking the DataFrame code against another
-# engine. Doubles pass through NaN-to-NULL; rounding and key text follow the
-# DataFrame code exactly.
-
-def _conformed_select(table: str) -> str:
-    parts = []
-    for name, dtype in RAW_FIELDS:
-        sql_type = {
-            "int": "INTEGER",
-            "bigint": "BIGINT",
-            "double": "DOUBLE",
-            "string": "VARCHAR",
-            "timestamp_ntz": "TIMESTAMP",
-        }[dtype.simpleString()]
-        expr = f'CAST("{name}" AS {sql_type})'
-        if sql_type == "DOUBLE":
-            expr = f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
-        parts.append(f'{expr} AS "{name}"')
-    return f"SELECT {', '.join(parts)} FROM {table}"
-
-
-# All raw rows of the legacy and current tables in the current schema.
-RAW_TRIPS_SQL = f"{_conformed_select('trip_records_legacy')} UNION ALL {_conformed_select('trip_records')}"
+# engine. Rounding and key text follow the DataFrame code exactly.
 
 VALID_CONDITION_SQL = """
     tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL

@@ -202,3 +202,50 @@ def schema_drift(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataF
         )
     cols = ", ".join(f"{label}_type string" for label in labels)
     return spark.createDataFrame(rows, f"column_name string, {cols}, names_differ boolean, types_differ boolean")
+
+
+# ---- reference SQL -------------------------------------------------------------
+# Conforming written as SQL over the tables of a data folder, for checking the
+# DataFrame code against another engine. Doubles pass through NaN-to-NULL.
+
+def _conformed_select(table: str) -> str:
+    parts = []
+    for name, dtype in RAW_FIELDS:
+        sql_type = {
+            "int": "INTEGER",
+            "bigint": "BIGINT",
+            "double": "DOUBLE",
+            "string": "VARCHAR",
+            "timestamp_ntz": "TIMESTAMP",
+        }[dtype.simpleString()]
+        expr = f'CAST("{name}" AS {sql_type})'
+        if sql_type == "DOUBLE":
+            expr = f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+        parts.append(f'{expr} AS "{name}"')
+    return f"SELECT {', '.join(parts)} FROM {table}"
+
+
+# All raw rows of the legacy and current tables in the current schema.
+RAW_TRIPS_SQL = f"{_conformed_select('trip_records_legacy')} UNION ALL {_conformed_select('trip_records')}"
+
+
+# All raw rows appended twice: the current table loaded two times.
+APPENDED_TWICE_SQL = f"{_conformed_select('trip_records')} UNION ALL {_conformed_select('trip_records')}"
+
+# Presence and rows of the files of October 2023 to April 2024.
+MONTH_REPORT_SQL = f"""
+WITH raw AS ({RAW_TRIPS_SQL}),
+files AS (
+  SELECT CAST(regexp_extract(source_file, '(\\d{{4}})[-_](\\d{{2}})', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(source_file, '(\\d{{4}})[-_](\\d{{2}})', 2) AS INTEGER) AS month,
+         source_file AS file_name, CAST(count(*) AS BIGINT) AS rows
+  FROM raw WHERE regexp_matches(source_file, '\\d{{4}}[-_]\\d{{2}}') GROUP BY 1, 2, 3
+),
+wanted AS (
+  SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+  FROM range(DATE '2023-10-01', DATE '2024-05-01', INTERVAL 1 MONTH) AS t(m)
+)
+SELECT w.year, w.month, f.file_name, f.file_name IS NOT NULL AS present, coalesce(f.rows, 0) AS rows
+FROM wanted w LEFT JOIN files f ON w.year = f.year AND w.month = f.month
+ORDER BY 1, 2, 3
+"""
