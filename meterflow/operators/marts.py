@@ -22,7 +22,8 @@ from ..functions.scalar import (
     trend_label,
     trip_date,
 )
-from .staging import STAGED_TRIPS_SQL
+from ..sources.trips import ALL_RAW_TRIPS_SQL
+from .staging import STAGED_TRIPS_SQL, staged_trips_sql
 
 DAILY_SUMMARY_COLUMNS = [
     "trip_date",
@@ -277,6 +278,9 @@ def zone_day_windows(metrics: DataFrame) -> DataFrame:
     ``distance_rank`` is a dense rank over all zone-days of the mean distance
     taken to eight decimals, so summation order cannot split a tie.
     """
+    # The zone-day table is read several times below (quantiles, ranks, the
+    # final join); a checkpoint stores it once and cuts its lineage.
+    metrics = metrics.checkpoint()
     out = _with_zone_day_windows(metrics).withColumn("_dist_key", F.col("avg_distance").cast("decimal(28,8)"))
     out = dense_rank_desc(out, "_dist_key", "distance_rank")
     return out.select(
@@ -371,8 +375,10 @@ def _r(x: str) -> str:
     return f"CAST(ROUND(CAST({x} AS DECIMAL(28,8)), 2) AS DOUBLE)"
 
 
-DAILY_TRIP_SUMMARY_SQL = f"""
-WITH staged AS ({STAGED_TRIPS_SQL})
+def daily_trip_summary_sql(staged_sql: str) -> str:
+    """The daily summary over the staged trips that ``staged_sql`` returns."""
+    return f"""
+WITH staged AS ({staged_sql})
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, pickup_location_id,
   CAST(count(*) AS BIGINT) AS total_trips,
   {_r('avg(trip_distance)')} AS avg_distance,
@@ -390,6 +396,15 @@ GROUP BY 1, 2
 ORDER BY trip_date DESC, total_trips DESC, pickup_location_id ASC NULLS LAST
 """
 
+
+DAILY_TRIP_SUMMARY_SQL = daily_trip_summary_sql(STAGED_TRIPS_SQL)
+
+# The daily summary after a later delivery: staged trips of all three tables.
+DAILY_TRIP_SUMMARY_ALL_TABLES_SQL = daily_trip_summary_sql(staged_trips_sql(ALL_RAW_TRIPS_SQL))
+
+# The stored daily summary's rows for one pickup zone, as the lookup job reads them.
+ZONE_237_DAILY_SQL = f"SELECT * FROM ({DAILY_TRIP_SUMMARY_SQL}) AS daily WHERE pickup_location_id = 237"
+
 HOURLY_DEMAND_SQL = f"""
 WITH staged AS ({STAGED_TRIPS_SQL})
 SELECT CAST(pickup_datetime AS DATE) AS trip_date,

@@ -14,6 +14,7 @@ delivered millions of times sends only one row per map task to its reducer.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,11 +57,15 @@ RULE_NAMES = [
 ]
 
 
-def is_valid() -> Column:
-    """True exactly for rows that pass every staging rule (never NULL)."""
+def valid_condition() -> Column:
+    """The staging rules as one conjunction; NULL (treated as false) when a checked column is NULL.
+
+    Written as plain comparisons on the columns so that the NULL checks on
+    the timestamps reach the Parquet scan as pushed filters.
+    """
     pickup = F.col("tpep_pickup_datetime")
     dropoff = F.col("tpep_dropoff_datetime")
-    cond = (
+    return (
         pickup.isNotNull()
         & dropoff.isNotNull()
         & (dropoff > pickup)
@@ -72,7 +77,11 @@ def is_valid() -> Column:
         & (F.col("passenger_count") <= 6)
         & (F.col("total_amount") > 0)
     )
-    return F.coalesce(cond, F.lit(False))
+
+
+def is_valid() -> Column:
+    """True exactly for rows that pass every staging rule (never NULL)."""
+    return F.coalesce(valid_condition(), F.lit(False))
 
 
 def filter_valid(raw: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def filter_valid(raw: DataFrame) -> DataFrame:
     A NULL in any checked column rejects the row. The conjunction is a plain
     filter, so its comparisons reach the Parquet scan as pushed filters.
     """
-    return raw.where(is_valid())
+    return raw.where(valid_condition())
 
 
 def first_broken_rule() -> Column:
@@ -119,21 +128,35 @@ def survivor_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
 
 
-def deduplicate(valid: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def deduplicate(valid: DataFrame, keys: list[str] | None = None, tie_break: Sequence[Column] = ()) -> DataFrame:
     """One row per trip key; NULL key values compare equal to each other.
 
     The survivor is the first copy in :func:`survivor_order`. The order covers
     every column, so the survivor does not depend on partitioning or on the
-    order rows arrive in.
+    order rows arrive in. ``tie_break`` orders copies that agree on all of it.
     """
     keys = keys or TRIP_KEY
-    w = Window.partitionBy(*keys).orderBy(*survivor_order())
+    w = Window.partitionBy(*keys).orderBy(*survivor_order(), *tie_break)
     return valid.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def standardize(deduped: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Rename to staged names, derive duration, tip percentage and trip id."""
-    stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
+def standardize(
+    deduped: DataFrame,
+    loaded_at: _dt.datetime | Column | None = None,
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Rename to staged names, derive duration, tip percentage and trip id.
+
+    ``loaded_at`` is a fixed run time, a column holding each row's load time,
+    or None for the current time. ``extra_columns`` are carried through after
+    the staged columns.
+    """
+    if isinstance(loaded_at, Column):
+        stamp = loaded_at
+    elif loaded_at is not None:
+        stamp = F.lit(loaded_at).cast("timestamp")
+    else:
+        stamp = F.current_timestamp()
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     return deduped.select(
         trip_id(
@@ -165,7 +188,8 @@ def standardize(deduped: DataFrame, loaded_at: _dt.datetime | None = None) -> Da
         "payment_type",
         F.col("VendorID").alias("vendor_id"),
         F.col("RatecodeID").alias("rate_code_id"),
-        stamp.alias("loaded_at"),
+        stamp.cast("timestamp").alias("loaded_at"),
+        *extra_columns,
     )
 
 
@@ -178,12 +202,15 @@ def stage_trips(raw: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFr
     return standardize(deduplicate(filter_valid(raw.select(*RAW_COLUMNS))), loaded_at).select(*STAGED_COLUMNS)
 
 
-def unstage(staged: DataFrame) -> DataFrame:
+def unstage(staged: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Staged trips back to raw names, for merging with newly delivered raw rows.
 
-    ``store_and_fwd_flag`` and ``source_file`` are not kept by staging; they
-    come back as NULL.
+    ``store_and_fwd_flag`` and ``source_file`` are taken from the staged rows
+    when they carry them, else NULL. ``extra_columns`` are kept as they are.
     """
+    def kept(name: str) -> Column:
+        return F.col(name) if name in staged.columns else F.lit(None).cast("string")
+
     return staged.select(
         F.col("vendor_id").alias("VendorID"),
         F.col("pickup_datetime").alias("tpep_pickup_datetime"),
@@ -191,7 +218,7 @@ def unstage(staged: DataFrame) -> DataFrame:
         "passenger_count",
         "trip_distance",
         F.col("rate_code_id").alias("RatecodeID"),
-        F.lit(None).cast("string").alias("store_and_fwd_flag"),
+        kept("store_and_fwd_flag").alias("store_and_fwd_flag"),
         F.col("pickup_location_id").alias("PULocationID"),
         F.col("dropoff_location_id").alias("DOLocationID"),
         "payment_type",
@@ -204,7 +231,8 @@ def unstage(staged: DataFrame) -> DataFrame:
         "total_amount",
         "congestion_surcharge",
         F.col("airport_fee").alias("Airport_fee"),
-        F.lit(None).cast("string").alias("source_file"),
+        kept("source_file").alias("source_file"),
+        *extra_columns,
     )
 
 
@@ -255,8 +283,12 @@ VALID_CONDITION_SQL = """
     AND total_amount > 0
 """
 
-# Rows that pass validation.
-VALID_TRIPS_SQL = f"SELECT * FROM ({RAW_TRIPS_SQL}) AS raw WHERE {VALID_CONDITION_SQL}"
+def valid_trips_sql(raw_sql: str) -> str:
+    """Rows of ``raw_sql`` that pass validation."""
+    return f"SELECT * FROM ({raw_sql}) AS raw WHERE {VALID_CONDITION_SQL}"
+
+
+VALID_TRIPS_SQL = valid_trips_sql(RAW_TRIPS_SQL)
 
 # Rows that fail validation, with the first rule broken.
 QUARANTINED_TRIPS_SQL = f"""
@@ -297,14 +329,18 @@ FROM counts UNPIVOT (failing_rows FOR rule IN (
 _SURVIVOR_ORDER_SQL = ", ".join(f'"{c}" ASC NULLS LAST' for c in SURVIVOR_ORDER)
 _TRIP_KEY_SQL = ", ".join(f'"{c}"' for c in TRIP_KEY)
 
-# One surviving row per trip key.
-DEDUPLICATED_TRIPS_SQL = f"""
+def deduplicated_trips_sql(raw_sql: str) -> str:
+    """One surviving valid row per trip key of ``raw_sql``."""
+    return f"""
 SELECT * EXCLUDE (_copy) FROM (
   SELECT *, row_number() OVER (PARTITION BY {_TRIP_KEY_SQL} ORDER BY {_SURVIVOR_ORDER_SQL}) AS _copy
-  FROM ({VALID_TRIPS_SQL}) AS valid
+  FROM ({valid_trips_sql(raw_sql)}) AS valid
 ) WHERE _copy = 1
 """
 
+
+DEDUPLICATED_TRIPS_SQL = deduplicated_trips_sql(RAW_TRIPS_SQL)
+
 _NULL_TEXT = "'_dbt_utils_surrogate_key_null_'"
 
 
@@ -330,8 +366,9 @@ TRIP_ID_SQL = (
     + "))"
 )
 
-# Staged trips without the run time column.
-STAGED_TRIPS_SQL = f"""
+def staged_trips_sql(raw_sql: str) -> str:
+    """Staged trips of ``raw_sql``, without the run time column."""
+    return f"""
 SELECT
   {TRIP_ID_SQL} AS trip_id,
   tpep_pickup_datetime AS pickup_datetime,
@@ -347,9 +384,12 @@ SELECT
   payment_type,
   "VendorID" AS vendor_id,
   "RatecodeID" AS rate_code_id
-FROM ({DEDUPLICATED_TRIPS_SQL}) AS deduped
+FROM ({deduplicated_trips_sql(raw_sql)}) AS deduped
 """
 
+
+STAGED_TRIPS_SQL = staged_trips_sql(RAW_TRIPS_SQL)
+
 # Key columns and trip id of each staged trip.
 TRIP_IDS_SQL = f"""
 SELECT pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,

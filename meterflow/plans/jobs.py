@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, profiling, quality, reports, staging
+from . import incremental, refresh
 from ..session import run_dir
 from ..sources import sinks, trips
 from ..sources.trips import CURRENT_TABLE, DELIVERY_TABLE, LEGACY_TABLE
@@ -130,7 +131,8 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = _staged(spark, data_dir)
+    """The declared checks over staged trips and three marts, staging stored once."""
+    staged = sinks.materialize(_staged(spark, data_dir), run_dir(spark, "staged_trips"))
     rels = {
         "stage_trips": staged,
         "daily_trip_summary": marts.daily_trip_summary(staged, ordered=False),
@@ -298,3 +300,65 @@ def write_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_by_month(_staged(spark, data_dir), path)
     return sinks.read_month(spark, path, 2024, 2)
 
+
+
+# ---- refreshes -------------------------------------------------------------------
+
+def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage once, rebuild the five marts, and return the declared checks' report."""
+    done = refresh.refresh_all_marts(_raw(spark, data_dir), run_dir(spark, "refresh"))
+    return done.report
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts, then store every dashboard frame; one row per frame."""
+    root = run_dir(spark, "dashboard")
+    done = refresh.refresh_all_marts(_raw(spark, data_dir), f"{root}/marts")
+    frames = refresh.dashboard_frames(
+        done.marts["daily_trip_summary"],
+        done.marts["hourly_demand"],
+        done.marts["payment_analysis"],
+        done.marts["top_routes"],
+    )
+    return refresh.write_dashboard_extracts(spark, frames, f"{root}/extracts")
+
+
+# ---- incremental loads ------------------------------------------------------------
+
+def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the legacy, current and delivery files into a raw table, each file exactly once.
+
+    The first pass stops after two files, as an interrupted run would; the
+    second pass resumes from the ledger and loads the rest.
+    """
+    root = run_dir(spark, "resumable_raw")
+    tables = (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE)
+    incremental.resumable_ingest(spark, data_dir, tables, root, limit_files=2)
+    return incremental.resumable_ingest(spark, data_dir, tables, root)
+
+
+def _stored_staging(spark: SparkSession, data_dir: str, root: str) -> str:
+    path = f"{root}/staged"
+    incremental.write_by_pickup_month(incremental.stage_for_storage(_raw(spark, data_dir)), path, "pickup_datetime")
+    return path
+
+
+def merge_trip_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the monthly files, upsert the later delivery by trip key, return the stored table."""
+    root = run_dir(spark, "merge")
+    staged = _stored_staging(spark, data_dir, root)
+    delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
+    incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
+    return incremental.read_staged(spark, staged)
+
+
+def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored daily summary only for the months a merged delivery touched."""
+    root = run_dir(spark, "month_refresh")
+    staged = _stored_staging(spark, data_dir, root)
+    daily = f"{root}/daily_trip_summary"
+    incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily)
+    delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
+    months = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
+    incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily, months)
+    return incremental.read_daily(spark, daily)

@@ -229,6 +229,9 @@ def _conformed_select(table: str) -> str:
 RAW_TRIPS_SQL = f"{_conformed_select('trip_records_legacy')} UNION ALL {_conformed_select('trip_records')}"
 
 
+# All raw rows of the three tables, including the later delivery.
+ALL_RAW_TRIPS_SQL = f"{RAW_TRIPS_SQL} UNION ALL {_conformed_select('trip_deliveries')}"
+
 # All raw rows appended twice: the current table loaded two times.
 APPENDED_TWICE_SQL = f"{_conformed_select('trip_records')} UNION ALL {_conformed_select('trip_records')}"
 
