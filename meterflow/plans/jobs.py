@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import marts, profiling, quality, reports, staging
+from ..operators import estimates, graph, marts, models, profiling, quality, reports, staging
 from . import incremental, refresh
 from ..session import run_dir
 from ..sources import sinks, trips
@@ -362,3 +362,58 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     months = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
     incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily, months)
     return incremental.read_daily(spark, daily)
+
+
+# ---- estimates ------------------------------------------------------------------------
+
+def approx_distinct_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_routes_per_day(_staged(spark, data_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_fare_quantiles(_staged(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_routes(_staged(spark, data_dir))
+
+
+# ---- graphs ---------------------------------------------------------------------------
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_flow_rank(_staged(spark, data_dir))
+
+
+def route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.route_graph_components(_staged(spark, data_dir))
+
+
+# ---- models ---------------------------------------------------------------------------
+
+# Trips picked up in March 2024 are scored; earlier trips train the models.
+SCORE_FROM = _dt.date(2024, 3, 1)
+SCORE_UNTIL = _dt.date(2024, 4, 1)
+
+
+def _stored_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.materialize(_staged(spark, data_dir), run_dir(spark, "staged_trips"))
+
+
+def fare_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_amount_model(_stored_staged(spark, data_dir), SCORE_FROM, SCORE_UNTIL)
+
+
+def tip_percentage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tip_percentage_model(_stored_staged(spark, data_dir), SCORE_FROM, SCORE_UNTIL)
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_demand_clusters(_staged(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.hourly_demand_forecast(_stored_staged(spark, data_dir))
+
+
+def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trip_anomaly_scores(_stored_staged(spark, data_dir))
