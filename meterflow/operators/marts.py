@@ -41,6 +41,20 @@ DAILY_SUMMARY_COLUMNS = [
     "avg_duration_minutes",
 ]
 
+HOURLY_DEMAND_COLUMNS = [
+    "trip_date",
+    "hour_of_day",
+    "day_of_week",
+    "trip_count",
+    "avg_fare",
+    "total_fare",
+    "avg_tip_percentage",
+    "avg_distance",
+    "avg_duration_minutes",
+    "avg_passengers",
+    "total_revenue",
+]
+
 ROUTE_COLUMNS = [
     "pickup_location_id",
     "dropoff_location_id",
@@ -405,8 +419,10 @@ DAILY_TRIP_SUMMARY_ALL_TABLES_SQL = daily_trip_summary_sql(staged_trips_sql(ALL_
 # The stored daily summary's rows for one pickup zone, as the lookup job reads them.
 ZONE_237_DAILY_SQL = f"SELECT * FROM ({DAILY_TRIP_SUMMARY_SQL}) AS daily WHERE pickup_location_id = 237"
 
-HOURLY_DEMAND_SQL = f"""
-WITH staged AS ({STAGED_TRIPS_SQL})
+def hourly_demand_sql(staged_sql: str) -> str:
+    """The hourly demand mart over the staged trips that ``staged_sql`` returns."""
+    return f"""
+WITH staged AS ({staged_sql})
 SELECT CAST(pickup_datetime AS DATE) AS trip_date,
   CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day,
   CAST(dayofweek(pickup_datetime) AS INTEGER) AS day_of_week,
@@ -423,6 +439,9 @@ GROUP BY 1, 2, 3
 ORDER BY trip_date DESC, hour_of_day
 """
 
+
+HOURLY_DEMAND_SQL = hourly_demand_sql(STAGED_TRIPS_SQL)
+
 PAYMENT_ANALYSIS_SQL = f"""
 WITH staged AS ({STAGED_TRIPS_SQL})
 SELECT trip_date,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import month_start
 from ..operators import marts, staging
 from ..schema import RAW_COLUMNS, STAGED_COLUMNS
-from ..sources import trips
+from ..sources import sinks, trips
 
 # Partition columns. Names must not start with "_" or ".", which readers skip as hidden.
 LOAD_COLUMN = "load_file"
@@ -128,7 +128,7 @@ def merge_delivery(
     """Upsert a delivery's valid rows into the staged table at ``staged_path`` by trip key.
 
     Only the pickup months holding a valid delivered row are read and
-    rewritten. Within them, stored rows and delivered rows compete with
+    rewritten; a table that does not exist yet is created. Within them, stored rows and delivered rows compete with
     staging's survivor order; a stored row wins a full tie, so merging the
     same delivery again changes nothing. The merged months are first written
     to ``scratch`` (a folder of this run), because a table cannot be read and
@@ -140,16 +140,19 @@ def merge_delivery(
     months = sorted(r[0] for r in valid.select(MONTH_COLUMN).distinct().collect())
     if not months:
         return []
-    stored = (
-        spark.read.parquet(staged_path)
-        .where(F.col(MONTH_COLUMN).isin(months))
-        .transform(lambda df: staging.unstage(df, ["loaded_at"]))
-        .withColumn("_new", F.lit(1))
-    )
     arriving = valid.select(*RAW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp")).withColumn(
         "_new", F.lit(2)
     )
-    deduped = staging.deduplicate(stored.unionByName(arriving), tie_break=[F.col("_new").asc()])
+    candidates = arriving
+    if sinks.exists(spark, staged_path):
+        stored = (
+            spark.read.parquet(staged_path)
+            .where(F.col(MONTH_COLUMN).isin(months))
+            .transform(lambda df: staging.unstage(df, ["loaded_at"]))
+            .withColumn("_new", F.lit(1))
+        )
+        candidates = stored.unionByName(arriving)
+    deduped = staging.deduplicate(candidates, tie_break=[F.col("_new").asc()])
     merged = staging.standardize(deduped, F.col("loaded_at"), SURVIVOR_EXTRAS)
     merged.write.mode("overwrite").parquet(scratch)
     write_by_pickup_month(spark.read.parquet(scratch), staged_path, "pickup_datetime")
