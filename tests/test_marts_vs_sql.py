@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from meterflow.operators import marts, staging
+from meterflow.operators import marts, profiling, quality, reports, staging
 from meterflow.plans import jobs
+from meterflow.sources import trips
 
 from .compare import assert_matches_sql
 
@@ -25,6 +26,34 @@ CASES = [
     ("monthly_zone_summary", jobs.monthly_zone_summary, marts.MONTHLY_ZONE_SUMMARY_SQL, False),
     ("route_hour_profile", jobs.route_hour_profile, marts.ROUTE_HOUR_PROFILE_SQL, False),
     ("credit_card_tip_by_hour", jobs.credit_card_tip_by_hour, marts.CREDIT_CARD_TIP_BY_HOUR_SQL, True),
+    ("quarantine_invalid_trips", jobs.quarantine_invalid_trips, staging.QUARANTINED_TRIPS_SQL, False),
+    ("ingest_trip_files", jobs.ingest_trip_files, trips.RAW_TRIPS_SQL, False),
+    ("append_raw", jobs.append_raw, trips.APPENDED_TWICE_SQL, False),
+    ("scan_months", jobs.scan_months, trips.MONTH_REPORT_SQL, True),
+    ("load_audit", jobs.load_audit, profiling.LOAD_AUDIT_SQL, True),
+    ("row_count", jobs.row_count, profiling.ROW_COUNT_SQL, False),
+    ("null_counts", jobs.null_counts, profiling.NULL_COUNTS_SQL, False),
+    ("value_ranges", jobs.value_ranges, profiling.VALUE_RANGES_SQL, False),
+    ("late_arrival_report", jobs.late_arrival_report, profiling.LATE_ARRIVAL_SQL, False),
+    ("check_not_null", jobs.check_not_null, quality.NOT_NULL_PICKUP_FAILURES_SQL, False),
+    ("check_unique", jobs.check_unique, quality.REPEATED_PICKUP_TIMES_SQL, False),
+    ("check_range", jobs.check_range, quality.DISTANCE_OUT_OF_RANGE_SQL, False),
+    ("quality_report", jobs.quality_report, quality.QUALITY_REPORT_SQL, False),
+    ("refresh_all_marts", jobs.refresh_all_marts, quality.QUALITY_REPORT_SQL, False),
+    ("latest_daily", jobs.latest_daily, reports.LATEST_DAILY_SQL, True),
+    ("key_metrics", jobs.key_metrics, reports.KEY_METRICS_SQL, False),
+    ("daily_volume", jobs.daily_volume, reports.DAILY_VOLUME_SQL, True),
+    ("demand_heatmap", jobs.demand_heatmap, reports.DEMAND_HEATMAP_SQL, True),
+    ("payment_mix", jobs.payment_mix, reports.PAYMENT_MIX_SQL, True),
+    ("tip_by_hour", jobs.tip_by_hour, reports.TIP_BY_HOUR_SQL, True),
+    ("route_leaderboard", jobs.route_leaderboard, reports.ROUTE_LEADERBOARD_SQL, True),
+    ("daily_summary_preview", jobs.daily_summary_preview, reports.DAILY_SUMMARY_PREVIEW_SQL, True),
+    ("route_preview", jobs.route_preview, reports.ROUTE_PREVIEW_SQL, True),
+    ("payment_preview", jobs.payment_preview, reports.PAYMENT_PREVIEW_SQL, True),
+    ("materialize_mart", jobs.materialize_mart, marts.DAILY_TRIP_SUMMARY_SQL, False),
+    ("clustered_lookup", jobs.clustered_lookup, marts.ZONE_237_DAILY_SQL, False),
+    ("resumable_ingest", jobs.resumable_ingest, trips.ALL_RAW_TRIPS_SQL, False),
+    ("refresh_month_partitions", jobs.refresh_month_partitions, marts.DAILY_TRIP_SUMMARY_ALL_TABLES_SQL, True),
 ]
 
 
