@@ -35,13 +35,11 @@ def load_key(table: str, source_file: str) -> str:
 
 
 def _ledger(spark: SparkSession, root: str) -> set[str]:
+    """Keys of the files recorded as fully loaded (one short row per file)."""
     path = f"{root}/loaded_files"
-    try:
-        return {r[0] for r in spark.read.parquet(path).select("load_key").distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    if not sinks.exists(spark, path):
+        return set()
+    return {r[0] for r in spark.read.parquet(path).select("load_key").distinct().collect()}
 
 
 def delivered_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[tuple[str, str]]:

@@ -54,6 +54,11 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip file of the folder read with its own schema and conformed to the raw schema."""
+    return trips.scan_trip_files(spark, data_dir, "trip_records*.parquet")
+
+
 def scan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence and row count of each requested month's file; missing months reported."""
     raw = _raw(spark, data_dir)

@@ -37,10 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, or None when unset."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return current.get() if current.isDefined() else None
+    return configured or spark.sparkContext.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -48,6 +45,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/meterflow/{job}-{uuid.uuid4().hex}"

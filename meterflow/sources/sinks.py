@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -22,9 +23,14 @@ def append_raw(df: DataFrame, path: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+    """Whether a Parquet table with at least one file exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -87,28 +87,22 @@ def with_source_table(spark: SparkSession, data_dir: str, tables: Sequence[str])
     return out
 
 
-def scan_trip_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Read every ``*.parquet`` file directly inside a directory as raw trips.
-
-    Files are grouped by their own Parquet schema, each group is read with that
-    schema and conformed, and the groups are appended. Only footers are read on
-    the driver to find the groups; rows never pass through it.
+def scan_trip_files(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
+    """Read every file matching ``pattern`` directly inside ``directory`` as raw trips.
+
+    Files are grouped by their own Parquet schema, each group is read with
+    that schema and conformed, and the groups are appended, so files whose
+    types drifted load together. Only the file list and footers are read on
+    the driver; rows never pass through it. Rows keep the name of the file
+    they came from when the files carry no ``source_file`` column.
     """
-    jvm = spark._jvm
-    hconf = spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = path.getFileSystem(hconf)
-    files = sorted(
-        str(st.getPath().toString())
-        for st in fs.listStatus(path)
-        if st.isFile() and st.getPath().getName().endswith(".parquet")
-    )
+    listing = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").parquet(directory)
+    files = sorted(listing.inputFiles())
     if not files:
         return spark.createDataFrame([], RAW_SCHEMA)
     groups: dict[str, list[str]] = {}
     for f in files:
-        schema = spark.read.parquet(f).schema
-        groups.setdefault(schema.json(), []).append(f)
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
     frames = [conform(spark.read.parquet(*paths)) for paths in groups.values()]
     out = frames[0]
     for f in frames[1:]:

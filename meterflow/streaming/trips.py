@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from ..functions.scalar import month_start, round2
 from ..operators import marts, staging
 from ..plans import incremental
-from ..sources import trips
+from ..sources import sinks, trips
 
 
 def trip_file_stream(spark: SparkSession, landing_root: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
@@ -194,12 +194,9 @@ def stream_late_trip_quarantine(
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         newest_before = None
-        try:
+        if sinks.exists(s, f"{root}/newest"):
             marks = s.read.parquet(f"{root}/newest").where(F.col("batch_id") < batch_id)
             newest_before = marks.agg(F.max("newest_pickup")).first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
         rows = batch.withColumn("batch_id", F.lit(batch_id))
         if newest_before is None:
             late_flag = F.lit(False)
@@ -223,12 +220,9 @@ def stream_late_trip_quarantine(
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if sinks.exists(spark, path):
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            schema = T.StructType(
-                [*trips.RAW_SCHEMA.fields, T.StructField("source_table", T.StringType()), T.StructField("batch_id", T.LongType())]
-            )
-            return spark.createDataFrame([], schema)
-        raise
+    schema = T.StructType(
+        [*trips.RAW_SCHEMA.fields, T.StructField("source_table", T.StringType()), T.StructField("batch_id", T.LongType())]
+    )
+    return spark.createDataFrame([], schema)

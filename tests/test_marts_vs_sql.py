@@ -28,6 +28,7 @@ CASES = [
     ("credit_card_tip_by_hour", jobs.credit_card_tip_by_hour, marts.CREDIT_CARD_TIP_BY_HOUR_SQL, True),
     ("quarantine_invalid_trips", jobs.quarantine_invalid_trips, staging.QUARANTINED_TRIPS_SQL, False),
     ("ingest_trip_files", jobs.ingest_trip_files, trips.RAW_TRIPS_SQL, False),
+    ("scan_trip_files", jobs.scan_trip_files, trips.RAW_TRIPS_SQL, False),
     ("append_raw", jobs.append_raw, trips.APPENDED_TWICE_SQL, False),
     ("scan_months", jobs.scan_months, trips.MONTH_REPORT_SQL, True),
     ("load_audit", jobs.load_audit, profiling.LOAD_AUDIT_SQL, True),
@@ -62,6 +63,9 @@ def test_matches_sql(spark, sf001, duck001, name, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), duck001, sql, ordered=ordered, context=name)
 
 
-@pytest.mark.parametrize("name,job,sql,ordered", CASES[:9], ids=[c[0] for c in CASES[:9]])
+ODD_CASES = CASES[:15]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name, job, sql, ordered):
     assert_matches_sql(job(spark, odd), duck_odd, sql, ordered=ordered, context=name)
