@@ -1,8 +1,8 @@
 """Incremental loads: resumable ingest, delivery merges and month-partition refreshes.
 
 All three keep tables as Parquet folders partitioned by a load unit (a
-delivered file, or a pickup month) and replace whole partitions with Spark's
-dynamic partition overwrite. A partition is written by one job whose output
+delivered file, a pickup day or a pickup month) and replace whole partitions
+with Spark's dynamic partition overwrite. A partition is written by one job whose output
 becomes visible only when the job commits, so a stop in the middle of a write
 leaves either the old partition or the new one, and rerunning the same step
 rewrites the same partition: every step is idempotent.
@@ -24,6 +24,7 @@ from ..sources import sinks, trips
 
 # Partition columns. Names must not start with "_" or ".", which readers skip as hidden.
 LOAD_COLUMN = "load_file"
+DAY_COLUMN = "pickup_day"
 MONTH_COLUMN = "pickup_month_start"
 
 
@@ -103,18 +104,29 @@ def stage_for_storage(raw: DataFrame, loaded_at: _dt.datetime | None = None) ->
     return staging.standardize(deduped, loaded_at, SURVIVOR_EXTRAS)
 
 
-def write_by_pickup_month(df: DataFrame, path: str, ts: str) -> None:
-    """Store rows partitioned by the month of ``ts``, replacing only the months present in ``df``."""
+def write_by_period(df: DataFrame, path: str, ts: str, unit: str = "day") -> None:
+    """Store rows partitioned by the day or month of ``ts``, replacing only the periods present in ``df``.
+
+    The ``rebalance`` hint lets adaptive execution cut a large period into
+    several evenly sized files and merge small ones, so a busy day is never
+    written by a single task.
+    """
+    column, value = (DAY_COLUMN, F.to_date(ts)) if unit == "day" else (MONTH_COLUMN, month_start(ts))
     (
-        df.withColumn(MONTH_COLUMN, month_start(ts))
-        .repartition(MONTH_COLUMN)
+        df.withColumn(column, value)
+        .hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
+        .partitionBy(column)
         .parquet(path)
     )
 
 
+def write_staged(staged_plus: DataFrame, path: str) -> None:
+    """Store staged rows (with their survivor-order extras) in pickup-day partitions."""
+    write_by_period(staged_plus, path, "pickup_datetime", "day")
+
+
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """The stored staged trips: the 22 staged columns, extras and partition column dropped."""
     return spark.read.parquet(path).select(*STAGED_COLUMNS)
@@ -125,18 +137,20 @@ def merge_delivery(
 ) -> list[_dt.date]:
     """Upsert a delivery's valid rows into the staged table at ``staged_path`` by trip key.
 
-    Only the pickup months holding a valid delivered row are read and
-    rewritten; a table that does not exist yet is created. Within them, stored rows and delivered rows compete with
-    staging's survivor order; a stored row wins a full tie, so merging the
-    same delivery again changes nothing. The merged months are first written
-    to ``scratch`` (a folder of this run), because a table cannot be read and
-    overwritten by one job. Returns the months rewritten.
+    Only the pickup days holding a valid delivered row are read and
+    rewritten; a table that does not exist yet is created. Within those days,
+    stored rows and delivered rows compete with staging's survivor order; a
+    stored row wins a full tie, so merging the same delivery again changes
+    nothing. Copies of one trip share its pickup time, so they always meet in
+    the same day. The merged days are first written to ``scratch`` (a folder
+    of this run), because a table cannot be read and overwritten by one job.
+    Returns the days rewritten (one date per touched day, few per delivery).
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    valid = staging.filter_valid(trips.conform(delivery)).withColumn(MONTH_COLUMN, month_start("tpep_pickup_datetime"))
+    valid = staging.filter_valid(trips.conform(delivery)).withColumn(DAY_COLUMN, F.to_date("tpep_pickup_datetime"))
     valid = valid.checkpoint()
-    months = sorted(r[0] for r in valid.select(MONTH_COLUMN).distinct().collect())
-    if not months:
+    days = sorted(r[0] for r in valid.select(DAY_COLUMN).distinct().collect())
+    if not days:
         return []
     arriving = valid.select(*RAW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp")).withColumn(
         "_new", F.lit(2)
@@ -145,7 +159,7 @@ def merge_delivery(
     if sinks.exists(spark, staged_path):
         stored = (
             spark.read.parquet(staged_path)
-            .where(F.col(MONTH_COLUMN).isin(months))
+            .where(F.col(DAY_COLUMN).isin(days))
             .transform(lambda df: staging.unstage(df, ["loaded_at"]))
             .withColumn("_new", F.lit(1))
         )
@@ -153,8 +167,13 @@ def merge_delivery(
     deduped = staging.deduplicate(candidates, tie_break=[F.col("_new").asc()])
     merged = staging.standardize(deduped, F.col("loaded_at"), SURVIVOR_EXTRAS)
     merged.write.mode("overwrite").parquet(scratch)
-    write_by_pickup_month(spark.read.parquet(scratch), staged_path, "pickup_datetime")
-    return months
+    write_staged(spark.read.parquet(scratch), staged_path)
+    return days
+
+
+def months_of(days: Sequence[_dt.date]) -> list[_dt.date]:
+    """First days of the months that hold the given days."""
+    return sorted({d.replace(day=1) for d in days})
 
 
 # ---- daily summary stored by month ------------------------------------------------
@@ -168,7 +187,7 @@ def write_daily_by_month(staged: DataFrame, path: str, months: Sequence[_dt.date
     if months is not None:
         staged = staged.where(month_start("pickup_datetime").isin(list(months)))
     daily = marts.daily_trip_summary(staged, ordered=False)
-    write_by_pickup_month(daily, path, "trip_date")
+    write_by_period(daily, path, "trip_date", "month")
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:

@@ -344,7 +344,7 @@ def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_staging(spark: SparkSession, data_dir: str, root: str) -> str:
     path = f"{root}/staged"
-    incremental.write_by_pickup_month(incremental.stage_for_storage(_raw(spark, data_dir)), path, "pickup_datetime")
+    incremental.write_staged(incremental.stage_for_storage(_raw(spark, data_dir)), path)
     return path
 
 
@@ -364,8 +364,8 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = f"{root}/daily_trip_summary"
     incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily)
     delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
-    months = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
-    incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily, months)
+    days = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
+    incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily, incremental.months_of(days))
     return incremental.read_daily(spark, daily)
 
 

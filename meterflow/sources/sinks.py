@@ -71,9 +71,11 @@ def add_pickup_month(staged: DataFrame, ts: str = "pickup_datetime") -> DataFram
 def write_by_month(staged: DataFrame, path: str, ts: str = "pickup_datetime") -> None:
     """Store rows in one folder per pickup year and month (``pickup_year=/pickup_month=``).
 
-    Rows are first hash-partitioned by month so each task writes few folders.
+    The ``rebalance`` hint groups rows by month so each task writes few
+    folders, while adaptive execution splits a large month over several
+    tasks and files.
     """
-    add_pickup_month(staged, ts).repartition("pickup_year", "pickup_month").write.mode("overwrite").partitionBy(
+    add_pickup_month(staged, ts).hint("rebalance", "pickup_year", "pickup_month").write.mode("overwrite").partitionBy(
         "pickup_year", "pickup_month"
     ).parquet(path)
 

@@ -10,8 +10,8 @@ Staging needs deduplication against everything staged so far, with a survivor
 order that can replace an earlier copy; the marts that follow must then count
 the survivor once. Streaming aggregations cannot retract a replaced copy, so
 each micro-batch is applied with ``foreachBatch``: its valid rows are merged
-into the stored staged table by trip key (only the pickup months they touch
-are rewritten), and marts are rebuilt for those months only. The merge is
+into the stored staged table by trip key (only the pickup days they touch are
+rewritten), and marts are rebuilt for those days only. The merge is
 idempotent, so a micro-batch replayed after a failure changes nothing: the
 stored tables end up exactly as a full batch staging of all files received.
 """
@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.scalar import month_start, round2
+from ..functions.scalar import round2
 from ..operators import marts, staging
 from ..plans import incremental
+from ..schema import STAGED_COLUMNS
 from ..sources import sinks, trips
 
 
@@ -65,7 +66,7 @@ def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], Non
 # ---- staging as files arrive -----------------------------------------------------------
 
 def stage_batch(spark: SparkSession, batch: DataFrame, staged_path: str, scratch: str) -> list[_dt.date]:
-    """Merge one micro-batch of raw rows into the stored staged table; returns months rewritten."""
+    """Merge one micro-batch of raw rows into the stored staged table; returns the days rewritten."""
     return incremental.merge_delivery(spark, staged_path, batch.drop("source_table"), scratch)
 
 
@@ -104,26 +105,26 @@ def _stream_mart(
     tables: Sequence[str],
     root: str,
     build: Callable[[DataFrame], DataFrame],
-    month_of: str,
+    day_of: str,
     max_files: int | None,
 ) -> DataFrame:
-    """Merge each micro-batch into staging, then rebuild ``build``'s rows for the months it touched.
+    """Merge each micro-batch into staging, then rebuild ``build``'s rows for the days it touched.
 
-    ``month_of`` names the mart column whose month decides its partition; a
-    mart row must depend only on staged trips of that month.
+    ``day_of`` names the mart column whose day decides its partition; a mart
+    row must depend only on staged trips picked up on that day.
     """
     staged_path, mart_path = f"{root}/staged", f"{root}/mart"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        months = stage_batch(s, batch, staged_path, f"{root}/scratch/{batch_id}")
-        if not months:
+        days = stage_batch(s, batch, staged_path, f"{root}/scratch/{batch_id}")
+        if not days:
             return
-        staged = incremental.read_staged(s, staged_path).where(month_start("pickup_datetime").isin(months))
-        incremental.write_by_pickup_month(build(staged), mart_path, month_of)
+        staged = s.read.parquet(staged_path).where(F.col(incremental.DAY_COLUMN).isin(days))
+        incremental.write_by_period(build(staged.select(*STAGED_COLUMNS)), mart_path, day_of, "day")
 
     run_until_caught_up(trip_file_stream(spark, landing_root, tables, max_files), apply, f"{root}/checkpoint")
-    return spark.read.parquet(mart_path).drop(incremental.MONTH_COLUMN)
+    return spark.read.parquet(mart_path).drop(incremental.DAY_COLUMN)
 
 
 def stream_hourly_demand(spark: SparkSession, landing_root: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:

@@ -45,10 +45,10 @@ def test_merge_equals_full_staging_and_is_idempotent(spark, sf001):
     root = _scratch()
     staged_path = f"{root}/staged"
     raw = trips.read_raw_trips(spark, sf001, ALL[:2])
-    incremental.write_by_pickup_month(incremental.stage_for_storage(raw), staged_path, "pickup_datetime")
+    incremental.write_staged(incremental.stage_for_storage(raw), staged_path)
     delivery = trips.read_table(spark, sf001, "trip_deliveries")
-    months = incremental.merge_delivery(spark, staged_path, delivery, f"{root}/m1")
-    assert months
+    days = incremental.merge_delivery(spark, staged_path, delivery, f"{root}/m1")
+    assert days
     merged = incremental.read_staged(spark, staged_path).drop("loaded_at")
     full = staging.stage_trips(trips.read_raw_trips(spark, sf001, ALL)).drop("loaded_at")
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
@@ -63,7 +63,7 @@ def test_month_refresh_equals_full_rebuild(spark, sf001):
     root = _scratch()
     staged_path, daily_path = f"{root}/staged", f"{root}/daily"
     raw = trips.read_raw_trips(spark, sf001, ALL[:2])
-    incremental.write_by_pickup_month(incremental.stage_for_storage(raw), staged_path, "pickup_datetime")
+    incremental.write_staged(incremental.stage_for_storage(raw), staged_path)
     incremental.write_daily_by_month(incremental.read_staged(spark, staged_path), daily_path)
     def files_by_month():
         return {
@@ -73,7 +73,8 @@ def test_month_refresh_equals_full_rebuild(spark, sf001):
         }
 
     before = files_by_month()
-    months = incremental.merge_delivery(spark, staged_path, trips.read_table(spark, sf001, "trip_deliveries"), f"{root}/m")
+    days = incremental.merge_delivery(spark, staged_path, trips.read_table(spark, sf001, "trip_deliveries"), f"{root}/m")
+    months = incremental.months_of(days)
     incremental.write_daily_by_month(incremental.read_staged(spark, staged_path), daily_path, months)
     got = incremental.read_daily(spark, daily_path)
     want = marts.daily_trip_summary(staging.stage_trips(trips.read_raw_trips(spark, sf001, ALL)))
