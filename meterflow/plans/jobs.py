@@ -3,7 +3,8 @@
 A data folder holds the trip tables as Parquet: ``trip_records`` (current
 schema), ``trip_records_legacy`` (older files) and ``trip_deliveries`` (a later
 delivery). Jobs that store tables write under the session's checkpoint folder
-(see :mod:`meterflow.session`). No job collects rows to the driver.
+(see :mod:`meterflow.session`). No job brings trip rows to the driver; at most
+per-file counts, file and day lists, and scalars that steer an iteration.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import estimates, graph, marts, models, profiling, quality, reports, staging
-from . import incremental, refresh
 from ..session import run_dir
 from ..sources import sinks, trips
 from ..sources.trips import CURRENT_TABLE, DELIVERY_TABLE, LEGACY_TABLE
+from . import incremental, refresh
 
 # Months the monthly loads cover: October 2023 to April 2024.
 DEFAULT_MONTHS = trips.month_range((2023, 10), (2024, 4))
@@ -76,16 +77,19 @@ def append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each delivered monthly file, and the raw total after loading them."""
     return profiling.load_audit(
         {LEGACY_TABLE: trips.read_table(spark, data_dir, LEGACY_TABLE), CURRENT_TABLE: trips.read_table(spark, data_dir, CURRENT_TABLE)}
     )
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the current trip files with their Spark type and nullability, in file order."""
     return trips.describe_columns(spark, trips.read_table(spark, data_dir, CURRENT_TABLE))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names and types of the three trip tables side by side, flagging what loading must reconcile."""
     schemas = {
         "records": trips.read_table(spark, data_dir, CURRENT_TABLE).schema,
         "legacy": trips.read_table(spark, data_dir, LEGACY_TABLE).schema,
@@ -97,41 +101,50 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profiling --------------------------------------------------------------
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of raw rows loaded from the legacy and current files, repeats and invalid rows included."""
     return profiling.row_count(_raw(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five raw trip rows, for a first look at a delivery."""
     return profiling.sample_rows(trips.conform(trips.read_table(spark, data_dir, CURRENT_TABLE)))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in pickup time, dropoff time, passenger count and total of the raw rows, in one pass."""
     return profiling.null_counts(_raw(spark, data_dir))
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup span, smallest and largest total, and mean distance of the raw rows."""
     return profiling.value_ranges(_raw(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows picked up before or after the file's month, missing pickups, pickup span."""
     raw = trips.with_source_table(spark, data_dir, (CURRENT_TABLE, LEGACY_TABLE, DELIVERY_TABLE))
     return profiling.late_arrival_report(raw)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing each staging rule, to explain what cleaning removes."""
     return staging.rejection_reasons(_raw(spark, data_dir))
 
 
 # ---- checks -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-file rows without a pickup time (the check passes when none are returned)."""
     return quality.check_not_null(trips.read_table(spark, data_dir, CURRENT_TABLE), "tpep_pickup_datetime")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup times that occur in more than one current-file row, with their counts."""
     return quality.check_unique(trips.read_table(spark, data_dir, CURRENT_TABLE), "tpep_pickup_datetime")
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-file rows whose distance lies outside 0 to 100 miles."""
     return quality.check_range(trips.read_table(spark, data_dir, CURRENT_TABLE), "trip_distance", 0, 100)
 
 
@@ -150,6 +163,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- staging ------------------------------------------------------------------
 
 def filter_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that pass the staging rules, unchanged."""
     return staging.filter_valid(_raw(spark, data_dir))
 
 
@@ -160,6 +174,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One surviving valid raw row per trip key."""
     return staging.deduplicate(staging.filter_valid(_raw(spark, data_dir)))
 
 
@@ -169,6 +184,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns and trip id of every staged trip."""
     staged = _staged(spark, data_dir)
     return staged.select(
         "pickup_datetime",
@@ -183,52 +199,64 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip keys delivered more than once among valid rows, with copies and distinct versions."""
     return staging.duplicate_trip_report(staging.filter_valid(_raw(spark, data_dir)))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid row count and an estimate of the distinct trips they hold."""
     return staging.approx_distinct_trips(staging.filter_valid(_raw(spark, data_dir)))
 
 
 # ---- marts ----------------------------------------------------------------------
 
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary mart: volume, distance, fares, tips, revenue, passengers and duration per date and pickup zone."""
     return marts.daily_trip_summary(_staged(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly demand mart: counts, fares, tips, distance, duration, passengers and revenue per date and hour."""
     return marts.hourly_demand(_staged(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment mart: trips, revenue and averages per date and payment code, labelled by method."""
     return marts.payment_analysis(_staged(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 busiest routes between two different known zones, with distance, fare, tip, duration and total statistics."""
     return marts.top_routes(_staged(spark, data_dir))
 
 
 def zone_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded trips, revenue and mean distance per pickup zone and day."""
     return marts.zone_day_metrics(_staged(spark, data_dir))
 
 
 def zone_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-days with ranks, share of day revenue, seven-row trip average and day-over-day change."""
     return marts.zone_day_windows(marts.zone_day_metrics(_staged(spark, data_dir)))
 
 
 def location_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue pickup zones of each day with ranks, share, averages and a trend label."""
     return marts.location_rankings(_staged(spark, data_dir))
 
 
 def monthly_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean fare per pickup month and pickup zone."""
     return marts.monthly_zone_summary(_staged(spark, data_dir))
 
 
 def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean duration and mean fare per route and pickup hour."""
     return marts.route_hour_profile(_staged(spark, data_dir))
 
 
 def credit_card_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted mean tip percentage of card trips per pickup hour."""
     return marts.credit_card_tip_by_hour(_staged(spark, data_dir))
 
 
@@ -239,42 +267,52 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 newest daily summary rows the dashboard reads."""
     return reports.latest_daily(_daily(spark, data_dir))
 
 
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over the newest 1,000 daily summary rows."""
     return reports.key_metrics(reports.latest_daily(_daily(spark, data_dir)))
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per date over the newest 1,000 daily summary rows."""
     return reports.daily_volume(reports.latest_daily(_daily(spark, data_dir)))
 
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per hour of day and weekday over the hourly mart, as a 24 by 7 grid."""
     return reports.demand_heatmap(marts.hourly_demand(_staged(spark, data_dir), ordered=False))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and share of trips per payment method."""
     return reports.payment_mix(marts.payment_analysis(_staged(spark, data_dir), ordered=False))
 
 
 def tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean tip percentage per hour of day over the hourly mart."""
     return reports.tip_by_hour(marts.hourly_demand(_staged(spark, data_dir), ordered=False))
 
 
 def route_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest routes with a readable label."""
     return reports.route_leaderboard(marts.top_routes(_staged(spark, data_dir)))
 
 
 def daily_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 100 rows of the dashboard's daily summary."""
     return reports.daily_summary_preview(reports.latest_daily(_daily(spark, data_dir)))
 
 
 def route_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 50 rows of the route mart."""
     return reports.route_preview(marts.top_routes(_staged(spark, data_dir)))
 
 
 def payment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 100 rows of the payment mart in dashboard order."""
     return reports.payment_preview(marts.payment_analysis(_staged(spark, data_dir), ordered=False))
 
 
@@ -372,24 +410,29 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- estimates ------------------------------------------------------------------------
 
 def approx_distinct_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone pairs travelled per pickup date."""
     return estimates.approx_distinct_routes_per_day(_staged(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile fare per pickup zone."""
     return estimates.approx_fare_quantiles(_staged(spark, data_dir))
 
 
 def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heaviest routes with estimated counts from bounded per-partition summaries."""
     return estimates.approx_top_routes(_staged(spark, data_dir))
 
 
 # ---- graphs ---------------------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones in the trip flow graph, weighted by trip counts."""
     return graph.zone_flow_rank(_staged(spark, data_dir))
 
 
 def route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of zones joined by regularly travelled routes."""
     return graph.route_graph_components(_staged(spark, data_dir))
 
 
@@ -405,20 +448,25 @@ def _stored_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare predictions for March 2024 trips from a model trained on earlier months."""
     return models.fare_amount_model(_stored_staged(spark, data_dir), SCORE_FROM, SCORE_UNTIL)
 
 
 def tip_percentage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip percentage predictions for March 2024 card trips from a model trained on earlier months."""
     return models.tip_percentage_model(_stored_staged(spark, data_dir), SCORE_FROM, SCORE_UNTIL)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by their normalized hourly demand profile."""
     return models.zone_demand_clusters(_staged(spark, data_dir))
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day trips per pickup zone and hour from recent and same-weekday demand."""
     return models.hourly_demand_forecast(_stored_staged(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust scores of how unusual each trip's fare, distance and duration are for its route and hour."""
     return models.trip_anomaly_scores(_stored_staged(spark, data_dir))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from . import trips
+
 
 def append_raw(df: DataFrame, path: str) -> None:
     """Append rows to the raw table at ``path``, creating it on first use.
@@ -24,13 +25,7 @@ def append_raw(df: DataFrame, path: str) -> None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table with at least one file exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
+    return trips.parquet_exists(spark, path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

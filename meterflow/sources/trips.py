@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,6 +153,50 @@ def month_report(spark: SparkSession, raw: DataFrame, months: Iterable[tuple[int
     )
 
 
+def scan_month_files(
+    spark: SparkSession,
+    directory: str,
+    months: Iterable[tuple[int, int]],
+    prefix: str = "yellow_tripdata_",
+) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Raw trips of the requested months from a folder of monthly files, and the months missing.
+
+    A month's file is ``<prefix>YYYY-MM.parquet`` or ``<prefix>YYYY_MM.parquet``.
+    Only the files of present months are listed to the reader, so the other
+    months are never opened; a missing month is returned, not raised.
+    """
+    found: list[str] = []
+    missing: list[tuple[int, int]] = []
+    for y, m in sorted({(int(y), int(m)) for y, m in months}):
+        names = [f"{prefix}{y:04d}{sep}{m:02d}.parquet" for sep in ("-", "_")]
+        hits = [f"{directory.rstrip('/')}/{n}" for n in names if parquet_exists(spark, f"{directory.rstrip('/')}/{n}")]
+        if hits:
+            found.extend(hits)
+        else:
+            missing.append((y, m))
+    if not found:
+        return spark.createDataFrame([], RAW_SCHEMA), missing
+    groups: dict[str, list[str]] = {}
+    for f in found:
+        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
+    frames = [conform(spark.read.parquet(*paths)) for paths in groups.values()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out, missing
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet file, or a folder with at least one, exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def month_range(start: tuple[int, int], end: tuple[int, int]) -> list[tuple[int, int]]:
     """Every (year, month) from start to end inclusive."""
     (y, m), out = start, []

@@ -101,3 +101,25 @@ def test_append_twice_and_named_table_overwrite(spark, sf0001):
     sinks.materialize_table(daily, "daily_summary_test", os.path.join(root, "daily"))
     table = sinks.materialize_table(daily, "daily_summary_test", os.path.join(root, "daily"))
     assert table.count() == daily.count()
+
+
+def test_month_files_read_only_requested_and_report_missing(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="monthly-")
+    legacy = trips.read_table(spark, sf0001, "trip_records_legacy")
+    current = trips.read_table(spark, sf0001, "trip_records")
+    # One file per month, one of them with the underscore spelling.
+    for df, name, month in [
+        (legacy, "yellow_tripdata_2023-12.parquet", "2023-12"),
+        (current, "yellow_tripdata_2024_01.parquet", "2024-01"),
+        (current, "yellow_tripdata_2024-02.parquet", "2024-02"),
+    ]:
+        df.where(F.col("source_file").contains(month)).coalesce(1).write.parquet(os.path.join(folder, name))
+    out, missing = trips.scan_month_files(spark, folder, [(2023, 12), (2024, 1), (2024, 4)])
+    assert missing == [(2024, 4)]
+    assert out.count() == legacy.where(F.col("source_file").contains("2023-12")).count() + current.where(
+        F.col("source_file").contains("2024-01")
+    ).count()
+    assert {r[0] for r in out.select("source_file").distinct().collect()} == {
+        "yellow_tripdata_2023-12.parquet",
+        "yellow_tripdata_2024-01.parquet",
+    }
