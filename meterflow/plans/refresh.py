@@ -9,6 +9,7 @@ most a recomputation from that table, never a rerun of the whole refresh.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,17 @@ class Refreshed:
     report: DataFrame
 
 
+def write_concurrently(tables: dict[str, DataFrame], threads: int = 5) -> dict[str, DataFrame]:
+    """Rebuild several independent tables, each from its own DataFrame, as concurrent Spark jobs.
+
+    Jobs submitted from separate threads share the cluster: while one waits on
+    a shuffle, another's tasks fill the free cores. Returns a scan per path.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {path: pool.submit(sinks.materialize, df, path) for path, df in tables.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
     """The five marts over one staged table, each in its published order."""
     return {
@@ -52,10 +64,9 @@ def refresh_all_marts(raw: DataFrame, root: str, loaded_at: _dt.datetime | None
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     staged_path = f"{root}/stage_trips"
     staged = sinks.materialize(staging.stage_trips(raw, stamp), staged_path)
-    paths, stored = {}, {}
-    for name, df in build_marts(staged).items():
-        paths[name] = f"{root}/{name}"
-        stored[name] = sinks.materialize(df, paths[name])
+    paths = {name: f"{root}/{name}" for name in MART_NAMES}
+    stored = write_concurrently({paths[name]: df for name, df in build_marts(staged).items()})
+    stored = {name: stored[paths[name]] for name in MART_NAMES}
     report = quality.quality_report(
         spark,
         {
@@ -90,11 +101,9 @@ def write_dashboard_extracts(spark: SparkSession, frames: dict[str, DataFrame],
     Every frame is bounded by a limit or by the hour, weekday, date or label
     domain, so each is written as a single file.
     """
-    rows = []
-    for name, df in frames.items():
-        path = f"{root}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+    paths = {name: f"{root}/{name}" for name in frames}
+    stored = write_concurrently({paths[n]: df.coalesce(1) for n, df in frames.items()})
+    rows = [(name, stored[paths[name]].count(), paths[name]) for name in frames]
     return spark.createDataFrame(rows, "extract string, rows bigint, path string")
 
 

@@ -12,14 +12,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None, memory: str = "16g"
+) -> SparkSession:
     """A local session with adaptive execution, for tests and single-machine runs.
 
+    In local mode every task runs in the driver's JVM, so ``memory`` sizes the
+    heap all ``cores`` tasks share (it applies when this call starts the JVM).
     ``checkpoint_dir`` is applied only when the session has none configured.
     """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("meterflow")
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
