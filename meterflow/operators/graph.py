@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .marts import route_trips
+from .staging import STAGED_TRIPS_SQL
 
 # Node tables at most this large are broadcast to the edge join; larger ones
 # use a shuffle join.
@@ -153,3 +154,31 @@ def route_graph_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     )
     labels = connected_components(nodes, pairs)
     return labels.select(F.col("node").cast("int").alias("zone_id"), F.col("label").cast("int").alias("component_id"))
+
+
+# ---- reference SQL -------------------------------------------------------------
+# Components written as SQL: the reachability closure of each zone over the
+# regular routes, and its smallest reachable zone. The closure holds at most
+# (zones)^2 pairs.
+
+ROUTE_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+staged AS ({STAGED_TRIPS_SQL}),
+known AS (
+  SELECT pickup_location_id AS a, dropoff_location_id AS b FROM staged
+  WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+),
+nodes AS (SELECT a AS node FROM known UNION SELECT b FROM known),
+pairs AS (
+  SELECT least(a, b) AS a, greatest(a, b) AS b FROM known WHERE a != b
+  GROUP BY 1, 2 HAVING count(*) >= 5
+),
+links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, l.b FROM reach r JOIN links l ON r.other = l.a
+)
+SELECT CAST(node AS INTEGER) AS zone_id, CAST(min(other) AS INTEGER) AS component_id
+FROM reach GROUP BY node
+"""

@@ -291,3 +291,32 @@ SELECT w.year, w.month, f.file_name, f.file_name IS NOT NULL AS present, coalesc
 FROM wanted w LEFT JOIN files f ON w.year = f.year AND w.month = f.month
 ORDER BY 1, 2, 3
 """
+
+# Spark's short type names for the SQL types the trip tables use.
+_SPARK_TYPE_SQL = """CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  ELSE lower(data_type) END"""
+
+# Columns of the current trip table with type and nullability, in file order.
+TRIP_COLUMNS_SQL = f"""
+SELECT CAST(ordinal_position AS INTEGER) AS ordinal_position, column_name,
+  {_SPARK_TYPE_SQL} AS data_type, is_nullable = 'YES' AS is_nullable
+FROM information_schema.columns WHERE table_name = 'trip_records'
+ORDER BY ordinal_position
+"""
+
+# Column names (compared without case) and types across the three trip tables.
+SCHEMA_DRIFT_SQL = f"""
+WITH cols AS (
+  SELECT table_name, column_name, {_SPARK_TYPE_SQL} AS t
+  FROM information_schema.columns
+  WHERE table_name IN ('trip_records', 'trip_records_legacy', 'trip_deliveries')
+)
+SELECT lower(column_name) AS column_name,
+  max(t) FILTER (WHERE table_name = 'trip_records') AS records_type,
+  max(t) FILTER (WHERE table_name = 'trip_records_legacy') AS legacy_type,
+  max(t) FILTER (WHERE table_name = 'trip_deliveries') AS deliveries_type,
+  count(DISTINCT column_name) > 1 AS names_differ,
+  count(DISTINCT t) > 1 AS types_differ
+FROM cols GROUP BY lower(column_name)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterflow.operators import marts, profiling, quality, reports, staging
+from meterflow.operators import graph, marts, profiling, quality, reports, staging
 from meterflow.plans import jobs
 from meterflow.sources import trips
 
@@ -55,6 +55,9 @@ CASES = [
     ("clustered_lookup", jobs.clustered_lookup, marts.ZONE_237_DAILY_SQL, False),
     ("resumable_ingest", jobs.resumable_ingest, trips.ALL_RAW_TRIPS_SQL, False),
     ("refresh_month_partitions", jobs.refresh_month_partitions, marts.DAILY_TRIP_SUMMARY_ALL_TABLES_SQL, True),
+    ("describe_columns", jobs.describe_columns, trips.TRIP_COLUMNS_SQL, True),
+    ("schema_drift_report", jobs.schema_drift_report, trips.SCHEMA_DRIFT_SQL, False),
+    ("route_graph_components", jobs.route_graph_components, graph.ROUTE_COMPONENTS_SQL, False),
 ]
 
 
