@@ -6,8 +6,9 @@
 The session comes from ``SparkSession.builder.getOrCreate()``, so the master
 and settings are those of the environment (``spark-defaults.conf``, or a
 script run by ``spark-submit`` that calls :func:`main`). Without ``--output``
-the first rows are shown; with it the result is written as Parquet, replacing
-what the folder held. ``--list`` names every job.
+the first rows are shown; with it the result is written as Parquet to a new
+folder (an existing folder is left alone and the run fails). ``--list`` names
+every job.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="meterflow", description="Run one taxi trip job over a data folder.")
     parser.add_argument("job", nargs="?", choices=sorted(registry))
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"meterflow {args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
