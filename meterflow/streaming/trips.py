@@ -35,17 +35,22 @@ from ..sources import sinks, trips
 def trip_file_stream(spark: SparkSession, landing_root: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
     """One streaming DataFrame of raw trips from the landing folders of ``tables``.
 
-    Each folder's schema is read from the files already there. Adds
+    Each folder's schema is read from the files already there; a folder with
+    no files yet is left out until the query is next started. Adds
     ``source_table``. ``max_files`` caps files per micro-batch per table.
     """
     streams = []
     for t in tables:
         pattern = f"{landing_root}/{t}/*"
+        if not sinks.exists(spark, pattern):
+            continue
         schema = spark.read.parquet(pattern).schema
         reader = spark.readStream.schema(schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         streams.append(trips.conform(reader.parquet(pattern)).withColumn("source_table", F.lit(t)))
+    if not streams:
+        raise ValueError(f"no trip files under {landing_root} for {list(tables)}")
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
