@@ -156,7 +156,7 @@ def route_graph_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     return labels.select(F.col("node").cast("int").alias("zone_id"), F.col("label").cast("int").alias("component_id"))
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # Components written as SQL: the reachability closure of each zone over the
 # regular routes, and its smallest reachable zone. The closure holds at most
 # (zones)^2 pairs.

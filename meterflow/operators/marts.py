@@ -380,7 +380,7 @@ def credit_card_tip_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # Each mart written as SQL over the trip tables, for checking the DataFrame code
 # against another engine. ``R(x)`` is the same two-decimal rounding as round2.
 

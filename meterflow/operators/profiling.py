@@ -101,7 +101,7 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # Profiles of the raw trips (legacy and current tables) written as SQL, for
 # checking the DataFrame code against another engine.
 

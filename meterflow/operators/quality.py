@@ -141,7 +141,7 @@ def quality_report(spark: SparkSession, relations: dict[str, DataFrame], checks:
     return out.orderBy("_order").drop("_order")
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # The example checks and the declared-check report written as SQL.
 
 NOT_NULL_PICKUP_FAILURES_SQL = "SELECT * FROM trip_records WHERE tpep_pickup_datetime IS NULL"

@@ -106,7 +106,7 @@ def payment_preview(payments: DataFrame, n: int = 100) -> DataFrame:
     return payments.orderBy(*payment_order()).limit(n)
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # The dashboard frames written as SQL over the trip tables, for checking the
 # DataFrame code against another engine.
 

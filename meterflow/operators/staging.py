@@ -269,7 +269,7 @@ def approx_distinct_trips(valid: DataFrame, rsd: float = 0.005, keys: list[str]
     )
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # The same steps written as SQL over the tables ``trip_records`` and
 # ``trip_records_legacy``, for checking the DataFrame code against another
 # engine. Rounding and key text follow the DataFrame code exactly.

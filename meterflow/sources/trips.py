@@ -243,7 +243,7 @@ def schema_drift(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataF
     return spark.createDataFrame(rows, f"column_name string, {cols}, names_differ boolean, types_differ boolean")
 
 
-# ---- reference SQL -------------------------------------------------------------
+# ---- the same results as SQL ---------------------------------------------------
 # Conforming written as SQL over the tables of a data folder, for checking the
 # DataFrame code against another engine. Doubles pass through NaN-to-NULL.
 
