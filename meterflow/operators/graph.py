@@ -6,13 +6,14 @@ is a join of edges with the current node values and a grouped aggregate. The
 node table is checkpointed to the session's checkpoint folder after every
 iteration: each iteration reads the previous node table twice, so without the
 cut the plan would double in size per iteration, and with it a lost executor
-recomputes at most one iteration. Only scalars (a change measure
-and a dangling-mass total) come back to the driver to decide when to stop.
+recomputes at most one iteration. Only scalars (a change measure and a
+dangling-mass total, observed while the checkpoint is written) come back to
+the driver to decide when to stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .marts import route_trips
@@ -85,11 +86,15 @@ def pagerank(
                 (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
             )
         )
-        new = new.checkpoint()
-        stats = new.agg(
+        # The change and the dangling mass are observed while the checkpoint
+        # writes the new ranks, so each iteration is a single Spark job.
+        seen = Observation()
+        new = new.observe(
+            seen,
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
-        ).first()
+        ).checkpoint()
+        stats = seen.get
         ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
@@ -121,10 +126,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
             labels.join(offered, "node", "left")
             .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
         )
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).count()
+        seen = Observation()
+        new = new.observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed")).checkpoint()
         labels = new.select("node", "label")
-        if changed == 0:
+        if seen.get["changed"] == 0:
             break
     return labels
 
