@@ -101,6 +101,57 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     )
 
 
+# The charges a total is made of.
+CHARGE_COLUMNS = [
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+]
+
+
+def charge_mismatch_report(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per delivered file: rows whose total differs from the sum of its charges.
+
+    A missing charge counts as zero; rows without a total are not compared.
+    Differences are taken in whole cents so the comparison is exact.
+    ``mismatch_cents`` sums the absolute differences. One grouped pass.
+    """
+    parts = sum((F.coalesce(F.round(F.col(c) * 100), F.lit(0.0)) for c in CHARGE_COLUMNS), F.lit(0.0))
+    diff = F.abs(F.round(F.col("total_amount") * 100) - parts)
+    off = F.col("total_amount").isNotNull() & (diff > tolerance * 100)
+    return (
+        raw.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count_if(off).cast("long").alias("mismatched_rows"),
+            F.sum(F.when(off, diff).otherwise(0.0)).cast("long").alias("mismatch_cents"),
+        )
+        .orderBy("source_file")
+    )
+
+
+def void_report(raw: DataFrame) -> DataFrame:
+    """Per delivered file: rows with a negative total (voided or refunded trips) and their amount."""
+    void = F.col("total_amount") < 0
+    return (
+        raw.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count_if(void).cast("long").alias("void_rows"),
+            F.count_if(void & F.col("payment_type").isin(3, 4)).cast("long").alias("void_rows_no_charge_or_dispute"),
+            (F.coalesce(F.sum(F.when(void, F.round(F.col("total_amount") * 100))), F.lit(0.0)) / 100.0).alias(
+                "void_amount"
+            ),
+        )
+        .orderBy("source_file")
+    )
+
+
 # ---- the same results as SQL ---------------------------------------------------
 # Profiles of the raw trips (legacy and current tables) written as SQL, for
 # checking the DataFrame code against another engine.
@@ -152,3 +203,23 @@ FROM {table} GROUP BY source_file
 LATE_ARRIVAL_SQL = (
     " UNION ALL ".join(_late_arrival_select(t) for t in ["trip_records", "trip_records_legacy", "trip_deliveries"])
 )
+
+_PARTS_SQL = " + ".join(f'coalesce(round("{c}" * 100), 0)' for c in CHARGE_COLUMNS)
+
+CHARGE_MISMATCH_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE total_amount IS NOT NULL AND abs(round(total_amount * 100) - ({_PARTS_SQL})) > 0.5)
+    AS BIGINT) AS mismatched_rows,
+  CAST(coalesce(sum(abs(round(total_amount * 100) - ({_PARTS_SQL})))
+    FILTER (WHERE total_amount IS NOT NULL AND abs(round(total_amount * 100) - ({_PARTS_SQL})) > 0.5), 0) AS BIGINT)
+    AS mismatch_cents
+FROM ({RAW_TRIPS_SQL}) AS raw GROUP BY source_file ORDER BY source_file
+"""
+
+VOID_REPORT_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS void_rows,
+  CAST(count(*) FILTER (WHERE total_amount < 0 AND payment_type IN (3, 4)) AS BIGINT) AS void_rows_no_charge_or_dispute,
+  coalesce(sum(round(total_amount * 100)) FILTER (WHERE total_amount < 0), 0) / 100.0 AS void_amount
+FROM ({RAW_TRIPS_SQL}) AS raw GROUP BY source_file ORDER BY source_file
+"""

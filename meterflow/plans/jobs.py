@@ -126,6 +126,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.late_arrival_report(raw)
 
 
+def charge_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, rows whose total differs from the sum of its charges by more than half a cent."""
+    return profiling.charge_mismatch_report(_raw(spark, data_dir))
+
+
+def void_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, voided or refunded rows (negative totals) and their amount."""
+    return profiling.void_report(_raw(spark, data_dir))
+
+
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows failing each staging rule, to explain what cleaning removes."""
     return staging.rejection_reasons(_raw(spark, data_dir))

@@ -58,6 +58,8 @@ CASES = [
     ("describe_columns", jobs.describe_columns, trips.TRIP_COLUMNS_SQL, True),
     ("schema_drift_report", jobs.schema_drift_report, trips.SCHEMA_DRIFT_SQL, False),
     ("route_graph_components", jobs.route_graph_components, graph.ROUTE_COMPONENTS_SQL, False),
+    ("charge_mismatch_report", jobs.charge_mismatch_report, profiling.CHARGE_MISMATCH_SQL, True),
+    ("void_report", jobs.void_report, profiling.VOID_REPORT_SQL, True),
 ]
 
 
