@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from meterflow.operators import estimates, marts, staging
 from meterflow.sources import trips
 
+from .conftest import data_root
+
 
 def _staged(spark, folder):
     return staging.stage_trips(trips.read_raw_trips(spark, folder), dt.datetime(2024, 5, 1)).checkpoint()
@@ -38,8 +43,9 @@ def test_distinct_trips_within_two_percent(spark, sf001):
     assert abs(r.distinct_trips_estimate - exact) <= 0.02 * exact
 
 
-def test_fare_quantiles_within_rank_bounds(spark, sf001):
-    staged = _staged(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fare_quantiles_within_rank_bounds(spark, folder):
+    staged = _staged(spark, os.path.join(data_root(), folder))
     got = {r.pickup_location_id: r for r in estimates.approx_fare_quantiles(staged).collect()}
     fares: dict = {}
     for r in staged.select("pickup_location_id", "fare_amount").collect():
@@ -70,8 +76,9 @@ def _check_heavy_hitters(out, exact, n, share=0.001):
                 assert k in listed
 
 
-def test_approx_top_routes_bounds(spark, sf001):
-    staged = _staged(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_top_routes_bounds(spark, folder):
+    staged = _staged(spark, os.path.join(data_root(), folder))
     routes = marts.route_trips(staged)
     exact = {(r.pickup_location_id, r.dropoff_location_id): r["count"] for r in routes.groupBy("pickup_location_id", "dropoff_location_id").count().collect()}
     n = routes.count()
