@@ -2,10 +2,12 @@
 
 All three keep tables as Parquet folders partitioned by a load unit (a
 delivered file, a pickup day or a pickup month) and replace whole partitions
-with Spark's dynamic partition overwrite. A partition is written by one job whose output
-becomes visible only when the job commits, so a stop in the middle of a write
-leaves either the old partition or the new one, and rerunning the same step
-rewrites the same partition: every step is idempotent.
+with Spark's dynamic partition overwrite. A partition is written by one job
+whose output becomes visible only when the job commits, so a stop in the
+middle of a write leaves either the old partition or the new one, and
+rerunning the same step rewrites the same partition: every step is
+idempotent. Reads of a few periods filter on the partition column, so only
+their folders are listed and scanned.
 """
 
 from __future__ import annotations
@@ -127,9 +129,15 @@ def write_staged(staged_plus: DataFrame, path: str) -> None:
     write_by_period(staged_plus, path, "pickup_datetime", "day")
 
 
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The stored staged trips: the 22 staged columns, extras and partition column dropped."""
-    return spark.read.parquet(path).select(*STAGED_COLUMNS)
+def read_staged(spark: SparkSession, path: str, months: Sequence[_dt.date] | None = None) -> DataFrame:
+    """The stored staged trips: the 22 staged columns, extras and partition column dropped.
+
+    With ``months``, only the day folders of those months are read.
+    """
+    df = spark.read.parquet(path)
+    if months is not None:
+        df = df.where(F.trunc(F.col(DAY_COLUMN), "month").isin(list(months)))
+    return df.select(*STAGED_COLUMNS)
 
 
 def merge_delivery(
@@ -178,14 +186,13 @@ def months_of(days: Sequence[_dt.date]) -> list[_dt.date]:
 
 # ---- daily summary stored by month ------------------------------------------------
 
-def write_daily_by_month(staged: DataFrame, path: str, months: Sequence[_dt.date] | None = None) -> None:
-    """Store the daily summary partitioned by month, rebuilding only ``months`` when given.
+def write_daily_by_month(staged: DataFrame, path: str) -> None:
+    """Store the daily summary of ``staged`` partitioned by month, replacing only the months present.
 
     The daily summary groups by date, so a month's rows depend only on that
-    month's staged trips and can be rebuilt alone.
+    month's staged trips: pass the staged trips of the months to rebuild
+    (``read_staged(spark, path, months)``) and the other months stay as stored.
     """
-    if months is not None:
-        staged = staged.where(month_start("pickup_datetime").isin(list(months)))
     daily = marts.daily_trip_summary(staged, ordered=False)
     write_by_period(daily, path, "trip_date", "month")
 

@@ -413,7 +413,8 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily)
     delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
     days = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
-    incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily, incremental.months_of(days))
+    touched = incremental.read_staged(spark, staged, incremental.months_of(days))
+    incremental.write_daily_by_month(touched, daily)
     return incremental.read_daily(spark, daily)
 
 

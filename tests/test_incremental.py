@@ -75,7 +75,10 @@ def test_month_refresh_equals_full_rebuild(spark, sf001):
     before = files_by_month()
     days = incremental.merge_delivery(spark, staged_path, trips.read_table(spark, sf001, "trip_deliveries"), f"{root}/m")
     months = incremental.months_of(days)
-    incremental.write_daily_by_month(incremental.read_staged(spark, staged_path), daily_path, months)
+    touched = incremental.read_staged(spark, staged_path, months)
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "trunc(pickup_day" in plan
+    incremental.write_daily_by_month(touched, daily_path)
     got = incremental.read_daily(spark, daily_path)
     want = marts.daily_trip_summary(staging.stage_trips(trips.read_raw_trips(spark, sf001, ALL)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
