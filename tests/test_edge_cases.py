@@ -316,3 +316,20 @@ def test_value_ranges_use_totals(spark):
     r = profiling.value_ranges(df).collect()[0]
     assert (r.min_fare, r.max_fare) == (-5.0, 40.0)
     assert math.isclose(r.avg_distance, 3.5)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mart_trips_reconcile_with_staging(spark, folder):
+    import os
+
+    from .conftest import data_root
+
+    staged = staging.stage_trips(trips.read_raw_trips(spark, os.path.join(data_root(), folder)), dt.datetime(2024, 5, 1))
+    staged = staged.checkpoint()
+    n = staged.count()
+    assert marts.daily_trip_summary(staged, ordered=False).agg({"total_trips": "sum"}).first()[0] == n
+    assert marts.hourly_demand(staged, ordered=False).agg({"trip_count": "sum"}).first()[0] == n
+    assert marts.payment_analysis(staged, ordered=False).agg({"trip_count": "sum"}).first()[0] == n
+    assert marts.monthly_zone_summary(staged).agg({"total_trips": "sum"}).first()[0] == n
+    assert marts.zone_day_metrics(staged).agg({"daily_trips": "sum"}).first()[0] == n
+    assert staged.select("trip_id").distinct().count() == n
