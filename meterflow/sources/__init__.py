@@ -1,0 +1 @@
+"""Reading delivered trip files into one raw schema, and writing tables back."""
