@@ -40,15 +40,18 @@ def flow_edges(trips: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 500,
+    rel_error: float = 1e-7,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (src, dst, w); ranks sum to 1.
 
     rank(v) = (1 - d) / N + d * (sum over edges u→v of rank(u) * w / out(u)
-    + mass of nodes without out-edges / N). Iterates until the summed absolute
-    change falls below ``tol``; the remaining error is then below
-    ``tol * d / (1 - d)`` in total.
+    + mass of nodes without out-edges / N). Power iteration contracts the
+    summed absolute error by ``d`` per step, so once a step changes the ranks
+    by ``delta`` in total, the remaining total error is at most
+    ``delta * d / (1 - d)``. Every rank is at least ``(1 - d) / N``, so
+    stopping when ``delta < rel_error * (1 - d)^2 / (d * N)`` bounds every
+    node's relative error by ``rel_error``.
     """
     edges = edges.checkpoint()
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_w"))
@@ -67,6 +70,7 @@ def pagerank(
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p")
     ).checkpoint()
 
+    tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
