@@ -203,7 +203,7 @@ def stream_late_trip_quarantine(
         if sinks.exists(s, f"{root}/newest"):
             marks = s.read.parquet(f"{root}/newest").where(F.col("batch_id") < batch_id)
             newest_before = marks.agg(F.max("newest_pickup")).first()[0]
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        rows = batch
         if newest_before is None:
             late_flag = F.lit(False)
         else:
@@ -220,6 +220,7 @@ def stream_late_trip_quarantine(
         rows.unpersist()
 
     run_until_caught_up(trip_file_stream(spark, landing_root, tables, max_files), apply, f"{root}/checkpoint")
+    # The batch id comes from the folder names (batch_id=<n>).
     late = _read_or_empty(spark, f"{root}/late")
     on_time = _read_or_empty(spark, f"{root}/on_time")
     return on_time, late
