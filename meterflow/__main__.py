@@ -19,6 +19,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from .plans import jobs
+from .sources import sinks
 
 
 def available_jobs() -> dict:
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data_dir:
         parser.error("data_dir is required")
     spark = SparkSession.builder.appName(f"meterflow {args.job}").getOrCreate()
+    if args.output and sinks.exists(spark, args.output):
+        parser.error(f"{args.output} already holds a table; choose a new folder")
     result = registry[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
