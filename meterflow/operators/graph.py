@@ -82,7 +82,7 @@ def pagerank(
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (
             ranks.select("node", "dangling", F.col("rank").alias("old"))
-            .join(contrib, "node", "left")
+            .join(_maybe_broadcast(contrib, n), "node", "left")
             .select(
                 "node",
                 "dangling",
