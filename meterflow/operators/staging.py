@@ -60,8 +60,9 @@ RULE_NAMES = [
 def valid_condition() -> Column:
     """The staging rules as one conjunction; NULL (treated as false) when a checked column is NULL.
 
-    Written as plain comparisons on the columns so that the NULL checks on
-    the timestamps reach the Parquet scan as pushed filters.
+    Written as plain comparisons on the columns (no NULL-to-false wrapper) so
+    that the NULL checks on the timestamps reach the Parquet scan as pushed
+    filters.
     """
     pickup = F.col("tpep_pickup_datetime")
     dropoff = F.col("tpep_dropoff_datetime")
@@ -87,8 +88,9 @@ def is_valid() -> Column:
 def filter_valid(raw: DataFrame) -> DataFrame:
     """Rows that pass the staging rules, unchanged; repeats stay repeated.
 
-    A NULL in any checked column rejects the row. The conjunction is a plain
-    filter, so its comparisons reach the Parquet scan as pushed filters.
+    A NULL in any checked column rejects the row. The NULL checks on the
+    timestamps reach the Parquet scan as pushed filters; the range checks on
+    doubles stay just above it, because a NaN must first become NULL.
     """
     return raw.where(valid_condition())
 
