@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import estimates, graph, marts, models, profiling, quality, reports, staging
+from ..schema import STAGED_COLUMNS
 from ..session import run_dir
 from ..sources import sinks, trips
 from ..sources.trips import CURRENT_TABLE, DELIVERY_TABLE, LEGACY_TABLE
@@ -31,8 +32,19 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.read_raw_trips(spark, data_dir, (LEGACY_TABLE, CURRENT_TABLE))
 
 
+def _valid_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that pass validation.
+
+    The rules are applied twice: on the stored columns, where they prune at
+    the Parquet scan (every valid row passes them: a NaN fails each upper
+    bound, and only a NaN total gets through), and exactly after conforming.
+    """
+    pruned = trips.read_raw_trips(spark, data_dir, (LEGACY_TABLE, CURRENT_TABLE), where=staging.valid_condition())
+    return staging.filter_valid(pruned)
+
+
 def _staged(spark: SparkSession, data_dir: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    return staging.stage_trips(_raw(spark, data_dir), loaded_at)
+    return staging.standardize(staging.deduplicate(_valid_raw(spark, data_dir)), loaded_at).select(*STAGED_COLUMNS)
 
 
 # ---- ingest ---------------------------------------------------------------
@@ -174,7 +186,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that pass the staging rules, unchanged."""
-    return staging.filter_valid(_raw(spark, data_dir))
+    return _valid_raw(spark, data_dir)
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +197,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One surviving valid raw row per trip key."""
-    return staging.deduplicate(staging.filter_valid(_raw(spark, data_dir)))
+    return staging.deduplicate(_valid_raw(spark, data_dir))
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,12 +222,12 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys delivered more than once among valid rows, with copies and distinct versions."""
-    return staging.duplicate_trip_report(staging.filter_valid(_raw(spark, data_dir)))
+    return staging.duplicate_trip_report(_valid_raw(spark, data_dir))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid row count and an estimate of the distinct trips they hold."""
-    return staging.approx_distinct_trips(staging.filter_valid(_raw(spark, data_dir)))
+    return staging.approx_distinct_trips(_valid_raw(spark, data_dir))
 
 
 # ---- marts ----------------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,9 +74,22 @@ def raw_trips(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str, tables: Sequence[str] = (LEGACY_TABLE, CURRENT_TABLE)) -> DataFrame:
-    """All rows of the named trip tables, conformed and appended in order."""
-    return raw_trips(*[read_table(spark, data_dir, t) for t in tables])
+def read_raw_trips(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = (LEGACY_TABLE, CURRENT_TABLE),
+    where: Column | None = None,
+) -> DataFrame:
+    """All rows of the named trip tables, conformed and appended in order.
+
+    ``where`` is applied to each table as stored, before conforming, so its
+    plain column comparisons reach the Parquet scans as pushed filters. It
+    must only name columns every table has under the same name.
+    """
+    frames = [read_table(spark, data_dir, t) for t in tables]
+    if where is not None:
+        frames = [f.where(where) for f in frames]
+    return raw_trips(*frames)
 
 
 def with_source_table(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:

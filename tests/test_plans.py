@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from meterflow.plans import jobs
@@ -53,6 +56,12 @@ def test_marts_aggregate_partially_before_shuffle(spark, sf0001):
     assert "partial_count" in plan and "partial_avg" in plan
 
 
-def test_validity_nulls_reach_the_scan(spark, sf0001):
-    plan = plan_of(jobs.filter_valid(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), IsNotNull(tpep_dropoff_datetime)" in plan
+def test_validity_rules_reach_the_scan(spark, sf0001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.daily_trip_summary(spark, sf0001).explain(mode="formatted")
+    pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters:")]
+    assert len(pushed) == 2
+    for p in pushed:
+        for f in ["IsNotNull(tpep_pickup_datetime)", "GreaterThan(fare_amount,0.0)", "LessThan(trip_distance,100.0)"]:
+            assert f in p, p
