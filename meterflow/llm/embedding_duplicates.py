@@ -116,7 +116,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall:
     classes = stored(_bucketed(classes.select("vec_id", "embedding", "copies"), length, directions, tables))
 
     placed = classes.select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("vectors")).where("vectors > 1")
+    # Stored, the sizes leave the join free to split a large bucket over several tasks.
+    sizes = stored(placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("vectors")).where("vectors > 1"))
     blocks = F.ceil(F.col("vectors") / BLOCK).cast("int")
     cells = (
         placed.join(sizes, ["table", "bucket"])

@@ -76,7 +76,8 @@ def _regions(texts: DataFrame) -> DataFrame:
         prefix = F.concat("signature", "signature").substr(F.col("tree") * (2 * FIRST_DEPTH) + 1, F.lit(2 * depth))
         keyed = trees.select("doc_id", "tree", F.xxhash64("tree", prefix).alias("region"))
         sizes = keyed.groupBy("region").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("hub"))
-        placed = stored(keyed.join(sizes.where("texts > 1"), "region"))
+        # Stored, the sizes leave the join free to split a crowded region over several tasks.
+        placed = stored(keyed.join(stored(sizes.where("texts > 1")), "region"))
         found.append(placed.where(F.col("texts") <= REGION).select("doc_id", "region"))
         crowded = placed.where(F.col("texts") > REGION)
         if crowded.isEmpty():
