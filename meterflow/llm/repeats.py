@@ -221,7 +221,8 @@ def _divided(crowded: DataFrame, found: list[DataFrame]) -> DataFrame:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, the byte ranges (start, end) that repeated windows cover, sorted and disjoint."""
     pieces = stored(_pieces(documents))
-    often = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+    # Stored, the counts leave the join free to split a common anchor over several tasks.
+    often = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1"))
     pieces = stored(pieces.join(often.select("anchor"), "anchor"))
     kinds = stored(
         pieces.groupBy("anchor", "digest")
