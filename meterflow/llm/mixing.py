@@ -171,13 +171,16 @@ def mixing_plan(
 
 
 def take(docs: DataFrame, plan: DataFrame, seed: int = 20) -> DataFrame:
-    """``docs`` with ``taken``: the words the mix takes from each document, repeats counted."""
+    """``docs`` with ``taken``: the words the mix takes from each document, repeats counted.
+
+    The plan is broadcast: it came from the driver, one row per pattern.
+    """
     extra = F.when(F.col("turn") < F.col("cut"), F.col("size")).when(
         F.col("turn") == F.col("cut"), F.least("rest", "size")
     )
     return (
         _keyed(docs, seed)
-        .join(plan, "pattern")
+        .join(F.broadcast(plan), "pattern")
         .withColumn("taken", F.col("passes") * F.col("size") + F.coalesce(extra, F.lit(0)))
         .drop("pattern", "turn", "passes", "cut", "rest")
     )
@@ -197,7 +200,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
         [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"
     )
     taken = take(sized, plan)
-    return taken.join(wanted, taken.sources[0].eqNullSafe(wanted.source)).select(
+    return taken.join(F.broadcast(wanted), taken.sources[0].eqNullSafe(wanted.source)).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
 

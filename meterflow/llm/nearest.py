@@ -25,6 +25,7 @@ from .stored import stored
 from .vectors import matrix, usable
 
 SAMPLE = 20_000  # vectors that fit the centres and measure the lists to visit
+FIRST = 1_000  # sampled vectors that give each query its first neighbours, and so a distance to beat
 COLUMNS = 16  # columns read between two tests
 DOUBT = 2.1  # standard errors a partial distance may exceed its expectation before a candidate is abandoned
 PART = 5_000  # candidates of a list scanned by one task at a time
@@ -84,6 +85,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     sample = np.stack(drawn.embedding.to_numpy()).astype(np.float64)
+    first_ids, first = drawn.vec_id.to_numpy()[:FIRST], sample[:FIRST]
     centres = fit_centres(sample, min(math.isqrt(n) + 1, len(sample)))
     visits = lists_to_visit(sample, centres, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(4).standard_normal((length, length)))[0]
@@ -105,8 +107,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
                 order = distances(part, centres).argsort(1)
                 # Enough lists to hold k others, even where lists are small.
                 needed = (counts[order].cumsum(1) <= k).sum(1) + 1
-                to_sample = np.sqrt(distances(part, sample))
-                bound = np.sort(to_sample, 1)[:, k] if len(sample) > k else np.full(len(part), np.inf)
+                to_first = np.sqrt(distances(part, first))
+                # The query itself may be among them, so the bound takes one more than k.
+                bound = np.sort(to_first, 1)[:, k] if len(first) > k else np.full(len(part), np.inf)
                 chosen = [o[: max(visits, m)] for o, m in zip(order, needed)]
                 source = np.repeat(np.arange(at, at + len(part)), [len(c) for c in chosen])
                 yield pa.record_batch({
@@ -116,7 +119,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
                     "list": pa.array(np.concatenate(chosen), pa.int32()),
                 })
 
-    queries = rows.where(is_query).select("vec_id", "embedding").mapInArrow(
+    def started(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query_id, vector in zip(batch.column(0).to_pylist(), matrix(batch.column(1), length)):
+                score = np.sqrt(((first - vector) ** 2).sum(1))
+                best = np.lexsort((first_ids, score))[: k + 1]
+                best = best[first_ids[best] != query_id]
+                yield pa.record_batch({
+                    "query_id": pa.array(np.full(len(best), query_id)),
+                    "vec_id": pa.array(first_ids[best]),
+                    "score": pa.array(score[best]),
+                })
+
+    asked = rows.where(is_query).select("vec_id", "embedding")
+    queries = asked.mapInArrow(
         visited, "query_id long, embedding array<float>, bound double, list int"
     )
     per_list = queries.groupBy("list").agg(F.count(F.lit(1)).alias("queries"))
@@ -155,5 +171,6 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
         search, "query_id long, vec_id long, score double"
     )
+    found = found.union(asked.mapInArrow(started, found.schema)).dropDuplicates(["query_id", "vec_id"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

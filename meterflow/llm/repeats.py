@@ -38,6 +38,7 @@ ANCHOR = 80
 SYMBOL = 50
 BATCH = 1 << 20  # bytes of pieces whose transforms one merge takes
 SHARD = BATCH // 4
+DIVIDED = 32  # windows of a run when a crowded anchor is first divided; then a quarter each time
 CROWD = 3000  # different pieces of an anchor that are compared without dividing them
 
 
@@ -60,7 +61,7 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, start, number of windows, anchor and digest of the pieces of several texts."""
+    """Text, start, number of windows, anchor, its place in the piece, and digest of the pieces of several texts."""
     anchors = _hashes(data, ANCHOR)
     # The position in the low bits makes the leftmost of equal hashes the least.
     low = np.uint64((1 << max(22, len(data).bit_length())) - 1)
@@ -78,7 +79,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
     content = (sums[starts + windows + WINDOW - 1] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts]
     digests = mix(content + windows.astype(np.uint64))
-    return text[starts], starts - offsets[text[starts]], windows, anchors[anchor[starts]], digests
+    return text[starts], starts - offsets[text[starts]], windows, anchors[anchor[starts]], anchor[starts] - starts, digests
 
 
 def _pieces(documents: DataFrame) -> DataFrame:
@@ -87,17 +88,18 @@ def _pieces(documents: DataFrame) -> DataFrame:
             for row, data, offsets in text_slices(batch.column(1)):
                 if len(data) < WINDOW:
                     continue
-                text, start, windows, anchor, digest = cut_pieces(data, offsets)
+                text, start, windows, anchor, place, digest = cut_pieces(data, offsets)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).take(pa.array(text + row)),
                     "start": pa.array(start.astype(np.int32)),
                     "windows": pa.array(windows.astype(np.int32)),
                     "anchor": pa.array(anchor.view(np.int64)),
+                    "place": pa.array(place.astype(np.int16)),
                     "digest": pa.array(digest.view(np.int64)),
                 })
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, start int, windows int, anchor long, digest long"
+        run, "doc_id long, start int, windows int, anchor long, place short, digest long"
     )
 
 
@@ -191,31 +193,39 @@ def _compare(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _divided(crowded: DataFrame, found: list[DataFrame]) -> DataFrame:
-    """Pieces cut into runs of a quarter of their windows, grouped by what all windows of a run share.
+def _divided(crowded: DataFrame, width: int, found: list[DataFrame]) -> DataFrame:
+    """Pieces cut into runs of at most ``width`` windows, grouped by what all windows of a run share.
 
-    Groups with one content need no comparison: their windows are repeated if
-    the group has several rows (added to ``found``) and unique otherwise.
+    Equal windows begin equally far before their anchor, so runs are cut at
+    multiples of ``width`` of that distance. Groups with one content need no
+    comparison: their windows are repeated if the group has several rows (added
+    to ``found``) and unique otherwise.
     """
     windows = F.length("content") - WINDOW + 1
-    step = F.ceil(windows / 4).cast("int")
-    run = F.least("step", windows - F.col("at"))
-    shared = F.substring("content", F.col("size"), WINDOW - F.col("size") + 1)
+    near = F.greatest(F.col("place") - windows + 1, F.col("run") * width)
+    far = F.least("place", F.col("run") * width + width - 1)
     runs = stored(
-        crowded.withColumn("step", step)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), windows - 1, F.col("step"))))
-        .withColumn("size", run)
-        .select("anchor", "digest", (F.col("first") + F.col("at")).alias("first"), "size",
-                F.substring("content", F.col("at") + 1, F.col("size") + WINDOW - 1).alias("content"))
-        .withColumn("group", F.xxhash64("size", shared))
+        crowded.withColumn(
+            "run", F.explode(F.sequence(F.floor((F.col("place") - windows + 1) / width), F.floor(F.col("place") / width)))
+        )
+        .withColumns({"run": F.col("run").cast("int")})
+        .withColumns({"near": near, "far": far})
+        .select(
+            "anchor", "digest",
+            (F.col("first") + F.col("place") - F.col("far")).alias("first"),
+            (F.col("far") - F.col("near") + 1).alias("size"),
+            F.col("far").alias("place"),
+            F.substring("content", F.col("place") - F.col("far") + 1, F.col("far") - F.col("near") + WINDOW).alias("content"),
+            F.xxhash64("run", F.substring("content", F.col("place") - F.col("run") * width + 1, F.lit(WINDOW - width + 1))).alias("group"),
+        )
     )
-    code = F.xxhash64("content")
-    groups = runs.groupBy("group").agg(
+    code = F.xxhash64("place", "content")
+    groups = stored(runs.groupBy("group").agg(
         F.count(F.lit(1)).alias("rows"), (F.min(code) == F.max(code)).alias("alike")
-    ).where("rows > 1")
+    ).where("rows > 1"))
     runs = runs.join(groups, "group")
     found.append(runs.where("alike").select("anchor", "digest", "first", (F.col("first") + F.col("size") - 1).alias("last")))
-    return stored(runs.where("not alike").select("group", "anchor", "digest", "first", "content", "rows"))
+    return stored(runs.where("not alike").select("group", "anchor", "digest", "first", "content", "place", "rows"))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -226,7 +236,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     pieces = stored(pieces.join(often.select("anchor"), "anchor"))
     kinds = stored(
         pieces.groupBy("anchor", "digest")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows", "place")).alias("one"))
     )
     found = [kinds.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), (F.col("one.windows") - 1).alias("last"))]
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
@@ -234,16 +244,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     compared = stored(
         documents.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(shown, "doc_id").select(
             F.col("anchor").alias("group"), "anchor", "digest", F.lit(0).alias("first"),
-            F.substring("bytes", F.col("start") + 1, F.col("windows") + WINDOW - 1).alias("content"), "rows",
+            F.substring("bytes", F.col("start") + 1, F.col("windows") + WINDOW - 1).alias("content"),
+            F.col("place").cast("int").alias("place"), "rows",
         )
     )
+    width = DIVIDED
     while True:
         columns = ["group", "anchor", "digest", "first", "content"]
         found.append(_compare(compared.where(F.col("rows") <= CROWD).select(columns)))
         crowded = compared.where(F.col("rows") > CROWD)
         if crowded.isEmpty():
             break
-        compared = _divided(crowded, found)
+        compared = _divided(crowded, width, found)
+        width = max(1, width // 4)
     runs = stored(reduce(DataFrame.union, found))
     return (
         pieces.join(runs, ["anchor", "digest"])
