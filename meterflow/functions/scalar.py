@@ -51,7 +51,10 @@ def exact_money_sum(c: Column | str) -> Column:
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Wall-clock minutes between two zone-less timestamps, with fractions."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    passed = _col(end) - _col(start)
+    part = lambda unit: F.extract(F.lit(unit), passed)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return (minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")) / F.lit(60_000_000.0)
 
 
 def tip_percentage(tip: Column | str, fare: Column | str) -> Column:
@@ -118,7 +121,8 @@ def key_text_of_double(c: Column | str) -> Column:
 
 
 def key_text_of_timestamp(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """A zone-less timestamp as ``2024-03-10 02:30:00``, whatever the session's time zone."""
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def surrogate_key(*parts: Column) -> Column:

@@ -61,11 +61,12 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame
 def _space_saving(capacity: int):
     """Per-partition frequent-routes summary over Arrow batches of (pickup, dropoff).
 
-    Keeps at most ``capacity`` counters. Each counter counts the rows of its
-    route since the route was last admitted, a lower bound of its true count.
-    When more than ``capacity`` routes are held, the smallest are dropped and
-    ``floor`` records the largest count ever dropped; a route's true count is
-    then at most its counter plus ``floor``. Counters hold disjoint rows, so
+    Keeps at most ``capacity`` counters, each a lower bound of its route's true
+    count. When more routes are held, the largest count outside the first
+    ``capacity`` is taken off every counter and added to ``floor``, and emptied
+    counters go. A route lost no more than ``floor`` rows this way, however
+    often it was dropped, so its true count is at most its counter plus
+    ``floor``. Each subtraction takes rows from ``capacity + 1`` routes, so
     ``floor`` is at most (rows seen) / (capacity + 1). Memory is bounded by
     ``capacity`` plus one batch.
 
@@ -85,8 +86,10 @@ def _space_saving(capacity: int):
             counts = counts.add(batch, fill_value=0).astype("int64") if len(counts) else batch
             if len(counts) > capacity:
                 ordered = counts.sort_values(ascending=False, kind="stable")
-                floor = max(floor, int(ordered.iloc[capacity]))
-                counts = ordered.iloc[:capacity]
+                excess = int(ordered.iloc[capacity])
+                floor += excess
+                counts = ordered.iloc[:capacity] - excess
+                counts = counts[counts > 0]
         if len(counts):
             idx = counts.index.to_frame(index=False)
             yield pd.DataFrame(

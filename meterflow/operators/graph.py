@@ -19,15 +19,6 @@ from pyspark.sql import functions as F
 from .marts import route_trips
 from .staging import STAGED_TRIPS_SQL
 
-# Node tables at most this large are broadcast to the edge join; larger ones
-# use a shuffle join.
-BROADCAST_NODES = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
 def flow_edges(trips: DataFrame) -> DataFrame:
     """Directed edges pickup → dropoff weighted by trip count, over trips between different known zones."""
     return (
@@ -75,14 +66,14 @@ def pagerank(
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
         contrib = (
-            probs.join(_maybe_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n), "src")
+            probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (
             ranks.select("node", "dangling", F.col("rank").alias("old"))
-            .join(_maybe_broadcast(contrib, n), "node", "left")
+            .join(contrib, "node", "left")
             .select(
                 "node",
                 "dangling",
@@ -103,6 +94,8 @@ def pagerank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     return ranks.select(F.col("node").cast("int").alias("zone_id"), "rank")
 
 
@@ -135,6 +128,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = new.select("node", "label")
         if seen.get["changed"] == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     return labels
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import file_month_start
+from ..sources.trips import conformed_select
 from .staging import RAW_TRIPS_SQL
 
 
@@ -125,13 +126,13 @@ def charge_mismatch_report(raw: DataFrame, tolerance: float = 0.005) -> DataFram
     diff = F.abs(F.round(F.col("total_amount") * 100) - parts)
     off = F.col("total_amount").isNotNull() & (diff > tolerance * 100)
     return (
-        raw.groupBy("source_file")
+        raw.groupBy("source_table", "source_file")
         .agg(
             F.count(F.lit(1)).cast("long").alias("rows"),
             F.count_if(off).cast("long").alias("mismatched_rows"),
             F.sum(F.when(off, diff).otherwise(0.0)).cast("long").alias("mismatch_cents"),
         )
-        .orderBy("source_file")
+        .orderBy("source_table", "source_file")
     )
 
 
@@ -139,7 +140,7 @@ def void_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows with a negative total (voided or refunded trips) and their amount."""
     void = F.col("total_amount") < 0
     return (
-        raw.groupBy("source_file")
+        raw.groupBy("source_table", "source_file")
         .agg(
             F.count(F.lit(1)).cast("long").alias("rows"),
             F.count_if(void).cast("long").alias("void_rows"),
@@ -148,7 +149,7 @@ def void_report(raw: DataFrame) -> DataFrame:
                 "void_amount"
             ),
         )
-        .orderBy("source_file")
+        .orderBy("source_table", "source_file")
     )
 
 
@@ -206,20 +207,25 @@ LATE_ARRIVAL_SQL = (
 
 _PARTS_SQL = " + ".join(f'coalesce(round("{c}" * 100), 0)' for c in CHARGE_COLUMNS)
 
+# Rows of all three tables, which may hold files of the same name.
+DELIVERED_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, * FROM ({conformed_select(t)})" for t in ["trip_records", "trip_records_legacy", "trip_deliveries"]
+)
+
 CHARGE_MISMATCH_SQL = f"""
-SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+SELECT source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE total_amount IS NOT NULL AND abs(round(total_amount * 100) - ({_PARTS_SQL})) > 0.5)
     AS BIGINT) AS mismatched_rows,
   CAST(coalesce(sum(abs(round(total_amount * 100) - ({_PARTS_SQL})))
     FILTER (WHERE total_amount IS NOT NULL AND abs(round(total_amount * 100) - ({_PARTS_SQL})) > 0.5), 0) AS BIGINT)
     AS mismatch_cents
-FROM ({RAW_TRIPS_SQL}) AS raw GROUP BY source_file ORDER BY source_file
+FROM ({DELIVERED_SQL}) AS raw GROUP BY ALL ORDER BY source_table, source_file
 """
 
 VOID_REPORT_SQL = f"""
-SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+SELECT source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS void_rows,
   CAST(count(*) FILTER (WHERE total_amount < 0 AND payment_type IN (3, 4)) AS BIGINT) AS void_rows_no_charge_or_dispute,
   coalesce(sum(round(total_amount * 100)) FILTER (WHERE total_amount < 0), 0) / 100.0 AS void_amount
-FROM ({RAW_TRIPS_SQL}) AS raw GROUP BY source_file ORDER BY source_file
+FROM ({DELIVERED_SQL}) AS raw GROUP BY ALL ORDER BY source_table, source_file
 """

@@ -33,8 +33,8 @@ MONTH_COLUMN = "pickup_month_start"
 # ---- resumable ingest -------------------------------------------------------------
 
 def load_key(table: str, source_file: str) -> str:
-    """Folder-safe name of one delivered file: its table and file name."""
-    return re.sub(r"[^A-Za-z0-9._-]", "_", f"{table}__{source_file}")
+    """Folder-safe name of one delivered file: its table and file name, different for different files."""
+    return re.sub(r"[^A-Za-z0-9.-]", lambda c: f"_{ord(c[0]):x}_", f"{table}/{source_file}")
 
 
 def _ledger(spark: SparkSession, root: str) -> set[str]:
@@ -154,7 +154,7 @@ def merge_delivery(
     of this run), because a table cannot be read and overwritten by one job.
     Returns the days rewritten (one date per touched day, few per delivery).
     """
-    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     valid = staging.filter_valid(trips.conform(delivery)).withColumn(DAY_COLUMN, F.to_date("tpep_pickup_datetime"))
     valid = valid.checkpoint()
     days = sorted(r[0] for r in valid.select(DAY_COLUMN).distinct().collect())

@@ -68,8 +68,8 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip file of the folder read with its own schema and conformed to the raw schema."""
-    return trips.scan_trip_files(spark, data_dir, "trip_records*.parquet")
+    """Every trip table of the folder, stored as files or folders, read with its own schema and conformed."""
+    return trips.read_raw_trips(spark, data_dir, (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE))
 
 
 def scan_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +140,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charge_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, rows whose total differs from the sum of its charges by more than half a cent."""
-    return profiling.charge_mismatch_report(_raw(spark, data_dir))
+    raw = trips.with_source_table(spark, data_dir, (CURRENT_TABLE, LEGACY_TABLE, DELIVERY_TABLE))
+    return profiling.charge_mismatch_report(raw)
 
 
 def void_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, voided or refunded rows (negative totals) and their amount."""
-    return profiling.void_report(_raw(spark, data_dir))
+    raw = trips.with_source_table(spark, data_dir, (CURRENT_TABLE, LEGACY_TABLE, DELIVERY_TABLE))
+    return profiling.void_report(raw)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def refresh_all_marts(raw: DataFrame, root: str, loaded_at: _dt.datetime | None
     stored tables and the quality report over them.
     """
     spark = raw.sparkSession
-    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     staged_path = f"{root}/stage_trips"
     staged = sinks.materialize(staging.stage_trips(raw, stamp), staged_path)
     paths = {name: f"{root}/{name}" for name in MART_NAMES}

@@ -260,7 +260,7 @@ def schema_drift(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataF
 # Conforming written as SQL over the tables of a data folder, for checking the
 # DataFrame code against another engine. Doubles pass through NaN-to-NULL.
 
-def _conformed_select(table: str) -> str:
+def conformed_select(table: str) -> str:
     parts = []
     for name, dtype in RAW_FIELDS:
         sql_type = {
@@ -278,14 +278,14 @@ def _conformed_select(table: str) -> str:
 
 
 # All raw rows of the legacy and current tables in the current schema.
-RAW_TRIPS_SQL = f"{_conformed_select('trip_records_legacy')} UNION ALL {_conformed_select('trip_records')}"
+RAW_TRIPS_SQL = f"{conformed_select('trip_records_legacy')} UNION ALL {conformed_select('trip_records')}"
 
 
 # All raw rows of the three tables, including the later delivery.
-ALL_RAW_TRIPS_SQL = f"{RAW_TRIPS_SQL} UNION ALL {_conformed_select('trip_deliveries')}"
+ALL_RAW_TRIPS_SQL = f"{RAW_TRIPS_SQL} UNION ALL {conformed_select('trip_deliveries')}"
 
 # All raw rows appended twice: the current table loaded two times.
-APPENDED_TWICE_SQL = f"{_conformed_select('trip_records')} UNION ALL {_conformed_select('trip_records')}"
+APPENDED_TWICE_SQL = f"{conformed_select('trip_records')} UNION ALL {conformed_select('trip_records')}"
 
 # Presence and rows of the files of October 2023 to April 2024.
 MONTH_REPORT_SQL = f"""

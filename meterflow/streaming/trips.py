@@ -207,7 +207,7 @@ def stream_late_trip_quarantine(
         if newest_before is None:
             late_flag = F.lit(False)
         else:
-            late_flag = F.coalesce(F.col("tpep_pickup_datetime") < F.lit(newest_before - allowed_lateness), F.lit(False))
+            late_flag = F.coalesce(F.col("tpep_pickup_datetime") < F.lit(str(newest_before - allowed_lateness)).cast("timestamp_ntz"), F.lit(False))
         rows = rows.withColumn("_late", late_flag).cache()
         rows.where("_late").drop("_late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
         rows.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{root}/on_time/batch_id={batch_id}")

@@ -11,8 +11,9 @@ import math
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from meterflow.operators import marts, quality, reports, staging
+from meterflow.operators import marts, profiling, quality, reports, staging
 from meterflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources import trips
 
@@ -172,6 +173,41 @@ def test_duration_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", prev)
 
 
+def test_trip_ids_and_durations_survive_the_skipped_hour(spark):
+    """Clocks in New York skip 02:00 to 03:00 on 10 March 2024; trip times have no zone."""
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    seen = set()
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            found = []
+            for hour in (2, 3):
+                times = {
+                    "tpep_pickup_datetime": dt.datetime(2024, 3, 10, hour, 30),
+                    "tpep_dropoff_datetime": dt.datetime(2024, 3, 10, 4, 10),
+                }
+                r = stage(spark, times).collect()[0]
+                found.append((r.trip_id, r.trip_duration_minutes))
+            seen.add(tuple(found))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
+    ((early, late),) = seen
+    assert early[0] != late[0] and (early[1], late[1]) == (100.0, 40.0)
+
+
+def test_reports_keep_a_file_sent_again_apart(spark):
+    row = {"source_file": "trips_2024-03.parquet", "total_amount": -5.0, "payment_type": 3}
+    sent = spark.createDataFrame(
+        [("trip_records", *row.values()), ("trip_deliveries", *row.values())],
+        "source_table string, source_file string, total_amount double, payment_type long",
+    ).withColumns({c: F.lit(-1.0) for c in profiling.CHARGE_COLUMNS})
+    assert [(r.source_table, r.void_rows, r.void_amount) for r in profiling.void_report(sent).collect()] == [
+        ("trip_deliveries", 1, -5.0), ("trip_records", 1, -5.0)
+    ]
+    off = 100 * abs(len(profiling.CHARGE_COLUMNS) - 5)
+    assert [(r.mismatched_rows, r.mismatch_cents) for r in profiling.charge_mismatch_report(sent).collect()] == [(1, off)] * 2
+
+
 def test_legacy_schema_is_conformed(spark):
     legacy = spark.createDataFrame(
         [(1, dt.datetime(2023, 10, 1, 9), dt.datetime(2023, 10, 1, 9, 5), 2, 1.5, 1, " N ", 10, 20, 1, 7.0, 0.0, 0.5,

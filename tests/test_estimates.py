@@ -6,8 +6,8 @@ import datetime as dt
 import math
 import os
 
+import pandas as pd
 import pytest
-
 from pyspark.sql import functions as F
 
 from meterflow.operators import estimates, marts, staging
@@ -98,3 +98,17 @@ def test_approx_top_routes_with_truncating_summaries(spark):
     out = estimates.approx_top_routes(df, share=share).collect()
     _check_heavy_hitters(out, exact, len(rows), share)
     assert {(r.pickup_location_id, r.dropoff_location_id) for r in out} >= {(1, 2), (3, 4), (5, 6)}
+
+
+def test_route_summary_bounds_a_route_that_starts_late():
+    """A route that every batch drops again must still be within ``floor`` of its count."""
+    batch = lambda *routes: pd.DataFrame(
+        [(p, d) for p, d, n in routes for _ in range(n)], columns=["pickup_location_id", "dropoff_location_id"]
+    )
+    first = batch(*[(i, 1000, 30) for i in range(10)])
+    later = [batch((500, 501, 25)) for _ in range(40)]
+    out = pd.concat(estimates._space_saving(10)(iter([first, *later])))
+    floor, rows = int(out.floor.max()), int(out["rows"].max())
+    late = out[out.pickup_location_id == 500]
+    assert int(late.lower.sum()) <= 1000 <= int(late.lower.sum()) + floor
+    assert len(late) == 1 and floor <= rows / 11

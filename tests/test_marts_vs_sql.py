@@ -28,7 +28,7 @@ CASES = [
     ("credit_card_tip_by_hour", jobs.credit_card_tip_by_hour, marts.CREDIT_CARD_TIP_BY_HOUR_SQL, True),
     ("quarantine_invalid_trips", jobs.quarantine_invalid_trips, staging.QUARANTINED_TRIPS_SQL, False),
     ("ingest_trip_files", jobs.ingest_trip_files, trips.RAW_TRIPS_SQL, False),
-    ("scan_trip_files", jobs.scan_trip_files, trips.RAW_TRIPS_SQL, False),
+    ("scan_trip_files", jobs.scan_trip_files, trips.ALL_RAW_TRIPS_SQL, False),
     ("append_raw", jobs.append_raw, trips.APPENDED_TWICE_SQL, False),
     ("scan_months", jobs.scan_months, trips.MONTH_REPORT_SQL, True),
     ("load_audit", jobs.load_audit, profiling.LOAD_AUDIT_SQL, True),
