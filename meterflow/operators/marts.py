@@ -96,9 +96,7 @@ def daily_trip_summary(trips: DataFrame, ordered: bool = True) -> DataFrame:
         round2(F.avg("trip_duration_minutes")).alias("avg_duration_minutes"),
     )
     if ordered:
-        out = out.orderBy(
-            F.col("trip_date").desc(), F.col("total_trips").desc(), F.col("pickup_location_id").asc_nulls_last()
-        )
+        out = out.orderBy(*published_order("daily_trip_summary"))
     return out
 
 
@@ -122,7 +120,7 @@ def hourly_demand(trips: DataFrame, ordered: bool = True) -> DataFrame:
         round2(F.sum("total_amount")).alias("total_revenue"),
     )
     if ordered:
-        out = out.orderBy(F.col("trip_date").desc(), F.col("hour_of_day").asc())
+        out = out.orderBy(*published_order("hourly_demand"))
     return out
 
 
@@ -336,10 +334,22 @@ def location_rankings(trips: DataFrame, n: int = 10) -> DataFrame:
             round2(_revenue_change()).alias("revenue_change"),
             trend_label(_revenue_change()).alias("trend"),
         )
-        .orderBy(F.col("trip_date").desc(), F.col("revenue_rank").asc())
+        .orderBy(*published_order("location_rankings"))
     )
 
 
+def published_order(mart: str) -> list[Column]:
+    """The row order a mart is published in, which stored files don't keep."""
+    newest_first = F.col("trip_date").desc()
+    return {
+        "daily_trip_summary": [newest_first, F.col("total_trips").desc(), F.col("pickup_location_id").asc_nulls_last()],
+        "hourly_demand": [newest_first, F.col("hour_of_day").asc()],
+        "payment_analysis": payment_order(),
+        "top_routes": route_order(),
+        "location_rankings": [newest_first, F.col("revenue_rank").asc()],
+    }[mart]
+
+
 def monthly_zone_summary(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare per pickup month and pickup zone.
 

@@ -1,20 +1,19 @@
-"""Incremental loads: resumable ingest, delivery merges and month-partition refreshes.
-
-All three keep tables as Parquet folders partitioned by a load unit (a
-delivered file, a pickup day or a pickup month) and replace whole partitions
-with Spark's dynamic partition overwrite. A partition is written by one job
-whose output becomes visible only when the job commits, so a stop in the
-middle of a write leaves either the old partition or the new one, and
-rerunning the same step rewrites the same partition: every step is
-idempotent. Reads of a few periods filter on the partition column, so only
-their folders are listed and scanned.
+"""Incremental loads: resumable ingest, delivery merges and month refreshes.
+
+All three keep tables in parts (a delivered file, a pickup day or a pickup
+month) and replace whole parts through :mod:`meterflow.sources.versions`: new
+rows go to a new folder, and one log entry then makes them current. A stop at
+any moment leaves every part as it was before or as it is after, and running
+the same step again gives the same table. Reads of a few periods open only
+their folders.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import month_start
 from ..operators import marts, staging
 from ..schema import RAW_COLUMNS, STAGED_COLUMNS
-from ..sources import sinks, trips
+from ..sources import trips, versions
 
 # Partition columns. Names must not start with "_" or ".", which readers skip as hidden.
 LOAD_COLUMN = "load_file"
@@ -37,14 +36,6 @@ def load_key(table: str, source_file: str) -> str:
     return re.sub(r"[^A-Za-z0-9.-]", lambda c: f"_{ord(c[0]):x}_", f"{table}/{source_file}")
 
 
-def _ledger(spark: SparkSession, root: str) -> set[str]:
-    """Keys of the files recorded as fully loaded (one short row per file)."""
-    path = f"{root}/loaded_files"
-    if not sinks.exists(spark, path):
-        return set()
-    return {r[0] for r in spark.read.parquet(path).select("load_key").distinct().collect()}
-
-
 def delivered_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[tuple[str, str]]:
     """The (table, source_file) pairs of the given tables, tables in order, files by name.
 
@@ -60,37 +51,30 @@ def delivered_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -
 def resumable_ingest(
     spark: SparkSession, data_dir: str, tables: Sequence[str], root: str, limit_files: int | None = None
 ) -> DataFrame:
-    """Load every delivered file into the raw table at ``root/raw`` exactly once.
+    """Load every delivered file into the raw table at ``root`` exactly once.
 
-    Completed files are recorded in a ledger at ``root/loaded_files``. On a
-    restart, recorded files are skipped; a file whose load was interrupted is
-    loaded again, and the overwrite of its partition discards whatever the
-    interrupted attempt left. ``limit_files`` stops after that many files,
-    as a stop between files would.
+    All files not recorded as loaded are written by one job and recorded
+    together. After a stop, files without a record are loaded again and what
+    the stopped run left of them is never read. ``limit_files`` stops after
+    that many files, as a stop between loads would.
     """
-    done = _ledger(spark, root)
-    loaded = 0
-    for table, name in delivered_files(spark, data_dir, tables):
-        key = load_key(table, name)
-        if key in done:
-            continue
-        if limit_files is not None and loaded >= limit_files:
-            break
-        rows = trips.conform(trips.read_table(spark, data_dir, table).where(F.col("source_file") == name))
-        rows.write.mode("overwrite").parquet(f"{root}/raw/{LOAD_COLUMN}={key}")
-        spark.createDataFrame([(key,)], "load_key string").write.mode("append").parquet(f"{root}/loaded_files")
-        done.add(key)
-        loaded += 1
+    loaded = versions.parts(spark, root)
+    waiting = [f for f in delivered_files(spark, data_dir, tables) if load_key(*f) not in loaded][:limit_files]
+    frames = []
+    for table in dict.fromkeys(t for t, _ in waiting):
+        keys = {name: load_key(table, name) for t, name in waiting if t == table}
+        key_of = F.create_map(*[F.lit(text) for pair in keys.items() for text in pair])
+        rows = trips.read_table(spark, data_dir, table).where(F.col("source_file").isin(list(keys)))
+        frames.append(trips.conform(rows).withColumn(LOAD_COLUMN, key_of[F.col("source_file")]))
+    if frames:
+        versions.replace_parts(functools.reduce(DataFrame.unionByName, frames), root, LOAD_COLUMN)
     return read_loaded_raw(spark, root)
 
 
-def read_loaded_raw(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table: rows of the files the ledger records as fully loaded."""
-    done = sorted(_ledger(spark, root))
-    if not done:
-        return spark.createDataFrame([], trips.RAW_SCHEMA)
-    raw = spark.read.option("basePath", f"{root}/raw").parquet(f"{root}/raw")
-    return raw.where(F.col(LOAD_COLUMN).isin(done)).select(*RAW_COLUMNS)
+def read_loaded_raw(spark: SparkSession, root: str, keys: Collection[str] | None = None) -> DataFrame:
+    """The raw table: rows of the files recorded as loaded, or of those among ``keys``."""
+    keep = (lambda part: True) if keys is None else (lambda part: part in keys)
+    return versions.read_parts(spark, root, LOAD_COLUMN, keep, trips.RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 # ---- staged trips stored by pickup month ------------------------------------------
@@ -107,21 +91,9 @@ def stage_for_storage(raw: DataFrame, loaded_at: _dt.datetime | None = None) ->
 
 
 def write_by_period(df: DataFrame, path: str, ts: str, unit: str = "day") -> None:
-    """Store rows partitioned by the day or month of ``ts``, replacing only the periods present in ``df``.
-
-    The ``rebalance`` hint lets adaptive execution cut a large period into
-    several evenly sized files and merge small ones, so a busy day is never
-    written by a single task.
-    """
+    """Store rows by the day or month of ``ts``, replacing only the periods present in ``df``."""
     column, value = (DAY_COLUMN, F.to_date(ts)) if unit == "day" else (MONTH_COLUMN, month_start(ts))
-    (
-        df.withColumn(column, value)
-        .hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    versions.replace_parts(df.withColumn(column, value), path, column)
 
 
 def write_staged(staged_plus: DataFrame, path: str) -> None:
@@ -134,14 +106,19 @@ def read_staged(spark: SparkSession, path: str, months: Sequence[_dt.date] | Non
 
     With ``months``, only the day folders of those months are read.
     """
-    df = spark.read.parquet(path)
-    if months is not None:
-        df = df.where(F.trunc(F.col(DAY_COLUMN), "month").isin(list(months)))
-    return df.select(*STAGED_COLUMNS)
+    wanted = None if months is None else {f"{m:%Y-%m}" for m in months}
+    keep = lambda day: wanted is None or day[:7] in wanted
+    return versions.read_parts(spark, path, DAY_COLUMN, keep).select(*STAGED_COLUMNS)
+
+
+def read_days(spark: SparkSession, path: str, days: Sequence[_dt.date]) -> DataFrame:
+    """Stored rows of the given pickup days, with every stored column."""
+    wanted = {d.isoformat() for d in days}
+    return versions.read_parts(spark, path, DAY_COLUMN, wanted.__contains__)
 
 
 def merge_delivery(
-    spark: SparkSession, staged_path: str, delivery: DataFrame, scratch: str, loaded_at: _dt.datetime | None = None
+    spark: SparkSession, staged_path: str, delivery: DataFrame, loaded_at: _dt.datetime | None = None
 ) -> list[_dt.date]:
     """Upsert a delivery's valid rows into the staged table at ``staged_path`` by trip key.
 
@@ -150,32 +127,20 @@ def merge_delivery(
     stored rows and delivered rows compete with staging's survivor order; a
     stored row wins a full tie, so merging the same delivery again changes
     nothing. Copies of one trip share its pickup time, so they always meet in
-    the same day. The merged days are first written to ``scratch`` (a folder
-    of this run), because a table cannot be read and overwritten by one job.
-    Returns the days rewritten (one date per touched day, few per delivery).
+    the same day. Returns the days rewritten (one date per touched day, few
+    per delivery).
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
-    valid = staging.filter_valid(trips.conform(delivery)).withColumn(DAY_COLUMN, F.to_date("tpep_pickup_datetime"))
-    valid = valid.checkpoint()
-    days = sorted(r[0] for r in valid.select(DAY_COLUMN).distinct().collect())
+    valid = staging.filter_valid(trips.conform(delivery)).checkpoint()
+    days = sorted(r[0] for r in valid.select(F.to_date("tpep_pickup_datetime")).distinct().collect())
     if not days:
         return []
-    arriving = valid.select(*RAW_COLUMNS).withColumn("loaded_at", F.lit(stamp).cast("timestamp")).withColumn(
-        "_new", F.lit(2)
-    )
-    candidates = arriving
-    if sinks.exists(spark, staged_path):
-        stored = (
-            spark.read.parquet(staged_path)
-            .where(F.col(DAY_COLUMN).isin(days))
-            .transform(lambda df: staging.unstage(df, ["loaded_at"]))
-            .withColumn("_new", F.lit(1))
-        )
-        candidates = stored.unionByName(arriving)
+    candidates = valid.withColumn("loaded_at", F.lit(stamp).cast("timestamp")).withColumn("_new", F.lit(2))
+    if versions.parts(spark, staged_path):
+        stored = staging.unstage(read_days(spark, staged_path, days), ["loaded_at"]).withColumn("_new", F.lit(1))
+        candidates = stored.unionByName(candidates)
     deduped = staging.deduplicate(candidates, tie_break=[F.col("_new").asc()])
-    merged = staging.standardize(deduped, F.col("loaded_at"), SURVIVOR_EXTRAS)
-    merged.write.mode("overwrite").parquet(scratch)
-    write_staged(spark.read.parquet(scratch), staged_path)
+    write_staged(staging.standardize(deduped, F.col("loaded_at"), SURVIVOR_EXTRAS), staged_path)
     return days
 
 
@@ -199,7 +164,7 @@ def write_daily_by_month(staged: DataFrame, path: str) -> None:
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return (
-        spark.read.parquet(path)
+        versions.read_parts(spark, path, MONTH_COLUMN)
         .select(*marts.DAILY_SUMMARY_COLUMNS)
         .orderBy(F.col("trip_date").desc(), F.col("total_trips").desc(), F.col("pickup_location_id").asc_nulls_last())
     )

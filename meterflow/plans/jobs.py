@@ -14,12 +14,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import estimates, graph, marts, models, profiling, quality, reports, staging
+from ..operators import estimates, fleet, graph, marts, models, profiling, quality, reports, staging
 from ..schema import STAGED_COLUMNS
-from ..session import run_dir
-from ..sources import sinks, trips
+from ..session import run_dir, store_dir
+from ..sources import sinks, trips, versions
+from ..streaming import trips as streams
 from ..sources.trips import CURRENT_TABLE, DELIVERY_TABLE, LEGACY_TABLE
-from . import incremental, refresh
+from . import incremental, refresh, warehouse
+
+ALL_TABLES = (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE)
 
 # Months the monthly loads cover: October 2023 to April 2024.
 DEFAULT_MONTHS = trips.month_range((2023, 10), (2024, 4))
@@ -234,24 +237,30 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- marts ----------------------------------------------------------------------
 
+def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rebuild one mart, make it the stored version for this data folder, and return that."""
+    mart = refresh.build_marts(_staged(spark, data_dir))[name]
+    return versions.replace(mart, store_dir(spark, data_dir, name)).orderBy(*marts.published_order(name))
+
+
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary mart: volume, distance, fares, tips, revenue, passengers and duration per date and pickup zone."""
-    return marts.daily_trip_summary(_staged(spark, data_dir))
+    return _stored_mart(spark, data_dir, "daily_trip_summary")
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly demand mart: counts, fares, tips, distance, duration, passengers and revenue per date and hour."""
-    return marts.hourly_demand(_staged(spark, data_dir))
+    return _stored_mart(spark, data_dir, "hourly_demand")
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment mart: trips, revenue and averages per date and payment code, labelled by method."""
-    return marts.payment_analysis(_staged(spark, data_dir))
+    return _stored_mart(spark, data_dir, "payment_analysis")
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 busiest routes between two different known zones, with distance, fare, tip, duration and total statistics."""
-    return marts.top_routes(_staged(spark, data_dir))
+    return _stored_mart(spark, data_dir, "top_routes")
 
 
 def zone_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +275,7 @@ def zone_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue pickup zones of each day with ranks, share, averages and a trend label."""
-    return marts.location_rankings(_staged(spark, data_dir))
+    return _stored_mart(spark, data_dir, "location_rankings")
 
 
 def monthly_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +293,36 @@ def credit_card_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.credit_card_tip_by_hour(_staged(spark, data_dir))
 
 
+# ---- fleet and revenue reports ------------------------------------------------------
+
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis carrying passengers at once in each hour, at the peak and on average, to size the fleet."""
+    return fleet.fleet_in_use(_staged(spark, data_dir))
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis leaving and arriving per zone and hour, to see where they pile up or run short."""
+    return fleet.zone_hour_balance(_staged(spark, data_dir))
+
+
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per pickup zone with and without voided trips."""
+    voids = trips.read_raw_trips(spark, data_dir, (LEGACY_TABLE, CURRENT_TABLE), where=F.col("total_amount") < 0)
+    return fleet.net_daily_revenue(_staged(spark, data_dir), voids)
+
+
+def borough_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue per pickup borough."""
+    return fleet.borough_daily_summary(_staged(spark, data_dir), trips.read_table(spark, data_dir, "taxi_zones"))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What monthly files that were sent again add, omit or restate, trip by trip."""
+    names = [{n for _, n in incremental.delivered_files(spark, data_dir, [t])} for t in (CURRENT_TABLE, DELIVERY_TABLE)]
+    first, later = (trips.conform(trips.read_table(spark, data_dir, t)) for t in (CURRENT_TABLE, DELIVERY_TABLE))
+    return fleet.redelivery_changes(first, later, sorted(names[0] & names[1]))
+
+
 # ---- dashboard frames -------------------------------------------------------------
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +412,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage once, rebuild the five marts, and return the declared checks' report."""
-    done = refresh.refresh_all_marts(_raw(spark, data_dir), run_dir(spark, "refresh"))
+    done = refresh.refresh_all_marts(_raw(spark, data_dir), store_dir(spark, data_dir, "refresh"))
     return done.report
 
 
@@ -393,15 +432,21 @@ def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- incremental loads ------------------------------------------------------------
 
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the legacy, current and delivery files into a raw table, each file exactly once.
+    """Load the legacy, current and delivery files into a lasting raw table, each file exactly once.
 
-    The first pass stops after two files, as an interrupted run would; the
-    second pass resumes from the ledger and loads the rest.
+    A run continues where an earlier one stopped, in this process or another.
     """
-    root = run_dir(spark, "resumable_raw")
-    tables = (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE)
-    incremental.resumable_ingest(spark, data_dir, tables, root, limit_files=2)
-    return incremental.resumable_ingest(spark, data_dir, tables, root)
+    return incremental.resumable_ingest(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "raw_trips"))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new store from the monthly files, extend it with the later delivery in another session, count its tables."""
+    store, counts = run_dir(spark, "warehouse"), []
+    for session, tables in ((spark, (LEGACY_TABLE, CURRENT_TABLE)), (spark.newSession(), ALL_TABLES)):
+        stored = warehouse.refresh_warehouse(session, data_dir, tables, store)
+        counts.append({name: df.count() for name, df in stored.items()})
+    rows = [(name, rows, counts[1][name]) for name, rows in counts[0].items()]
+    return spark.createDataFrame(rows, "relation string, rows_first_run bigint, rows_second_run bigint")
 
 
 def _stored_staging(spark: SparkSession, data_dir: str, root: str) -> str:
@@ -415,7 +460,7 @@ def merge_trip_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "merge")
     staged = _stored_staging(spark, data_dir, root)
     delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
-    incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
+    incremental.merge_delivery(spark, staged, delivery)
     return incremental.read_staged(spark, staged)
 
 
@@ -426,12 +471,36 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = f"{root}/daily_trip_summary"
     incremental.write_daily_by_month(incremental.read_staged(spark, staged), daily)
     delivery = trips.read_table(spark, data_dir, DELIVERY_TABLE)
-    days = incremental.merge_delivery(spark, staged, delivery, f"{root}/merge-1")
+    days = incremental.merge_delivery(spark, staged, delivery)
     touched = incremental.read_staged(spark, staged, incremental.months_of(days))
     incremental.write_daily_by_month(touched, daily)
     return incremental.read_daily(spark, daily)
 
 
+# ---- streams --------------------------------------------------------------------------
+# The trip tables are streamed where they lie. Progress and results are kept per
+# data folder, so a later run takes only the files that have arrived since.
+
+def stream_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips of all files received so far, extended by those that arrived since the last run."""
+    return streams.stream_stage_trips(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_staged"))
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly demand mart, kept current as trip files arrive."""
+    return streams.stream_hourly_demand(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_hourly"))
+
+
+def stream_zone_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup zone and quarter of an hour, kept current as trip files arrive."""
+    return streams.stream_zone_revenue_windows(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_windows"))
+
+
+def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and invalid rows per delivered file, each file counted once over all runs."""
+    return streams.stream_load_audit(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_audit"))
+
+
 # ---- estimates ------------------------------------------------------------------------
 
 def approx_distinct_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ most a recomputation from that table, never a rerun of the whole refresh.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import marts, quality, reports, staging
-from ..sources import sinks
+from ..sources import sinks, versions
 
 MART_NAMES = ["daily_trip_summary", "hourly_demand", "payment_analysis", "top_routes", "location_rankings"]
 
@@ -32,14 +32,16 @@ class Refreshed:
     report: DataFrame
 
 
-def write_concurrently(tables: dict[str, DataFrame], threads: int = 5) -> dict[str, DataFrame]:
+def write_concurrently(
+    tables: dict[str, DataFrame], threads: int = 5, write: Callable[[DataFrame, str], DataFrame] = versions.replace
+) -> dict[str, DataFrame]:
     """Rebuild several independent tables, each from its own DataFrame, as concurrent Spark jobs.
 
     Jobs submitted from separate threads share the cluster: while one waits on
     a shuffle, another's tasks fill the free cores. Returns a scan per path.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
-        futures = {path: pool.submit(sinks.materialize, df, path) for path, df in tables.items()}
+        futures = {path: pool.submit(write, df, path) for path, df in tables.items()}
         return {path: f.result() for path, f in futures.items()}
 
 
@@ -57,13 +59,13 @@ def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
 def refresh_all_marts(raw: DataFrame, root: str, loaded_at: _dt.datetime | None = None) -> Refreshed:
     """Stage ``raw`` once under ``root``, rebuild the five marts there and check them.
 
-    Each mart replaces its previous version at ``root/<mart>``. Returns the
-    stored tables and the quality report over them.
+    Each mart replaces its previous version at ``root/<mart>`` (read it with
+    :func:`meterflow.sources.versions.read`). Returns the stored tables and the quality report over them.
     """
     spark = raw.sparkSession
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     staged_path = f"{root}/stage_trips"
-    staged = sinks.materialize(staging.stage_trips(raw, stamp), staged_path)
+    staged = versions.replace(staging.stage_trips(raw, stamp), staged_path)
     paths = {name: f"{root}/{name}" for name in MART_NAMES}
     stored = write_concurrently({paths[name]: df for name, df in build_marts(staged).items()})
     stored = {name: stored[paths[name]] for name in MART_NAMES}
@@ -102,11 +104,7 @@ def write_dashboard_extracts(spark: SparkSession, frames: dict[str, DataFrame],
     domain, so each is written as a single file.
     """
     paths = {name: f"{root}/{name}" for name in frames}
-    stored = write_concurrently({paths[n]: df.coalesce(1) for n, df in frames.items()})
+    stored = write_concurrently({paths[n]: df.coalesce(1) for n, df in frames.items()}, write=sinks.materialize)
     rows = [(name, stored[paths[name]].count(), paths[name]) for name in frames]
     return spark.createDataFrame(rows, "extract string, rows bigint, path string")
 
-
-def report_failures(report: DataFrame) -> DataFrame:
-    """Checks of a quality report that found failures."""
-    return report.where(F.col("failures") > 0)

@@ -36,6 +36,10 @@ RAW_FIELDS: list[tuple[str, T.DataType]] = [
 RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
 RAW_COLUMNS = [n for n, _ in RAW_FIELDS]
 
+# Files of 2023 store these columns as bigint.
+LEGACY_LONGS = {"VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID"}
+LEGACY_SCHEMA = T.StructType([T.StructField(n, T.LongType() if n in LEGACY_LONGS else t, True) for n, t in RAW_FIELDS])
+
 # Seven raw columns that together identify one trip. No column is a key on its own.
 TRIP_KEY = [
     "tpep_pickup_datetime",

@@ -1,12 +1,13 @@
 """Session helpers: building a local session and choosing where jobs write.
 
 Jobs that store tables write under the shared folder the cluster names in
-``spark.checkpoint.dir``, each run in a fresh sub-folder, so no job depends on
-a machine-local temporary directory and concurrent runs never collide.
+``spark.checkpoint.dir``, never on a machine-local disk: intermediate tables in
+a fresh folder per run, lasting ones in a folder fixed by their data and name.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,11 +46,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return configured or spark.sparkContext.getCheckpointDir()
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the session's checkpoint folder."""
+def _tables_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/meterflow/{job}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/meterflow"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job`` under the session's checkpoint folder."""
+    return f"{_tables_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The lasting folder of a table made from ``data_dir``: the same for every run and process."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{_tables_root(spark)}/tables/{source}/{table}"

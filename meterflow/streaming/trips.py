@@ -1,10 +1,11 @@
 """Structured Streaming over arriving trip files.
 
-Delivered files land under ``landing_root/<table>/<file>/``; each table folder
-keeps its own Parquet schema (older files carry other integer widths), so each
-is read as its own file stream, conformed to the raw schema and the streams are
-unioned. Progress (which files each micro-batch took) lives in the query's
-checkpoint, so a restarted query resumes with the files it has not finished.
+Each trip table is a Parquet file or a folder ``<table>.parquet`` that receives
+more files over time. Tables keep their own schema (older ones carry other
+integer widths), so each is read as its own file stream, conformed to the raw
+schema and the streams are unioned. Progress (which files each micro-batch
+took) lives in the query's checkpoint, so a restarted query resumes with the
+files it has not finished.
 
 Staging needs deduplication against everything staged so far, with a survivor
 order that can replace an earlier copy; the marts that follow must then count
@@ -19,6 +20,7 @@ stored tables end up exactly as a full batch staging of all files received.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +30,28 @@ from pyspark.sql import types as T
 from ..functions.scalar import round2
 from ..operators import marts, staging
 from ..plans import incremental
-from ..schema import STAGED_COLUMNS
-from ..sources import sinks, trips
+from ..schema import LEGACY_SCHEMA, RAW_SCHEMA, STAGED_COLUMNS
+from ..sources import trips, versions
 
+BATCH_COLUMN = "batch_id"
 
-def trip_file_stream(spark: SparkSession, landing_root: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
-    """One streaming DataFrame of raw trips from the landing folders of ``tables``.
 
-    Each folder's schema is read from the files already there; a folder with
-    no files yet is left out until the query is next started. Adds
-    ``source_table``. ``max_files`` caps files per micro-batch per table.
+def trip_file_stream(spark: SparkSession, folder: str, tables: Sequence[str], max_files: int | None = None) -> DataFrame:
+    """One streaming DataFrame of raw trips from the named tables of ``folder``, with their ``source_table``.
+
+    Every table is a source from the first run on, whether it has files yet or
+    not, because a checkpoint fixes the number of sources. ``max_files`` caps
+    files per micro-batch per table.
     """
     streams = []
     for t in tables:
-        pattern = f"{landing_root}/{t}/*"
-        if not sinks.exists(spark, pattern):
-            continue
-        schema = spark.read.parquet(pattern).schema
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(LEGACY_SCHEMA if t == trips.LEGACY_TABLE else RAW_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        streams.append(trips.conform(reader.parquet(pattern)).withColumn("source_table", F.lit(t)))
-    if not streams:
-        raise ValueError(f"no trip files under {landing_root} for {list(tables)}")
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+        # The pattern stands for the table's own path; unlike a plain path it may match nothing yet.
+        stored = reader.parquet(f"{folder.rstrip('/')}/{t}.parque[t]")
+        streams.append(trips.conform(stored).withColumn("source_table", F.lit(t)))
+    return functools.reduce(DataFrame.unionByName, streams)
 
 
 def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -70,19 +67,14 @@ def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], Non
 
 # ---- staging as files arrive -----------------------------------------------------------
 
-def stage_batch(spark: SparkSession, batch: DataFrame, staged_path: str, scratch: str) -> list[_dt.date]:
-    """Merge one micro-batch of raw rows into the stored staged table; returns the days rewritten."""
-    return incremental.merge_delivery(spark, staged_path, batch.drop("source_table"), scratch)
-
-
-def stream_stage_trips(spark: SparkSession, landing_root: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
+def stream_stage_trips(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
     """Keep ``root/staged`` equal to a full staging of every file received so far."""
     staged_path = f"{root}/staged"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(batch.sparkSession, batch, staged_path, f"{root}/scratch/{batch_id}")
+        incremental.merge_delivery(batch.sparkSession, staged_path, batch)
 
-    run_until_caught_up(trip_file_stream(spark, landing_root, tables, max_files), apply, f"{root}/checkpoint")
+    run_until_caught_up(trip_file_stream(spark, folder, tables, max_files), apply, f"{root}/checkpoint")
     return incremental.read_staged(spark, staged_path)
 
 
@@ -106,7 +98,7 @@ def zone_revenue_windows(staged: DataFrame, minutes: int = 15) -> DataFrame:
 
 def _stream_mart(
     spark: SparkSession,
-    landing_root: str,
+    folder: str,
     tables: Sequence[str],
     root: str,
     build: Callable[[DataFrame], DataFrame],
@@ -122,49 +114,49 @@ def _stream_mart(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        days = stage_batch(s, batch, staged_path, f"{root}/scratch/{batch_id}")
+        days = incremental.merge_delivery(s, staged_path, batch)
         if not days:
             return
-        staged = s.read.parquet(staged_path).where(F.col(incremental.DAY_COLUMN).isin(days))
+        staged = incremental.read_days(s, staged_path, days)
         incremental.write_by_period(build(staged.select(*STAGED_COLUMNS)), mart_path, day_of, "day")
 
-    run_until_caught_up(trip_file_stream(spark, landing_root, tables, max_files), apply, f"{root}/checkpoint")
-    return spark.read.parquet(mart_path).drop(incremental.DAY_COLUMN)
+    run_until_caught_up(trip_file_stream(spark, folder, tables, max_files), apply, f"{root}/checkpoint")
+    return versions.read_parts(spark, mart_path, incremental.DAY_COLUMN).drop(incremental.DAY_COLUMN)
 
 
-def stream_hourly_demand(spark: SparkSession, landing_root: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
+def stream_hourly_demand(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
     """The hourly demand mart kept equal to the mart over everything received, late rows included."""
     out = _stream_mart(
-        spark, landing_root, tables, root, lambda s: marts.hourly_demand(s, ordered=False), "trip_date", max_files
+        spark, folder, tables, root, lambda s: marts.hourly_demand(s, ordered=False), "trip_date", max_files
     )
     return out.select(*marts.HOURLY_DEMAND_COLUMNS)
 
 
 def stream_zone_revenue_windows(
-    spark: SparkSession, landing_root: str, tables: Sequence[str], root: str, max_files: int | None = None
+    spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None
 ) -> DataFrame:
     """Trips and revenue per zone and 15-minute pickup window, kept current as files arrive."""
-    out = _stream_mart(spark, landing_root, tables, root, zone_revenue_windows, "window_start", max_files)
+    out = _stream_mart(spark, folder, tables, root, zone_revenue_windows, "window_start", max_files)
     return out.select("window_start", "window_end", "pickup_location_id", "trips", "revenue")
 
 
 # ---- ingest monitor -----------------------------------------------------------------------
 
-def stream_load_audit(spark: SparkSession, landing_root: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
+def stream_load_audit(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
     """Rows and invalid rows per delivered file, as a streaming aggregation that survives restarts.
 
     The per-file counts live in the query's state store (one entry per file);
     each micro-batch rewrites the small result table in full, so a replayed
     batch leaves the same table.
     """
-    counts = trip_file_stream(spark, landing_root, tables, max_files).groupBy("source_table", "source_file").agg(
+    counts = trip_file_stream(spark, folder, tables, max_files).groupBy("source_table", "source_file").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(~staging.is_valid()).cast("long").alias("invalid_rows"),
     )
     out_path = f"{root}/audit"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        versions.replace(batch.coalesce(1), out_path)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -174,14 +166,14 @@ def stream_load_audit(spark: SparkSession, landing_root: str, tables: Sequence[s
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    return versions.read(spark, out_path)
 
 
 # ---- late rows --------------------------------------------------------------------------
 
 def stream_late_trip_quarantine(
     spark: SparkSession,
-    landing_root: str,
+    folder: str,
     tables: Sequence[str],
     root: str,
     allowed_lateness: _dt.timedelta = _dt.timedelta(days=1),
@@ -192,44 +184,56 @@ def stream_late_trip_quarantine(
     A row is late when its pickup lies more than ``allowed_lateness`` before
     the newest pickup of all earlier micro-batches (as Spark's own watermark
     advances at batch ends). Rows without a pickup time cannot be late. Each
-    batch writes its rows and the newest pickup after it into folders named
-    by batch id, so a replayed batch overwrites its own output and sees the
-    same earlier maximum.
+    batch stores its rows and its newest pickup as the part named by its id,
+    so a replayed batch replaces its own output and sees the same earlier
+    maximum.
     """
 
+    marks_schema = "newest_pickup timestamp_ntz, batch_id int"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        newest_before = None
-        if sinks.exists(s, f"{root}/newest"):
-            marks = s.read.parquet(f"{root}/newest").where(F.col("batch_id") < batch_id)
-            newest_before = marks.agg(F.max("newest_pickup")).first()[0]
-        rows = batch
-        if newest_before is None:
-            late_flag = F.lit(False)
-        else:
-            late_flag = F.coalesce(F.col("tpep_pickup_datetime") < F.lit(str(newest_before - allowed_lateness)).cast("timestamp_ntz"), F.lit(False))
-        rows = rows.withColumn("_late", late_flag).cache()
-        rows.where("_late").drop("_late").write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
-        rows.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{root}/on_time/batch_id={batch_id}")
+        earlier = versions.read_parts(
+            s, f"{root}/newest", BATCH_COLUMN, lambda b: int(b) < batch_id, T.StructType.fromDDL(marks_schema)
+        )
+        newest_before = earlier.agg(F.max("newest_pickup")).first()[0]
+        late_flag = F.lit(False)
+        if newest_before is not None:
+            limit = F.lit(str(newest_before - allowed_lateness)).cast("timestamp_ntz")
+            late_flag = F.coalesce(F.col("tpep_pickup_datetime") < limit, F.lit(False))
+        rows = batch.withColumn("_late", late_flag).withColumn(BATCH_COLUMN, F.lit(int(batch_id))).cache()
+        versions.replace_parts(rows.where("_late").drop("_late"), f"{root}/late", BATCH_COLUMN)
+        versions.replace_parts(rows.where("not _late").drop("_late"), f"{root}/on_time", BATCH_COLUMN)
         newest = rows.agg(F.max("tpep_pickup_datetime")).first()[0]
-        if newest_before is not None and (newest is None or newest < newest_before):
-            newest = newest_before
-        s.createDataFrame([(batch_id, newest)], "batch_id long, newest_pickup timestamp_ntz").write.mode(
-            "overwrite"
-        ).parquet(f"{root}/newest/batch={batch_id}")
+        versions.replace_parts(s.createDataFrame([(newest, int(batch_id))], marks_schema), f"{root}/newest", BATCH_COLUMN)
         rows.unpersist()
 
-    run_until_caught_up(trip_file_stream(spark, landing_root, tables, max_files), apply, f"{root}/checkpoint")
-    # The batch id comes from the folder names (batch_id=<n>).
-    late = _read_or_empty(spark, f"{root}/late")
-    on_time = _read_or_empty(spark, f"{root}/on_time")
+    run_until_caught_up(trip_file_stream(spark, folder, tables, max_files), apply, f"{root}/checkpoint")
+    empty = T.StructType(
+        [*RAW_SCHEMA.fields, T.StructField("source_table", T.StringType()), T.StructField(BATCH_COLUMN, T.IntegerType())]
+    )
+    on_time, late = (versions.read_parts(spark, f"{root}/{t}", BATCH_COLUMN, empty=empty) for t in ("on_time", "late"))
     return on_time, late
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    if sinks.exists(spark, path):
-        return spark.read.parquet(path)
-    schema = T.StructType(
-        [*trips.RAW_SCHEMA.fields, T.StructField("source_table", T.StringType()), T.StructField("batch_id", T.LongType())]
-    )
-    return spark.createDataFrame([], schema)
+# ---- the same results as SQL ---------------------------------------------------
+
+ALL_TABLES_STAGED_SQL = staging.staged_trips_sql(trips.ALL_RAW_TRIPS_SQL)
+
+HOURLY_DEMAND_ALL_TABLES_SQL = marts.hourly_demand_sql(ALL_TABLES_STAGED_SQL)
+
+ZONE_REVENUE_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+  time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
+  pickup_location_id, CAST(count(*) AS BIGINT) AS trips,
+  CAST(ROUND(CAST(sum(total_amount) AS DECIMAL(28,8)), 2) AS DOUBLE) AS revenue
+FROM ({ALL_TABLES_STAGED_SQL}) AS staged
+GROUP BY 1, 2, 3
+"""
+
+LOAD_AUDIT_BY_FILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE NOT coalesce({staging.VALID_CONDITION_SQL}, false)) AS BIGINT) AS invalid_rows
+FROM ({trips.conformed_select(t)}) AS raw GROUP BY source_file"""
+    for t in (trips.LEGACY_TABLE, trips.CURRENT_TABLE, trips.DELIVERY_TABLE)
+)

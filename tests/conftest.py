@@ -14,7 +14,7 @@ import pytest
 
 from meterflow.session import local_session
 
-TRIP_TABLES = ["trip_records", "trip_records_legacy", "trip_deliveries"]
+TRIP_TABLES = ["trip_records", "trip_records_legacy", "trip_deliveries", "taxi_zones"]
 
 
 def data_root() -> str:

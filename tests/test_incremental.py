@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import marts, staging
 from meterflow.plans import incremental
-from meterflow.sources import trips
+from meterflow.sources import trips, versions
 
 ALL = ("trip_records_legacy", "trip_records", "trip_deliveries")
 
@@ -22,10 +22,10 @@ def test_resumable_ingest_loads_each_file_once_across_stops(spark, sf0001):
     root = os.path.join(_scratch(), "raw")
     incremental.resumable_ingest(spark, sf0001, ALL, root, limit_files=2)
     # A stop in the middle of the third file: some of its rows reached the
-    # raw folder, but the ledger never recorded the file.
+    # raw folder, but the file was never recorded as loaded.
     table, name = incremental.delivered_files(spark, sf0001, ALL)[2]
     partial = trips.conform(trips.read_table(spark, sf0001, table).where(F.col("source_file") == name)).limit(7)
-    partial.write.mode("overwrite").parquet(f"{root}/raw/{incremental.LOAD_COLUMN}={incremental.load_key(table, name)}")
+    partial.write.parquet(f"{root}/rows/{versions.WRITE_COLUMN}=stopped/{incremental.LOAD_COLUMN}={incremental.load_key(table, name)}")
     assert incremental.read_loaded_raw(spark, root).count() == sum(
         trips.read_table(spark, sf0001, t).where(F.col("source_file").isin(
             [n for tt, n in incremental.delivered_files(spark, sf0001, ALL)[:2] if tt == t])).count()
@@ -47,14 +47,14 @@ def test_merge_equals_full_staging_and_is_idempotent(spark, sf001):
     raw = trips.read_raw_trips(spark, sf001, ALL[:2])
     incremental.write_staged(incremental.stage_for_storage(raw), staged_path)
     delivery = trips.read_table(spark, sf001, "trip_deliveries")
-    days = incremental.merge_delivery(spark, staged_path, delivery, f"{root}/m1")
+    days = incremental.merge_delivery(spark, staged_path, delivery)
     assert days
     merged = incremental.read_staged(spark, staged_path).drop("loaded_at")
     full = staging.stage_trips(trips.read_raw_trips(spark, sf001, ALL)).drop("loaded_at")
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
     before = incremental.read_staged(spark, staged_path).checkpoint()
-    incremental.merge_delivery(spark, staged_path, delivery, f"{root}/m2")
+    incremental.merge_delivery(spark, staged_path, delivery)
     after = incremental.read_staged(spark, staged_path)
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
 
@@ -65,26 +65,17 @@ def test_month_refresh_equals_full_rebuild(spark, sf001):
     raw = trips.read_raw_trips(spark, sf001, ALL[:2])
     incremental.write_staged(incremental.stage_for_storage(raw), staged_path)
     incremental.write_daily_by_month(incremental.read_staged(spark, staged_path), daily_path)
-    def files_by_month():
-        return {
-            d: sorted(os.listdir(os.path.join(daily_path, d)))
-            for d in os.listdir(daily_path)
-            if d.startswith(incremental.MONTH_COLUMN + "=")
-        }
-
-    before = files_by_month()
-    days = incremental.merge_delivery(spark, staged_path, trips.read_table(spark, sf001, "trip_deliveries"), f"{root}/m")
+    before = versions.parts(spark, daily_path)
+    days = incremental.merge_delivery(spark, staged_path, trips.read_table(spark, sf001, "trip_deliveries"))
     months = incremental.months_of(days)
     touched = incremental.read_staged(spark, staged_path, months)
-    plan = touched._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "trunc(pickup_day" in plan
+    opened = {f.split(f"{incremental.DAY_COLUMN}=")[1][:7] for f in touched.inputFiles()}
+    assert opened == {f"{m:%Y-%m}" for m in months}
     incremental.write_daily_by_month(touched, daily_path)
     got = incremental.read_daily(spark, daily_path)
     want = marts.daily_trip_summary(staging.stage_trips(trips.read_raw_trips(spark, sf001, ALL)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    after = files_by_month()
-    rebuilt = {f"{incremental.MONTH_COLUMN}={m.isoformat()}" for m in months}
-    kept = [d for d in before if d not in rebuilt]
+    after = versions.parts(spark, daily_path)
+    kept = set(before) - {m.isoformat() for m in months}
     assert kept, "some months should lie outside the delivery"
-    for d in kept:
-        assert after[d] == before[d], f"{d} was rewritten"
+    assert all(after[month] == before[month] for month in kept)

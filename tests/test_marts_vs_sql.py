@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterflow.operators import graph, marts, profiling, quality, reports, staging
+from meterflow.operators import fleet, graph, marts, profiling, quality, reports, staging
 from meterflow.plans import jobs
 from meterflow.sources import trips
 
@@ -26,6 +26,11 @@ CASES = [
     ("monthly_zone_summary", jobs.monthly_zone_summary, marts.MONTHLY_ZONE_SUMMARY_SQL, False),
     ("route_hour_profile", jobs.route_hour_profile, marts.ROUTE_HOUR_PROFILE_SQL, False),
     ("credit_card_tip_by_hour", jobs.credit_card_tip_by_hour, marts.CREDIT_CARD_TIP_BY_HOUR_SQL, True),
+    ("fleet_in_use", jobs.fleet_in_use, fleet.FLEET_IN_USE_SQL, False),
+    ("zone_hour_balance", jobs.zone_hour_balance, fleet.ZONE_HOUR_BALANCE_SQL, False),
+    ("net_daily_revenue", jobs.net_daily_revenue, fleet.NET_DAILY_REVENUE_SQL, False),
+    ("borough_daily_summary", jobs.borough_daily_summary, fleet.BOROUGH_DAILY_SUMMARY_SQL, False),
+    ("redelivery_changes", jobs.redelivery_changes, fleet.REDELIVERY_CHANGES_SQL, False),
     ("quarantine_invalid_trips", jobs.quarantine_invalid_trips, staging.QUARANTINED_TRIPS_SQL, False),
     ("ingest_trip_files", jobs.ingest_trip_files, trips.RAW_TRIPS_SQL, False),
     ("scan_trip_files", jobs.scan_trip_files, trips.ALL_RAW_TRIPS_SQL, False),
@@ -68,7 +73,7 @@ def test_matches_sql(spark, sf001, duck001, name, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), duck001, sql, ordered=ordered, context=name)
 
 
-ODD_CASES = CASES[:15]
+ODD_CASES = CASES[:20]
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", ODD_CASES, ids=[c[0] for c in ODD_CASES])

@@ -7,7 +7,7 @@ import tempfile
 
 from meterflow.operators import marts, reports, staging
 from meterflow.plans import refresh
-from meterflow.sources import trips
+from meterflow.sources import trips, versions
 
 STAMP = dt.datetime(2024, 5, 1)
 
@@ -20,7 +20,7 @@ def test_refresh_stores_the_marts_and_passes_its_checks(spark, sf0001):
     assert done.staged.exceptAll(staged).count() == 0 and staged.exceptAll(done.staged).count() == 0
     direct = refresh.build_marts(staged)
     for name in refresh.MART_NAMES:
-        stored = spark.read.parquet(done.mart_paths[name])
+        stored = versions.read(spark, done.mart_paths[name])
         assert stored.columns == direct[name].columns
         assert stored.exceptAll(direct[name]).count() == 0 and direct[name].exceptAll(stored).count() == 0
     report = done.report.collect()

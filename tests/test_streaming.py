@@ -16,15 +16,13 @@ from meterflow.streaming import trips as streams
 TABLES = ("trip_records_legacy", "trip_records", "trip_deliveries")
 
 
-def land(spark, folder, landing, wave):
-    for t in TABLES:
+def land(spark, folder, landing, wave, tables=TABLES):
+    """Add every second delivered file of each table to the landing folder."""
+    for t in tables:
         df = trips.read_table(spark, folder, t)
-        names = sorted(r[0] for r in df.select("source_file").distinct().collect())
-        chosen = names[wave::2]
-        for n in chosen:
-            df.where(F.col("source_file") == n).coalesce(1).write.mode("overwrite").parquet(
-                os.path.join(landing, t, n.replace(".parquet", ""))
-            )
+        for n in sorted(r[0] for r in df.select("source_file").distinct().collect())[wave::2]:
+            rows = df.where(F.col("source_file") == n).coalesce(1)
+            rows.write.mode("append").parquet(os.path.join(landing, f"{t}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +37,11 @@ def _same(a, b):
 def test_stream_staging_equals_batch_across_restart(spark, sf0001, batch_staged):
     root = tempfile.mkdtemp(prefix="stream-stage-")
     landing = os.path.join(root, "landing")
-    land(spark, sf0001, landing, 1)
+    # The first run sees no file at all of one table.
+    land(spark, sf0001, landing, 1, TABLES[1:])
     streams.stream_stage_trips(spark, landing, TABLES, os.path.join(root, "out"), max_files=1)
     land(spark, sf0001, landing, 0)
+    land(spark, sf0001, landing, 1, TABLES[:1])
     out = streams.stream_stage_trips(spark, landing, TABLES, os.path.join(root, "out"), max_files=1)
     _same(out.drop("loaded_at"), batch_staged)
     # A further run with nothing new changes nothing.
