@@ -7,21 +7,27 @@ import io
 
 import pytest
 
-from meterflow.plans import jobs
+from meterflow.plans import jobs, refresh
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def marts(spark, sf0001):
+    """The marts as they are computed, before they are stored."""
+    return refresh.build_marts(jobs._staged(spark, sf0001))
+
+
+def test_marts_need_no_python_evaluation(marts):
+    for mart in marts.values():
+        assert "Python" not in plan_of(mart) and "Pandas" not in plan_of(mart)
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        jobs.daily_trip_summary,
-        jobs.hourly_demand,
-        jobs.payment_analysis,
-        jobs.top_routes,
-        jobs.location_rankings,
         jobs.duplicate_trip_report,
         jobs.key_metrics,
         jobs.demand_heatmap,
@@ -40,26 +46,26 @@ def test_deduplication_limits_copies_before_the_shuffle(spark, sf0001):
     assert "Partial" in plan and "Final" in plan
 
 
-def test_rankings_have_no_single_partition_exchange(spark, sf0001):
-    df = jobs.location_rankings(spark, sf0001)
+def test_rankings_have_no_single_partition_exchange(marts):
+    df = marts["location_rankings"]
     df.collect()
     assert "SinglePartition" not in plan_of(df)
 
 
-def test_top_routes_use_take_ordered(spark, sf0001):
-    plan = jobs.top_routes(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+def test_top_routes_use_take_ordered(marts):
+    plan = marts["top_routes"]._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
 
 
-def test_marts_aggregate_partially_before_shuffle(spark, sf0001):
-    plan = jobs.daily_trip_summary(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+def test_marts_aggregate_partially_before_shuffle(marts):
+    plan = marts["daily_trip_summary"]._jdf.queryExecution().sparkPlan().toString()
     assert "partial_count" in plan and "partial_avg" in plan
 
 
-def test_validity_rules_reach_the_scan(spark, sf0001):
+def test_validity_rules_reach_the_scan(marts):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        jobs.daily_trip_summary(spark, sf0001).explain(mode="formatted")
+        marts["daily_trip_summary"].explain(mode="formatted")
     pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters:")]
     assert len(pushed) == 2
     for p in pushed:
