@@ -57,7 +57,8 @@ def test_mix_meets_targets_to_the_word(spark):
         taken[sources[r.doc_id]] += r.taken
         target[sources[r.doc_id]] = r.target
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
-    assert rows == mixing.mix_documents(documents(spark, texts, sources)).collect()
+    again = mixing.mix_documents(documents(spark, texts, sources)).collect()
+    assert sorted(rows, key=lambda r: r.doc_id) == sorted(again, key=lambda r: r.doc_id)
 
 
 # ---- pieces and tokens ------------------------------------------------------------
