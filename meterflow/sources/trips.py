@@ -128,15 +128,14 @@ def select_months(raw: DataFrame, months: Iterable[tuple[int, int]], file_col: s
     """Keep the rows delivered in the files of the requested (year, month) pairs.
 
     The month is the one in the file's name, not the pickup time, so late rows
-    stay with the file that delivered them. The predicate is on the file name
-    only, so a table sorted or partitioned by file skips the other months.
+    stay with the file that delivered them. The names of the delivered files
+    are listed first (one per file, from that column alone); the rows are then
+    filtered by exact names, which the Parquet scan uses to skip other months.
     """
-    wanted = sorted({(int(y), int(m)) for y, m in months})
+    wanted = {(int(y), int(m)) for y, m in months}
     year, month = file_year_month(file_col)
-    cond = F.lit(False)
-    for y, m in wanted:
-        cond = cond | ((year == y) & (month == m))
-    return raw.where(cond)
+    files = raw.select(file_col).distinct().select(file_col, year.alias("year"), month.alias("month")).collect()
+    return raw.where(F.col(file_col).isin([r[file_col] for r in files if (r.year, r.month) in wanted]))
 
 
 def month_report(spark: SparkSession, raw: DataFrame, months: Iterable[tuple[int, int]], file_col: str = "source_file") -> DataFrame:

@@ -45,6 +45,13 @@ def test_month_report_flags_missing_month(spark, sf0001):
     assert rows[1].rows == raw.where(F.col("source_file").contains("2024-01")).count()
 
 
+def test_months_are_selected_in_the_scan(spark, sf0001):
+    months = trips.select_months(trips.read_raw_trips(spark, sf0001), [(2023, 12), (2024, 1)])
+    plan = months._jdf.queryExecution().executedPlan().toString()
+    assert "In(source_file, [" in plan or "EqualTo(source_file," in plan
+    assert {r.source_file[-15:-8] for r in months.select("source_file").distinct().collect()} == {"2023-12", "2024-01"}
+
+
 def test_month_folders_read_only_their_month(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="by-month-"), "staged")
     staged = staging.stage_trips(trips.read_raw_trips(spark, sf0001), dt.datetime(2024, 5, 1))
