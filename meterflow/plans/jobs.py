@@ -536,6 +536,9 @@ def route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_FROM = _dt.date(2024, 3, 1)
 SCORE_UNTIL = _dt.date(2024, 4, 1)
 
+# The first day after the delivered months.
+FORECAST_DATE = _dt.date(2024, 4, 1)
+
 
 def _stored_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.materialize(_staged(spark, data_dir), run_dir(spark, "staged_trips"))
@@ -557,8 +560,8 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day trips per pickup zone and hour from recent and same-weekday demand."""
-    return models.hourly_demand_forecast(_stored_staged(spark, data_dir))
+    """Trips per pickup zone and hour on the day after the delivered months, from recent and same-weekday demand."""
+    return models.hourly_demand_forecast(_stored_staged(spark, data_dir), FORECAST_DATE)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
