@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .groups import whole_groups
-from .shingles import BASE, INVERSE, LETTERS, mix, powers, text_slices
+from .shingles import BASE, INVERSE, mix, powers, text_slices
 from .stored import stored
 
 WINDOW = 200
@@ -40,12 +40,13 @@ BATCH = 1 << 20  # bytes of pieces whose transforms one merge takes
 SHARD = BATCH // 4
 DIVIDED = 32  # windows of a run when a crowded anchor is first divided; then a quarter each time
 CROWD = 3000  # different pieces of an anchor that are compared without dividing them
+BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)  # a different number per byte value
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(BYTES[data] * powers(BASE, len(data)), out=sums[1:])
     return mix((sums[length:] - sums[:-length]) * powers(INVERSE, len(data) + 1)[: len(sums) - length])
 
 
@@ -76,7 +77,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last[:-1] &= first[1:] | ~inside[1:]
     windows = np.flatnonzero(last) - starts + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(BYTES[data] * powers(BASE, len(data)), out=sums[1:])
     content = (sums[starts + windows + WINDOW - 1] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts]
     digests = mix(content + windows.astype(np.uint64))
     return text[starts], starts - offsets[text[starts]], windows, anchors[anchor[starts]], anchor[starts] - starts, digests

@@ -121,6 +121,8 @@ def test_repeats_match_brute_force(spark, words, monkeypatch, crowd):
     shared = prose(60)
     texts = [prose(80) + shared[draw.randint(0, 60) :] + prose(30) for _ in range(12)]
     texts += [texts[0], shared, "ab" * 300, "é" * 150, "", None, "short", shared[:199], prose(40) + shared + shared]
+    alone = prose(80)
+    texts += [alone, *[change(alone.encode()).decode() for change in (bytes.upper, bytes.title)]]
     rows = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, texts)).collect()}
     data = [(t or "").encode() for t in texts]
     for i, gone in enumerate(removed(data)):
