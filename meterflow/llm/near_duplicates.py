@@ -10,6 +10,11 @@ signature can't divide is split around a common member.
 In each region the most similar neighbours (by signature) are linked into a
 spanning forest, so a region gives fewer pairs than it has texts. Each pair is
 then confirmed on the full shingle sets.
+
+This joins most texts of a group, but not all: a deeper prefix can separate a
+pair, and a forest can hold a refuted pair in place of a true one. So texts that
+share a tree's first prefix and are still in different components meet again,
+crowded regions in pairs of blocks, and are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -124,6 +129,114 @@ def _candidates(members: DataFrame, least: float) -> DataFrame:
     return members.mapInArrow(run, "a long, b long").distinct()
 
 
+def _cells(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, component, ...) by ``cell`` and ``block``, so that texts of different components meet.
+
+    Two texts that share a tree's first prefix have a cell in common. A crowded
+    region is cut into blocks and has a cell for every two of them, except
+    for two blocks of its largest component.
+    """
+    whole = F.concat("signature", "signature")
+    prefixes = F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)),
+        lambda tree: F.xxhash64(tree, F.substring(whole, tree * (2 * FIRST_DEPTH) + 1, F.lit(2 * FIRST_DEPTH))),
+    )
+    placed = texts.select("doc_id", "component", F.explode(prefixes).alias("region"))
+    parts = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("texts"))
+    # Stored, the sizes leave the join free to split a crowded region over several tasks.
+    sizes = stored(
+        parts.groupBy("region")
+        .agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "component")).alias("main"))
+        .where("texts > main.texts")
+    )
+    small = F.col("texts") <= REGION
+    blocks = lambda n: F.ceil(n / (REGION // 2)).cast("int")
+    others = F.when(small, 1).otherwise(blocks(F.col("texts") - F.col("main.texts")))
+    mains = F.when(small, 0).otherwise(blocks(F.col("main.texts")))
+    in_main = ~small & (F.col("component") == F.col("main.component"))
+    spread = F.xxhash64("doc_id")
+    return (
+        placed.join(sizes, "region")
+        .withColumns({"others": others, "mains": mains, "in_main": in_main})
+        .withColumn("block", F.when(F.col("in_main"), F.col("others") + F.pmod(spread, F.greatest("mains", F.lit(1))))
+                    .otherwise(F.pmod(spread, "others")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(
+            F.lit(0), F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+        )))
+        .select(F.xxhash64("region", F.least("block", "with"), F.greatest("block", "with")).alias("cell"), "block", "doc_id")
+    )
+
+
+def _others(i: int, block: np.ndarray, component: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which texts of a cell text ``i`` can be linked with and isn't joined to; blocks meet themselves in their own cell."""
+    apart = component != component[i]
+    if (block != block[0]).any():
+        apart &= block != block[i]
+    return apart & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+
+
+def _hopeful(members: DataFrame, percent: int) -> DataFrame:
+    """Rows (cell, block, doc_id, component) whose signature is near that of a text of another component there.
+
+    ``members`` (cell, block, doc_id, component, n_shingles, signature) lie together by cell.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches):
+            block, component, sizes = (batch.column(i).to_numpy() for i in (1, 3, 4))
+            signatures = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint16).reshape(-1, VALUES)
+            near = np.zeros(batch.num_rows, bool)
+            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                for i in range(b - a):
+                    if not near[a + i]:
+                        may = np.flatnonzero(_others(i, block[a:b], component[a:b], sizes[a:b], percent)) + a
+                        may = may[(signatures[may] == signatures[a + i]).mean(1) >= percent / 100 - SLACK]
+                        near[may] = True
+                        near[a + i] = len(may) > 0
+            yield batch.select(range(4)).filter(pa.array(near))
+
+    return members.mapInArrow(run, "cell long, block int, doc_id long, component long")
+
+
+def joining_links(
+    block: np.ndarray, component: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """Confirmed links between a cell's texts that join all components which any link joins."""
+    component, sizes = component.copy(), np.array([len(s) for s in sets])
+    starts = np.append(0, sizes.cumsum())
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, links = np.zeros(len(values), bool), []
+    for i in range(len(sets)):
+        others = np.flatnonzero(_others(i, block, component, sizes, percent))
+        others = others[others > i]
+        if not len(others):
+            continue
+        own = places[starts[i] : starts[i + 1]]
+        marked[own] = True
+        for j in others.tolist():
+            if component[j] != component[i]:
+                shared = np.count_nonzero(marked[places[starts[j] : starts[j + 1]]])
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    links.append((i, j))
+                    component[component == component[j]] = component[i]
+        marked[own] = False
+    return links
+
+
+def _joining(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from rows (cell, block, doc_id, component, shingles) that lie together by cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches):
+            block, ids, component = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                sets = [s.values.to_numpy() for s in batch.column(4)[a:b]]
+                links = np.array(joining_links(block[a:b], component[a:b], sets, percent), np.int64).reshape(-1, 2) + a
+                yield pa.record_batch({"a": pa.array(ids[links[:, 0]]), "b": pa.array(ids[links[:, 1]])})
+
+    return members.mapInArrow(run, "a long, b long")
+
+
 def _full_sets(documents: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +260,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(
         sets.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     )
     texts = classes.select("doc_id", "signature")
     members = _regions(texts).join(texts, "doc_id").select("region", "doc_id", "signature")
@@ -155,12 +268,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = stored(_full_sets(documents.join(paired, "doc_id", "left_semi"), words))
     shared = F.size(F.array_intersect("one", "other"))
-    links = (
+    links = stored(
         pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
         .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
         .where(100 * shared >= percent * (F.size("one") + F.size("other") - shared))
         .select("a", "b")
     )
+    joined = classes.join(components(links), classes.doc_id == F.col("node"), "left")
+    joined = stored(joined.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "signature"))
+    members = _cells(joined).join(joined, "doc_id").select("cell", "block", "doc_id", "component", "n_shingles", "signature")
+    hopeful = stored(_hopeful(members.repartition("cell").sortWithinPartitions("cell"), percent))
+    again = hopeful.select("doc_id").distinct()
+    full = stored(_full_sets(documents.join(again, "doc_id", "left_semi"), words)).dropDuplicates(["doc_id"])
+    members = hopeful.join(full, "doc_id").select("cell", "block", "doc_id", "component", "shingles")
+    links = links.union(_joining(members.repartition("cell").sortWithinPartitions("cell"), percent))
     groups = classes.join(components(links), classes.doc_id == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")
     )

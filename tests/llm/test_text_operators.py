@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from meterflow.llm import mixing, pieces, repeats, toxicity
+from meterflow.llm import mixing, near_duplicates as near_module, pieces, repeats, toxicity
 from meterflow.llm.licences import SENTENCES, scan_licences
 from meterflow.llm.near_duplicates import near_duplicates
 from meterflow.llm.token_counts import count_tokens
@@ -175,6 +175,29 @@ def test_near_duplicates_match_brute_force(spark, words, size):
     }
 
 
+def linked_groups(sets):
+    """Brute force: the least number reachable over pairs that share four fifths."""
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_duplicates_of_a_crowded_region(spark, monkeypatch):
+    # Every text is near the first one only, or a variant near all others; regions hold 20 texts.
+    monkeypatch.setattr(near_module, "REGION", 20)
+    base = [f"w{i}" for i in range(200)]
+    draw, sets = random.Random(8), [set(base)]
+    for i in range(240):
+        edits = 20 if i % 6 == 0 else 10
+        sets.append({*draw.sample(base, 200 - edits), *[f"v{i}x{k}" for k in range(edits)]})
+    rows = near_duplicates(documents(spark, [" ".join(sorted(s)) for s in sets]), 1).collect()
+    assert [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)] == linked_groups(sets)
+
+
 # ---- toxicity ----------------------------------------------------------------------
 
 
