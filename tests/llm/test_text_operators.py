@@ -198,6 +198,19 @@ def test_near_duplicates_of_a_crowded_region(spark, monkeypatch):
     assert [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)] == linked_groups(sets)
 
 
+def test_refuted_pairs_do_not_hide_links(spark):
+    # Two texts just above the wanted similarity, and others just below it to both.
+    draw, sets = random.Random(9), []
+    for group in range(60):
+        base = [f"g{group}w{i}" for i in range(200)]
+        for i in range(6):
+            edits = draw.randint(9, 13)
+            sets.append({*draw.sample(base, 200 - edits), *[f"g{group}v{i}x{k}" for k in range(edits)]})
+    rows = near_duplicates(documents(spark, [" ".join(sorted(s)) for s in sets]), 1).collect()
+    found = [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert sum(a != b for a, b in zip(found, linked_groups(sets))) == 0
+
+
 # ---- toxicity ----------------------------------------------------------------------
 
 
