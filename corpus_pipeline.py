@@ -20,15 +20,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where("not rejected").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents stored with a row number as ``doc_id`` and their own id, which may be NULL or repeated, as ``given_id``."""
+    return stored(docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    An id that several rows carry stays on one row; rows without an id are documents of their own.
+    """
+    rows = _numbered(docs)
+    unnamed = F.col("given_id").isNull()
+    kept = (
+        near_duplicates(rows).join(rows.select("doc_id", "given_id"), "doc_id")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(unnamed.alias("unnamed"), "given_id", "doc_id")).alias("one"))
+        .select("one.*")
+        .groupBy("given_id", F.when(unnamed, F.col("doc_id")).alias("row"))
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").withColumn("doc_id", F.col("given_id")).select(*docs.columns)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the 200-byte strings that occur more than once."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    left = repeats.without_repeats(_numbered(docs)).withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterflow.llm import mixing, near_duplicates as near_module, pieces, repeats, toxicity
@@ -254,6 +255,19 @@ def test_empty_tables_give_empty_results(spark):
     assert toxicity.score_toxicity(none, toxicity.train(none, labels)).count() == scan_licences(none).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark, words):
+    draw = random.Random(10)
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    shared, texts = prose(60), [prose(150) for _ in range(5)]
+    docs = documents(spark, [texts[0], texts[0], texts[1], texts[2], texts[3] + shared, texts[4] + shared, texts[1]])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 2, 7).when(F.col("doc_id") == 6, 8).cast("long"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_text):
+        docs = stage(spark, docs, "")
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    assert len(rows) == 5 and {(7, texts[0]), (8, texts[1]), (None, texts[2])} <= set(rows)
+    assert all(any(i is None and t.startswith(x[:-1]) and len(t) < len(x) + 3 for i, t in rows) for x in texts[3:])
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns = docs.columns
