@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .stored import stored
+
 Rule = tuple[str, str, bool]  # host, path, whether it allows
 
 FEATURES = ["length", "host_length", "labels", "hyphens", "depth", "digits", "entropy", "parameters", "domain_blocked"]
@@ -56,7 +58,6 @@ def _features(pages: DataFrame) -> DataFrame:
             F.filter(letters, lambda c: c != ""), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c))
         ),
         "parameters": count(F.regexp_extract(url, r"\?([^#]*)", 1), "[^&]+"),
-        "domain": F.substring_index("host", ".", -2),
     })
 
 
@@ -64,27 +65,26 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], sample: int = 50_000, t
     """``page_id``, ``host``, ``path``, the ``rule`` that fits (or NULL) and the ``verdict``, allow or block.
 
     Without a fitting rule the verdict is that of boosted trees trained on at
-    most ``sample`` URLs that rules decide. Where these hold one verdict only,
+    most ``sample`` URLs that rules decide; how often a domain was blocked is
+    counted over all of them. Where these hold one verdict only,
     or none, there is nothing to learn and the URL is allowed unless every
     example was blocked. NULL URLs are judged like empty ones.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", "url").withColumns({"host": host, "path": path})
     rule, allows = rule_for(F.col("host"), F.col("path"), rules)
-    pages = pages.withColumns({"rule": rule, "allows": allows})
-    labelled = (
-        pages.where("allows is not null").orderBy(F.xxhash64("page_id", "url")).limit(sample)
-        .withColumn("label", F.when(F.col("allows"), 0.0).otherwise(1.0))
-    )
+    pages = pages.withColumns({"rule": rule, "allows": allows, "domain": F.substring_index("host", ".", -2)})
+    labelled = pages.where("allows is not null").withColumn("label", F.when(F.col("allows"), 0.0).otherwise(1.0))
     seen = labelled.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if seen[0] == seen[1]:
         judged = pages.withColumn("blocked", F.lit(seen[0] == 1.0))
     else:
-        shown = _features(labelled)
+        shown = _features(labelled.orderBy(F.xxhash64("page_id", "url")).limit(sample))
         # Ten average examples keep domains with few labelled URLs near the overall rate.
-        rates = shown.groupBy("domain").agg(
+        # Stored, the rates leave the join free to split a common domain over several tasks.
+        rates = stored(labelled.groupBy("domain").agg(
             ((F.sum("label") + 10 * seen[2]) / (F.count(F.lit(1)) + 10)).alias("domain_blocked")
-        )
+        ))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         prepared = lambda rows: vectors.transform(rows.join(rates, "domain", "left").fillna({"domain_blocked": seen[2]}))
         model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(prepared(shown).select("features", "label"))

@@ -83,3 +83,12 @@ def test_urls_follow_the_longest_rule(spark):
         assert rows[i].verdict == verdict if verdict else rows[i].verdict in ("allow", "block")
     unruled = filter_urls(pages.where("page_id = 4"), rules).first()
     assert unruled.verdict == "allow" and filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_domains_outside_the_sample_keep_their_rate(spark):
+    rules = [(f"d{i}.net", "/y/", i % 2 == 0) for i in range(10, 50)]
+    urls = [f"http://d{i}.net/{'y' if k else 'z'}/{k + 10}" for i in range(10, 50) for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = filter_urls(pages, rules, sample=60, trees=3).where("rule is null").collect()
+    assert len(rows) == 40
+    assert all(r.verdict == ("allow" if int(r.host[1:3]) % 2 == 0 else "block") for r in rows)
