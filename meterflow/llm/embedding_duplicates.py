@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,15 +103,8 @@ def _links(cells: DataFrame, length: int, cosine: float) -> DataFrame:
     return cells.mapInArrow(run, "vec_id long, links long, least long")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` for every vector.
-
-    Vectors are linked at a cosine of at least ``cosine``; ``recall`` is the
-    share of pairs just at that cosine to be found (closer pairs are found more
-    often). A component is everything reachable by links, named by its least
-    id. Vectors that can't be compared link with nothing.
-    """
-    good, n, length = usable(embeddings)
+def _linked(good: DataFrame, n: int, length: int, cosine: float, recall: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of ``n`` vectors of one length."""
     directions, tables = tables_for(n, cosine, recall)
     classes = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     classes = stored(_bucketed(classes.select("vec_id", "embedding", "copies"), length, directions, tables))
@@ -142,7 +136,20 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall:
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
-    linked = good.join(found, "embedding").select("vec_id", "n_links", "component_id")
+    return good.join(found, "embedding").select("vec_id", "n_links", "component_id")
+
+
+def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` for every vector.
+
+    Vectors are linked at a cosine of at least ``cosine``; ``recall`` is the
+    share of pairs just at that cosine to be found (closer pairs are found more
+    often). A component is everything reachable by links, named by its least
+    id. Vectors are compared with those of their own length; ones that
+    can't be compared link with nothing.
+    """
+    none = embeddings.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+    linked = reduce(DataFrame.union, [_linked(*part, cosine, recall) for part in usable(embeddings)] or [none])
     return embeddings.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

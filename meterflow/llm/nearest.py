@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -72,17 +73,9 @@ def scan(query: np.ndarray, rotated: np.ndarray, bound: float) -> np.ndarray:
     return alive
 
 
-def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97) -> DataFrame:
-    """The ``k`` nearest other vectors of each query: query_id, rank (from 1), vec_id and score (Euclidean distance).
-
-    Ties go to the smaller id. A query has fewer rows only if there are fewer
-    other vectors. ``recall`` is the share of true neighbours whose lists are
-    visited, measured on the sample.
-    """
-    spark = embeddings.sparkSession
-    good, n, length = usable(embeddings)
-    if n == 0:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+def _nearest(good: DataFrame, n: int, length: int, is_query: Column, k: int, recall: float) -> DataFrame:
+    """The neighbours of queries among ``n`` vectors of one length."""
+    spark = good.sparkSession
     drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     sample = np.stack(drawn.embedding.to_numpy()).astype(np.float64)
     first_ids, first = drawn.vec_id.to_numpy()[:FIRST], sample[:FIRST]
@@ -174,3 +167,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, rec
     found = found.union(asked.mapInArrow(started, found.schema)).dropDuplicates(["query_id", "vec_id"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97) -> DataFrame:
+    """The ``k`` nearest other vectors of each query: query_id, rank (from 1), vec_id and score (Euclidean distance).
+
+    Ties go to the smaller id. A query has fewer rows only if there are fewer
+    other vectors of its length. ``recall`` is the share of true neighbours whose lists are
+    visited, measured on the sample.
+    """
+    none = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, [_nearest(*part, is_query, k, recall) for part in usable(embeddings)] or [none])

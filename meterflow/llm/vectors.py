@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
-    """``vec_id`` and ``embedding`` of the vectors that can be compared, their number and their length.
+def usable(embeddings: DataFrame) -> list[tuple[DataFrame, int, int]]:
+    """For each length of vectors: ``vec_id`` and ``embedding`` of those that can be compared, their number and the length.
 
     NULL and zero vectors, and those with NULL or non-finite components, take
-    no part; nor do vectors of another length than most have.
+    no part.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     good = embeddings.select("vec_id", "embedding").where(finite & F.exists("embedding", lambda x: x != 0))
-    most = good.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    n, length = (most["count"], most.length) if most else (0, 0)
-    return good.where(F.size("embedding") == length), n, length
+    sizes = good.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    return [(good.where(F.size("embedding") == r.length), r["count"], r.length) for r in sizes]
 
 
 def matrix(column: pa.ListArray, length: int) -> np.ndarray:

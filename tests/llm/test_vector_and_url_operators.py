@@ -63,6 +63,15 @@ def test_few_or_no_vectors(spark, vectors):
     assert near_duplicate_vectors(none).count() == len(ODD)
 
 
+def test_vectors_of_a_rarer_length_take_part(spark, vectors):
+    rows = [*vectors[:30].tolist(), *[[1.0, 2.0, float(i // 2 * 9)] for i in range(6)]]
+    mixed = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(mixed).collect()}
+    assert len(links) == 36 and links[30] == links[31] == (1, 30)
+    found = nearest_neighbours(mixed, F.col("vec_id") == 30).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i + 1, 31 + i) for i in range(5)]
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [("com", "/", True), ("a.com", "/x/", False), ("www.a.com", "/x/", True), ("net", "/y/", False)]
     cases = {
