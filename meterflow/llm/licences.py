@@ -39,6 +39,55 @@ SENTENCES = {
     "says-cc-by-nc": "Licensed under CC BY-NC 4.0",
 }
 
+#: Names that a notice ("licensed under ...", "released under the terms of ...") gives licences.
+NOTICES = {
+    "MIT": ["MIT License", "MIT Licence", "MIT", "Expat License"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0", "Apache License, Version 2.0 (the \"License\")"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPLv2"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License, version 2.0", "EPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "Unlicense": ["Unlicense"],
+    **{
+        f"CC-{short.replace(' ', '-')}-4.0": [f"CC {short} 4.0", f"Creative Commons {long} 4.0 International License", f"Creative Commons {long} 4.0 International"]
+        for short, long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial")]
+    },
+    **{
+        f"{short}-{version}": [
+            name.format(v)
+            for v in dict.fromkeys([version, version.removesuffix(".0")])
+            for name in (f"GNU {long} General Public License, version {{}}", f"GNU {long} General Public License v{{}}", f"GNU {short} version {{}}", f"GNU {short} v{{}}", f"{short} version {{}}", f"{short}v{{}}", f"{short}-{{}}", f"{short} {{}}")
+        ]
+        for short, long, version in [
+            ("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0")
+        ]
+    },
+}
+
+#: Titles and sentences that each state a licence alone.
+STATEMENTS = {
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "GPL-1.0": ["GNU General Public License Version 1, February 1989"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+}
+
+#: The GNU licences' notice: a colon or semicolon may cut it before the version.
+GNU = [("gpl", "GPL", "", ["2", "3"]), ("lgpl", "LGPL", "Lesser ", ["2.1", "3"]), ("agpl", "AGPL", "Affero ", ["3"])]
+LATER = "either version {} of the License, or (at your option) any later version"
+
 #: Licences by the sentences that state them, in this order; other known sentences may stand between.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -59,12 +108,44 @@ RULES = [
     ("CC-BY-NC-4.0", ["says-cc-by-nc"]),
 ]
 
+for licence, names in NOTICES.items():
+    SENTENCES |= {f"notice-{licence}-{i}": f"Licensed under the {name}" for i, name in enumerate(names)}
+    RULES += [(licence, [f"notice-{licence}-{i}"]) for i in range(len(names))]
+for licence, sentences in STATEMENTS.items():
+    SENTENCES |= {f"states-{licence}-{i}": sentence for i, sentence in enumerate(sentences)}
+    RULES += [(licence, [f"states-{licence}-{i}"]) for i in range(len(sentences))]
+for key, short, long, versions in GNU:
+    grant = f"you can redistribute it and/or modify it under the terms of the GNU {long}General Public License as published by the Free Software Foundation"
+    SENTENCES[f"{key}-grant"] = grant
+    for version in versions:
+        later = f"{short}-{version if '.' in version else version + '.0'}-or-later"
+        SENTENCES |= {f"{key}-{version}": f"{grant}, {LATER.format(version)}", f"later-{version}": LATER.format(version)}
+        RULES += [(later, [f"{key}-{version}"]), (later, [f"{key}-grant", f"later-{version}"])]
+SENTENCES |= {"gnu-example": "How to Apply These Terms to Your New Programs", "gnu-example-library": "How to Apply These Terms to Your New Libraries"}
+
 #: Longer rules that say more than a shorter one also found.
 REFINES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 
+#: Wordings that vary, in normalised sentences, and the one they are looked up by.
+WORDINGS = [
+    (r"^(?:(?:this|the) (?:[a-z0-9]+ ){1,6}?(?:is|are) )?(?:licensed|released|distributed|published|provided|(?:made )?available) "
+     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(.*?)(?: (?:see|which) .*)?$", "licensed under $1"),
+    (r"^neither the names? of .+ nor the names of (?:its|any|their) contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
+]
+
+
 def normalised(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    text = " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    for pattern, wording in WORDINGS:
+        text = re.sub(pattern, wording.replace("$1", r"\1"), text)
+    return text
+
+
+def _worded(sentence: Column) -> Column:
+    for pattern, wording in WORDINGS:
+        sentence = F.regexp_replace(sentence, pattern, wording)
+    return sentence
 
 
 def _sentences(text: Column, end: str) -> Column:
@@ -82,7 +163,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     no rule give a row without licences.
     """
     known = documents.sparkSession.createDataFrame(
-        [(normalised(s), name) for name, s in SENTENCES.items()], "sentence string, name string"
+        list({normalised(s): name for name, s in reversed(SENTENCES.items())}.items()), "sentence string, name string"
     )
     stop = r"[.;:!?]+(?=\s|$)|^[\s*#/>-]+"
     found = []
@@ -91,12 +172,14 @@ def scan_licences(documents: DataFrame) -> DataFrame:
         text = F.regexp_replace("text", r"(?<!\n)\n(?!\s*\n)", " ") if end.endswith(r"\n\s*\n") else F.col("text")
         read = documents.select("doc_id", F.posexplode(_sentences(text, end)).alias("place", "sentence"))
         found.append(
-            read.withColumn("sentence", F.trim("sentence")).join(F.broadcast(known), "sentence")
+            read.withColumn("sentence", _worded(F.trim("sentence"))).join(F.broadcast(known), "sentence")
             .groupBy("doc_id")
             .agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("hits"))
             .select("doc_id", F.col("hits.name").alias("sentences"))
         )
     listed = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
+    # The notice that a GNU licence's text gives as an example says nothing about the document.
+    listed = F.regexp_replace(listed, r"( gnu-example\S*)(?: gpl-free)?(?: l?a?gpl-\S+)(?: later-\S+)?", "$1")
     licences = F.array_compact(F.array(*[
         F.when(listed.rlike(" " + " (.* )?".join(map(re.escape, names)) + " "), licence) for licence, names in RULES
     ]))

@@ -241,6 +241,24 @@ def test_licences_need_their_sentences_in_order(spark):
     }
 
 
+def test_licence_headers_and_notices_as_published(spark):
+    bsd = [SENTENCES[n] for n in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    cases = {
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.": "GPL-2.0-or-later",
+        ".\n".join(bsd).replace("the copyright holder nor", "Some University nor") + ".": "BSD-3-Clause",
+        "Licensed under the MIT License": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n\n Copyright": "LGPL-2.1",
+        "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright": "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL": "MPL-2.0",
+        "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM": "EPL-2.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    rows = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(cases))).collect()}
+    assert rows == {i: [licence] for i, licence in enumerate(cases.values())}
+
+
 # ---- all of them ---------------------------------------------------------------------
 
 
