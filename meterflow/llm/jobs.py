@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import mixing, pieces, repeats, toxicity, urls
+from meterflow.session import run_dir
+
+from . import centroids, mixing, pieces, repeats, token_files, toxicity, urls
 from .embedding_duplicates import near_duplicate_vectors
 from .licences import scan_licences
 from .near_duplicates import near_duplicates
@@ -94,3 +96,22 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without the 200-byte strings that occur more than once."""
     left = repeats.remove_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in eight clusters, with how far they lie from their centres in all."""
+    found = centroids.cluster_points(centroids.integer_points(_table(spark, folder, "embeddings")))
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and read every document back by its key."""
+    documents, tokenizer, path = _table(spark, folder, "documents"), token_files.read_tokenizer(), run_dir(spark, "token-files")
+    index = token_files.write_token_files(documents, tokenizer, path)
+    back = token_files.read_documents(token_files.find_documents(documents, index), path, tokenizer)
+    return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
