@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,7 +36,9 @@ FILE_IDS = 1 << 21  # ids after which a new file begins, at the next document
 PART_BYTES = 16 << 20  # text that one task encodes
 MOST_PARTS = 20_000
 BUCKET = 20_000  # keys of an index bucket
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 40  # words whose ids a worker keeps, and their length
+TOGETHER = 256  # new words encoded as one text
+MARK = "\0"
+REMEMBERED, LONGEST_REMEMBERED = 600_000, 40  # words whose ids a worker keeps, and their length
 
 PLACED = "part int, inside long, ids binary, keys array<long>, starts array<long>, sizes array<long>, total long"
 INDEX = "bucket long, widths array<int>, bits binary, fingerprints array<long>, file array<long>, start array<long>, size array<long>"
@@ -55,20 +58,37 @@ def id_type(tokenizer: str) -> np.dtype:
 
 
 class WordIds:
-    """Ids of texts, encoded word by word for tokenizers that drop white space and never join words."""
+    """Ids of texts, encoded word by word for tokenizers that drop white space and never join words.
+
+    New words are encoded many at a time, with a zero character between them:
+    no other character has its byte, so its id marks where each word ends.
+    """
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), id_type(tokenizer)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
+    def _new(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        marked = [w for w in words if MARK in w]
+        for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            yield word, np.array(found.ids, self.kind).tobytes()
+        plain = [w for w in words if MARK not in w]
+        runs = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        joined = [f" {MARK} ".join(run) for run in runs]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            raw, size = ids.tobytes(), self.kind.itemsize
+            ends = (np.flatnonzero(ids == self.mark) * size).tolist()
+            yield from zip(run, [raw[a:b] for a, b in zip([0, *[e + size for e in ends]], [*ends, len(raw)])])
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as raw integers."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(e.ids, self.kind).tobytes() for e in found]))
+        new = set(chain.from_iterable(words)) - self.known.keys()
+        self.known.update(self._new(list(new)))
         encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
@@ -76,6 +96,12 @@ class WordIds:
         return encoded
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """The encoder that a Python worker keeps over all its tasks."""
+    return WordIds(tokenizer)
+
+
 def _placed(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """One row per file to write: its ids but the last end id, and where the documents begin in it.
 
@@ -84,7 +110,7 @@ def _placed(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, part, inside = WordIds(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, inside = _word_ids(tokenizer), TaskContext.get().partitionId(), 0
         mark = np.array([end], words.kind).tobytes()
         ids, keys, starts, sizes, at = [], [], [], [], 0
 

@@ -12,7 +12,7 @@ from meterflow.session import run_dir
 
 ODD_TEXTS = [
     None, "", " ", "\n\n", "Word", "WORD  word\tword\r\nword", "á ́b ΑΣ Σ", "it's 1234 <|endoftext|> x<|startoftext|>y",
-    "x" * 5000, "tail ", " no break\x1c\x85", "\U0001f600‍\U0001f680 ok", 'say "!" " ""',
+    "zero\0inside \0 \0\0", "x" * 5000, "tail ", " no break\x1c\x85", "\U0001f600‍\U0001f680 ok", 'say "!" " ""',
 ]
 
 
