@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scalar import hour_of_day, round2, trip_date
+from ..functions.scalar import duration_minutes, hour_of_day, month_start, payment_label, round2, trip_date
 from ..schema import RAW_COLUMNS, STAGED_KEY, TRIP_KEY
 from ..sources.trips import RAW_TRIPS_SQL, conformed_select
 from .staging import STAGED_TRIPS_SQL
@@ -156,8 +156,94 @@ def redelivery_changes(first: DataFrame, later: DataFrame, resent: Sequence[str]
     )
 
 
+def taxi_turnaround(staged: DataFrame) -> DataFrame:
+    """Per zone and hour of dropoff: trips that ended, how many a later pickup there followed, and the median wait for it.
+
+    A dropoff looks for the next pickup within its own day first, where one task
+    needs only a zone's events of that day. Failing that, the next one is the
+    first pickup of a later day, found in the table of first pickups, which
+    has one row per zone and day.
+    """
+    def event(zone: str, ts: str, is_pickup: bool) -> Column:
+        pickup = F.col(ts) if is_pickup else F.lit(None).cast("timestamp_ntz")
+        return F.struct(F.col(zone).alias("zone_id"), F.to_date(ts).alias("day"), F.col(ts).alias("ts"), pickup.alias("pickup"))
+
+    ends = F.array(event("pickup_location_id", "pickup_datetime", True), event("dropoff_location_id", "dropoff_datetime", False))
+    events = staged.select(F.inline(ends)).where("zone_id is not null")
+    # Backwards in time, the least pickup so far is the next one; the range includes those of the same moment.
+    later_that_day = Window.partitionBy("zone_id", "day").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.partitionBy("zone_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("zone_id", "day").agg(F.min("pickup").alias("first"))
+    days = days.select("zone_id", "day", F.min("first").over(later_days).alias("after"))
+    dropoffs = events.withColumn("next", F.min("pickup").over(later_that_day)).where("pickup is null")
+    wait = duration_minutes("ts", F.coalesce("next", "after"))
+    return (
+        dropoffs.join(days, ["zone_id", "day"])
+        .groupBy("zone_id", hour_of_day("ts").alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).alias("dropoffs"),
+            F.count(wait).alias("followed"),
+            F.percentile(wait, 0.5).alias("median_wait_minutes"),
+        )
+    )
+
+
+def demand_totals(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue by borough, month and payment method, and for every way to leave some of them out.
+
+    Trips are added up once per zone, month and payment code; all subtotals
+    come from those few rows. A column that a row isn't grouped by is NULL and
+    its flag is true.
+    """
+    counted = staged.groupBy("pickup_location_id", month_start("pickup_datetime").alias("trip_month"), "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    boroughs = zones.groupBy(F.col("LocationID").alias("zone")).agg(F.min("Borough").alias("borough"))
+    flags = {"all_boroughs": "borough", "all_months": "trip_month", "all_methods": "payment_method"}
+    totals = (
+        counted.join(boroughs, F.col("pickup_location_id") == F.col("zone"), "left")
+        .select(
+            F.coalesce("borough", F.lit("Unknown")).alias("borough"), "trip_month",
+            payment_label("payment_type").alias("payment_method"), "trips", "revenue",
+        )
+        .cube(*flags.values())
+        .agg(
+            *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()],
+            F.sum("trips").alias("trips"), round2(F.sum("revenue")).alias("revenue"),
+        )
+    )
+    return totals.select(*[c for pair in flags.items() for c in pair], "trips", "revenue")
+
+
 # ---- the same results as SQL ---------------------------------------------------
 
+TAXI_TURNAROUND_SQL = f"""
+WITH staged AS ({STAGED_TRIPS_SQL}),
+pickups AS (SELECT DISTINCT pickup_location_id AS zone_id, pickup_datetime AS t FROM staged WHERE pickup_location_id IS NOT NULL),
+waits AS (
+  SELECT s.dropoff_location_id AS zone_id, CAST(hour(s.dropoff_datetime) AS INTEGER) AS hour_of_day,
+    (epoch_us(p.t) - epoch_us(s.dropoff_datetime)) / 60000000.0 AS wait
+  FROM staged s ASOF LEFT JOIN pickups p ON s.dropoff_location_id = p.zone_id AND s.dropoff_datetime <= p.t
+  WHERE s.dropoff_location_id IS NOT NULL
+)
+SELECT zone_id, hour_of_day, count(*) AS dropoffs, count(wait) AS followed,
+  CAST(median(wait) AS DOUBLE) AS median_wait_minutes
+FROM waits GROUP BY 1, 2
+"""
+
+DEMAND_TOTALS_SQL = f"""
+WITH trips AS (
+  SELECT coalesce(z.Borough, 'Unknown') AS borough, CAST(date_trunc('month', pickup_datetime) AS DATE) AS trip_month,
+    CASE payment_type WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge' WHEN 4 THEN 'Dispute'
+      ELSE 'Unknown' END AS payment_method, total_amount
+  FROM ({STAGED_TRIPS_SQL}) AS s LEFT JOIN taxi_zones z ON z.LocationID = s.pickup_location_id
+)
+SELECT grouping(borough) = 1 AS all_boroughs, borough, grouping(trip_month) = 1 AS all_months, trip_month,
+  grouping(payment_method) = 1 AS all_methods, payment_method, count(*) AS trips,
+  CAST(ROUND(CAST(sum(total_amount) AS DECIMAL(28,8)), 2) AS DOUBLE) AS revenue
+FROM trips GROUP BY CUBE (borough, trip_month, payment_method) HAVING count(*) > 0
+"""
+
 # Trips under way, counted directly: per hour, at each pickup in it and at its start.
 FLEET_IN_USE_SQL = f"""
 WITH staged AS ({STAGED_TRIPS_SQL}),

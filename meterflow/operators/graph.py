@@ -160,6 +160,50 @@ def route_graph_components(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     return labels.select(F.col("node").cast("int").alias("zone_id"), F.col("label").cast("int").alias("component_id"))
 
 
+#: Zone codes that stand for an unknown place.
+UNKNOWN_ZONES = [264, 265]
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``length`` of the shortest path between any two different nodes that ``edges`` (a, b, length) connect.
+
+    Every round joins paths end to end, so it doubles the number of edges that
+    paths may have; it is stored, and the rounds end when none got shorter. The
+    result has a row per connected pair, so this suits graphs of some thousand nodes.
+    """
+    paths = edges.select("a", "b", "length").checkpoint()
+    state = lambda df: df.agg(F.sum(F.xxhash64("a", "b", "length").cast("decimal(38,0)"))).first()[0]
+    seen = state(paths)
+    while True:
+        onward = paths.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("length").alias("rest"))
+        longer = paths.join(onward, "b").where("a != c").select("a", F.col("c").alias("b"), (F.col("length") + F.col("rest")).alias("length"))
+        paths = paths.union(longer).groupBy("a", "b").agg(F.min("length").alias("length")).checkpoint()
+        now = state(paths)
+        if now == seen:
+            return paths
+        seen = now
+
+
+def fastest_zone_times(trips: DataFrame, min_trips: int = 5) -> DataFrame:
+    """Minutes from any zone to any other: the median of direct trips, and the least sum over routes through other zones.
+
+    A direct time needs ``min_trips`` trips in that direction between two known zones.
+    """
+    known = ~F.col("pickup_location_id").isin(UNKNOWN_ZONES) & ~F.col("dropoff_location_id").isin(UNKNOWN_ZONES)
+    direct = (
+        route_trips(trips).where(known)
+        .groupBy(F.col("pickup_location_id").alias("a"), F.col("dropoff_location_id").alias("b"))
+        .agg(F.percentile("trip_duration_minutes", 0.5).alias("length"), F.count(F.lit(1)).alias("trips"))
+        .where(F.col("trips") >= min_trips)
+        .select("a", "b", "length")
+        .checkpoint()
+    )
+    return shortest_paths(direct).join(direct.withColumnRenamed("length", "direct"), ["a", "b"], "left").select(
+        F.col("a").alias("from_zone_id"), F.col("b").alias("to_zone_id"),
+        F.col("direct").alias("direct_minutes"), F.col("length").alias("fastest_minutes"),
+    )
+
+
 # ---- the same results as SQL ---------------------------------------------------
 # Components written as SQL: the reachability closure of each zone over the
 # regular routes, and its smallest reachable zone. The closure holds at most

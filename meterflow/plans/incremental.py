@@ -17,10 +17,11 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.scalar import month_start
 from ..operators import marts, staging
-from ..schema import RAW_COLUMNS, STAGED_COLUMNS
+from ..schema import RAW_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
 from ..sources import trips, versions
 
 # Partition columns. Names must not start with "_" or ".", which readers skip as hidden.
@@ -49,16 +50,21 @@ def delivered_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -
 
 
 def resumable_ingest(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], root: str, limit_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    root: str,
+    limit_files: int | None = None,
+    skip: Collection[str] = (),
 ) -> DataFrame:
-    """Load every delivered file into the raw table at ``root`` exactly once.
+    """Load every delivered file, but those whose load keys ``skip`` holds, into the raw table at ``root`` exactly once.
 
     All files not recorded as loaded are written by one job and recorded
     together. After a stop, files without a record are loaded again and what
     the stopped run left of them is never read. ``limit_files`` stops after
     that many files, as a stop between loads would.
     """
-    loaded = versions.parts(spark, root)
+    loaded = {*versions.parts(spark, root), *skip}
     waiting = [f for f in delivered_files(spark, data_dir, tables) if load_key(*f) not in loaded][:limit_files]
     frames = []
     for table in dict.fromkeys(t for t, _ in waiting):
@@ -82,6 +88,7 @@ def read_loaded_raw(spark: SparkSession, root: str, keys: Collection[str] | None
 # Raw columns a stored staged table keeps beyond the staged ones, so that later
 # deliveries can be merged with the full survivor order.
 SURVIVOR_EXTRAS = ["store_and_fwd_flag", "source_file"]
+STORED_SCHEMA = StructType([*STAGED_SCHEMA.fields, *[StructField(c, StringType()) for c in SURVIVOR_EXTRAS]])
 
 
 def stage_for_storage(raw: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -108,13 +115,13 @@ def read_staged(spark: SparkSession, path: str, months: Sequence[_dt.date] | Non
     """
     wanted = None if months is None else {f"{m:%Y-%m}" for m in months}
     keep = lambda day: wanted is None or day[:7] in wanted
-    return versions.read_parts(spark, path, DAY_COLUMN, keep).select(*STAGED_COLUMNS)
+    return versions.read_parts(spark, path, DAY_COLUMN, keep, STORED_SCHEMA).select(*STAGED_COLUMNS)
 
 
 def read_days(spark: SparkSession, path: str, days: Sequence[_dt.date]) -> DataFrame:
     """Stored rows of the given pickup days, with every stored column."""
     wanted = {d.isoformat() for d in days}
-    return versions.read_parts(spark, path, DAY_COLUMN, wanted.__contains__)
+    return versions.read_parts(spark, path, DAY_COLUMN, wanted.__contains__, STORED_SCHEMA)
 
 
 def merge_delivery(
@@ -163,8 +170,9 @@ def write_daily_by_month(staged: DataFrame, path: str) -> None:
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    empty = marts.daily_trip_summary(spark.createDataFrame([], STAGED_SCHEMA), ordered=False).schema
     return (
-        versions.read_parts(spark, path, MONTH_COLUMN)
+        versions.read_parts(spark, path, MONTH_COLUMN, empty=empty)
         .select(*marts.DAILY_SUMMARY_COLUMNS)
         .orderBy(F.col("trip_date").desc(), F.col("total_trips").desc(), F.col("pickup_location_id").asc_nulls_last())
     )

@@ -14,13 +14,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import estimates, fleet, graph, marts, models, profiling, quality, reports, staging
-from ..schema import STAGED_COLUMNS
+from ..operators import estimates, fleet, graph, levels, marts, models, profiling, quality, reports, staging
+from ..schema import STAGED_COLUMNS, STAGED_SCHEMA
 from ..session import run_dir, store_dir
 from ..sources import sinks, trips, versions
 from ..streaming import trips as streams
 from ..sources.trips import CURRENT_TABLE, DELIVERY_TABLE, LEGACY_TABLE
-from . import incremental, refresh, warehouse
+from . import history, incremental, refresh, route_counts, warehouse
 
 ALL_TABLES = (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE)
 
@@ -71,8 +71,8 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip table of the folder, stored as files or folders, read with its own schema and conformed."""
-    return trips.read_raw_trips(spark, data_dir, (LEGACY_TABLE, CURRENT_TABLE, DELIVERY_TABLE))
+    """Every trip file of the folder read with its own schema and conformed."""
+    return trips.scan_trip_files(spark, data_dir, "trip_*.parquet")
 
 
 def scan_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +323,21 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.redelivery_changes(first, later, sorted(names[0] & names[1]))
 
 
+def taxi_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a dropoff the next trip begins in the same zone, per zone and hour of day."""
+    return fleet.taxi_turnaround(_stored_staged(spark, data_dir))
+
+
+def demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue by borough, month and payment method, with every subtotal."""
+    return fleet.demand_totals(_staged(spark, data_dir), trips.read_table(spark, data_dir, "taxi_zones"))
+
+
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates at which a pickup zone's daily revenue moved to a lasting new level."""
+    return levels.revenue_level_shifts(_staged(spark, data_dir))
+
+
 # ---- dashboard frames -------------------------------------------------------------
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,11 +397,15 @@ def payment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- stored marts -------------------------------------------------------------------
 
 def materialize_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily summary as a named table twice; the second run replaces the first."""
-    path = run_dir(spark, "daily_trip_summary_table")
-    name = "daily_trip_summary_" + path.rsplit("-", 1)[-1][:12]
-    for _ in range(2):
-        sinks.materialize_table(_daily(spark, data_dir), name, path)
+    """Write the daily summary as a table whose name lasts, then again; the second run replaces the first.
+
+    The name is fixed by the data folder, so later runs and other sessions replace and read the same table.
+    """
+    path = store_dir(spark, data_dir, "daily_trip_summary_table")
+    name = f"daily_trip_summary_{path.split('/')[-2]}"
+    for session in (spark, spark.newSession()):
+        sinks.materialize_table(_daily(session, data_dir), name, path)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -404,8 +423,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged trips in month folders and read back February 2024 alone."""
     path = run_dir(spark, "staged_by_month")
     sinks.write_by_month(_staged(spark, data_dir), path)
-    return sinks.read_month(spark, path, 2024, 2)
-
+    return sinks.read_month(spark, path, 2024, 2, STAGED_SCHEMA)
 
 
 # ---- refreshes -------------------------------------------------------------------
@@ -449,6 +467,18 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "relation string, rows_first_run bigint, rows_second_run bigint")
 
 
+def withdraw_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new store from all deliveries, take the March file that was sent again back out, return the staged trips."""
+    store = run_dir(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, data_dir, ALL_TABLES, store)
+    return warehouse.withdraw_file(spark, store, DELIVERY_TABLE, "yellow_tripdata_2024-03.parquet")[warehouse.STAGED]
+
+
+def staged_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each staged trip with the delivered files between which it held, kept from run to run."""
+    return history.extend_history(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "trip_history"))
+
+
 def _stored_staging(spark: SparkSession, data_dir: str, root: str) -> str:
     path = f"{root}/staged"
     incremental.write_staged(incremental.stage_for_storage(_raw(spark, data_dir)), path)
@@ -477,6 +507,16 @@ def refresh_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.read_daily(spark, daily)
 
 
+def routes_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct routes in every span of months, from daily summaries that a later delivery renews in part."""
+    root = run_dir(spark, "route_counts")
+    staged, summaries = _stored_staging(spark, data_dir, root), f"{root}/summaries"
+    route_counts.write_day_summaries(incremental.read_staged(spark, staged), summaries)
+    days = incremental.merge_delivery(spark, staged, trips.read_table(spark, data_dir, DELIVERY_TABLE))
+    route_counts.renew_day_summaries(spark, staged, summaries, days)
+    return route_counts.routes_between_months(spark, summaries)
+
+
 # ---- streams --------------------------------------------------------------------------
 # The trip tables are streamed where they lie. Progress and results are kept per
 # data folder, so a later run takes only the files that have arrived since.
@@ -496,6 +536,11 @@ def stream_zone_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.stream_zone_revenue_windows(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_windows"))
 
 
+def stream_silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones where no trip began for more than a day, and when trips resumed, kept current as trip files arrive."""
+    return streams.stream_silent_zones(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_silence"))
+
+
 def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and invalid rows per delivered file, each file counted once over all runs."""
     return streams.stream_load_audit(spark, data_dir, ALL_TABLES, store_dir(spark, data_dir, "stream_audit"))
@@ -530,6 +575,11 @@ def route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.route_graph_components(_staged(spark, data_dir))
 
 
+def fastest_zone_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel time between any two zones, directly and by chaining the usual times of travelled routes."""
+    return graph.fastest_zone_times(_staged(spark, data_dir))
+
+
 # ---- models ---------------------------------------------------------------------------
 
 # Trips picked up in March 2024 are scored; earlier trips train the models.

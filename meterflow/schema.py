@@ -103,3 +103,12 @@ STAGED_COLUMNS = [
     "rate_code_id",
     "loaded_at",
 ]
+
+_STAGED_TYPES = {
+    **dict.fromkeys(["pickup_datetime", "dropoff_datetime"], T.TimestampNTZType()),
+    **dict.fromkeys(["pickup_location_id", "dropoff_location_id", "vendor_id"], T.IntegerType()),
+    "trip_id": T.StringType(),
+    "payment_type": T.LongType(),
+    "loaded_at": T.TimestampType(),
+}
+STAGED_SCHEMA = T.StructType([T.StructField(c, _STAGED_TYPES.get(c, T.DoubleType()), True) for c in STAGED_COLUMNS])

@@ -7,10 +7,12 @@ the new one. Paths are always passed in by the caller.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from . import trips
 
@@ -39,24 +41,56 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` as the named table ``name`` at ``path``, replacing any earlier version.
+    """Make ``df`` the content of the catalogue table ``name``, which keeps its name from run to run.
 
-    The table is registered in the session catalog with an explicit location,
-    so it lives in shared storage rather than a local warehouse folder.
+    The rows go to a new folder below ``path``, and only then does the table
+    point there: readers find the earlier version or this one, whole. Earlier
+    folders stay until the owner of the store removes them.
     """
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark, path = df.sparkSession, f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet")
+    return spark.table(name)
+
+
+CURVE_BITS = 5  # each clustering column is cut into 2 ** CURVE_BITS ranges
+
+
+def place_on_curve(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The place of a row on a curve through the ranges of all ``columns``: their range numbers with interleaved bits.
+
+    Ranges hold about equally many rows each. NULL lies in the first range.
+    """
+    cuts = [i / 2**CURVE_BITS for i in range(1, 2**CURVE_BITS)]
+    bounds = df.agg(*[F.percentile_approx(c, cuts).alias(c) for c in columns])
+    bounds = bounds.select(*[F.transform(c, lambda b: b.cast("string")).alias(c) for c in columns]).first()
+    place = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        kind = df.schema[c].dataType
+        below = F.array(*[F.lit(b).cast(kind) for b in bounds[c] or []]).cast(f"array<{kind.simpleString()}>")
+        value = F.col(c)
+        number = F.size(F.filter(below, lambda b: b < value)).cast("long")
+        for bit in range(CURVE_BITS):
+            place += F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(columns) + i)
+    return place
 
 
 def write_clustered(df: DataFrame, path: str, columns: Sequence[str], partitions: int | None = None) -> None:
-    """Store ``df`` range-partitioned and sorted by ``columns``.
+    """Store ``df`` so that a lookup on any of ``columns``, alone or together, reads few files.
 
-    Each output file then covers a narrow range of the lookup columns, and
-    Parquet min/max statistics let a lookup on them skip most files and row
-    groups: the file-based counterpart of a B-tree index.
+    Files follow a space-filling curve, so each covers a narrow range of every
+    column, not only of the first. Parquet min/max statistics then let a lookup
+    skip most of them: the file-based counterpart of an index per column.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    df.repartitionByRange(int(n), *columns).sortWithinPartitions(*columns).write.mode("overwrite").parquet(path)
+    df = df.checkpoint()
+    placed = df.withColumn("_place", place_on_curve(df, columns))
+    placed.repartitionByRange(int(n), "_place").sortWithinPartitions(*columns).drop("_place").write.mode("overwrite").parquet(path)
 
 
 def add_pickup_month(staged: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
@@ -75,9 +109,14 @@ def write_by_month(staged: DataFrame, path: str, ts: str = "pickup_datetime") ->
     ).parquet(path)
 
 
-def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
-    """Rows of one pickup month; partition pruning lists only that month's folder."""
-    return spark.read.parquet(path).where((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+def read_month(spark: SparkSession, path: str, year: int, month: int, schema: StructType | None = None) -> DataFrame:
+    """Rows of one pickup month; partition pruning lists only that month's folder.
+
+    ``schema`` is that of the stored rows; a table that may be empty needs it.
+    """
+    periods = [StructField(name, IntegerType()) for name in ("pickup_year", "pickup_month")]
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, *periods]))
+    return reader.parquet(path).where((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000, properties: dict | None = None) -> None:

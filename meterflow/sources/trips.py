@@ -10,8 +10,14 @@ so each file group is read with its own schema and cast by name to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
+import functools
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,27 +107,52 @@ def with_source_table(spark: SparkSession, data_dir: str, tables: Sequence[str])
     return out
 
 
-def scan_trip_files(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
-    """Read every file matching ``pattern`` directly inside ``directory`` as raw trips.
+def _stored_columns(path: str) -> str | None:
+    """Names and types of a Parquet file's columns, or None where its file system is unknown to Arrow."""
+    uri = quote(re.sub(r"^file:/+", "file:///", path), safe=":/")
+    try:
+        filesystem, name = FileSystem.from_uri(uri)
+    except pa.ArrowInvalid:
+        return None
+    return ", ".join(f"{field.name} {field.type}" for field in pq.read_schema(name, filesystem=filesystem))
 
-    Files are grouped by their own Parquet schema, each group is read with
-    that schema and conformed, and the groups are appended, so files whose
-    types drifted load together. Only the file list and footers are read on
-    the driver; rows never pass through it. Rows keep the name of the file
-    they came from when the files carry no ``source_file`` column.
+
+def read_files(files: DataFrame) -> DataFrame:
+    """Raw trips of the Parquet files that ``files`` (path) lists, whatever schema each has.
+
+    Tasks read the files' footers, so many files cost the driver no more than
+    their names. Files with one schema are read together and conformed. Rows
+    keep the name of their file when the files carry no ``source_file`` column.
     """
-    listing = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "false").parquet(directory)
-    files = sorted(listing.inputFiles())
-    if not files:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_stored_columns(path) for path in batch.column(0).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string())], ["path", "columns"])
+
+    spark = files.sparkSession
+    groups = files.mapInArrow(run, "path string, columns string").groupBy("columns").agg(F.sort_array(F.collect_set("path")))
+    frames = []
+    for columns, paths in sorted(groups.collect(), key=lambda group: group[1]):
+        # Footers that tasks can't reach are read here, one by one.
+        frames += [conform(spark.read.parquet(*some)) for some in ([paths] if columns is not None else [[p] for p in paths])]
+    return functools.reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], RAW_SCHEMA)
+
+
+def _listed(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path`` of every Parquet file at or below ``paths``, which may have wildcards. Only the listing is read, not the files."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return reader.load(list(paths)).select("path")
+
+
+def scan_trip_files(spark: SparkSession, directory: str, pattern: str = "*.parquet") -> DataFrame:
+    """Read every Parquet file of ``directory`` that matches ``pattern`` as raw trips; a folder counts as its files."""
+    try:
+        return read_files(_listed(spark, f"{directory.rstrip('/')}/{pattern}"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], RAW_SCHEMA)
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    frames = [conform(spark.read.parquet(*paths)) for paths in groups.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
 
 def select_months(raw: DataFrame, months: Iterable[tuple[int, int]], file_col: str = "source_file") -> DataFrame:
@@ -186,16 +217,7 @@ def scan_month_files(
             found.extend(hits)
         else:
             missing.append((y, m))
-    if not found:
-        return spark.createDataFrame([], RAW_SCHEMA), missing
-    groups: dict[str, list[str]] = {}
-    for f in found:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    frames = [conform(spark.read.parquet(*paths)) for paths in groups.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out, missing
+    return (read_files(_listed(spark, *found)) if found else spark.createDataFrame([], RAW_SCHEMA)), missing
 
 
 def parquet_exists(spark: SparkSession, path: str) -> bool:

@@ -11,7 +11,7 @@ that no part refers to any more stay until the owner of the store removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from .trips import parquet_exists
 
 LOG_SCHEMA = "part string, folder string, version long"
 WHOLE = "all"
+# Recorded as the folder of parts that the table no longer has.
+NOWHERE = ""
 # Folder level that tells the writes apart; readers drop it.
 WRITE_COLUMN = "stored_by"
 
@@ -31,7 +33,7 @@ def parts(spark: SparkSession, path: str) -> dict[str, str]:
         return {}
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     newest = log.groupBy("part").agg(F.max_by("folder", F.struct("version", "folder")).alias("folder"))
-    return {r["part"]: r["folder"] for r in newest.collect()}
+    return {r["part"]: r["folder"] for r in newest.collect() if r["folder"] != NOWHERE}
 
 
 def _record(spark: SparkSession, path: str, folder: str, written: DataFrame) -> None:
@@ -69,6 +71,13 @@ def replace_parts(df: DataFrame, path: str, column: str) -> None:
         _record(spark, path, folder, spark.read.parquet(target).select(F.col(column).alias("part")).distinct())
 
 
+def drop_parts(spark: SparkSession, path: str, names: Collection[str]) -> None:
+    """Take parts out of the table at ``path``. Their rows stay on disk but are no longer read."""
+    gone = [(name,) for name in sorted(set(names) & set(parts(spark, path)))]
+    if gone:
+        _record(spark, path, NOWHERE, spark.createDataFrame(gone, "part string"))
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The newest content of a table stored by :func:`replace`."""
     return spark.read.parquet(f"{path}/rows/{parts(spark, path)[WHOLE]}")

@@ -23,14 +23,14 @@ import datetime as _dt
 import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalar import round2
 from ..operators import marts, staging
 from ..plans import incremental
-from ..schema import LEGACY_SCHEMA, RAW_SCHEMA, STAGED_COLUMNS
+from ..schema import LEGACY_SCHEMA, RAW_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA
 from ..sources import trips, versions
 
 BATCH_COLUMN = "batch_id"
@@ -121,7 +121,8 @@ def _stream_mart(
         incremental.write_by_period(build(staged.select(*STAGED_COLUMNS)), mart_path, day_of, "day")
 
     run_until_caught_up(trip_file_stream(spark, folder, tables, max_files), apply, f"{root}/checkpoint")
-    return versions.read_parts(spark, mart_path, incremental.DAY_COLUMN).drop(incremental.DAY_COLUMN)
+    empty = build(spark.createDataFrame([], STAGED_SCHEMA)).schema
+    return versions.read_parts(spark, mart_path, incremental.DAY_COLUMN, empty=empty).drop(incremental.DAY_COLUMN)
 
 
 def stream_hourly_demand(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
@@ -140,6 +141,48 @@ def stream_zone_revenue_windows(
     return out.select("window_start", "window_end", "pickup_location_id", "trips", "revenue")
 
 
+# ---- silent zones ---------------------------------------------------------------------------
+
+def silences(zone_days: DataFrame, longest: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
+    """Gaps of more than ``longest`` between pickups of a zone, from the first and last pickup of each zone and day.
+
+    A zone's last pickup opens a gap that hasn't ended if the newest pickup anywhere is that much later.
+    """
+    newest = zone_days.agg(F.max("last_pickup")).first()[0]
+    following = F.lead("first_pickup").over(Window.partitionBy("pickup_location_id").orderBy("first_pickup"))
+    gaps = zone_days.select("pickup_location_id", "last_pickup", following.alias("next_pickup"))
+    until = F.coalesce("next_pickup", F.lit(str(newest) if newest else None).cast("timestamp_ntz"))
+    return gaps.where(until - F.col("last_pickup") > F.lit(longest))
+
+
+def stream_silent_zones(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
+    """Pickup zones without a trip for more than a day, and when trips resumed, over every file received so far.
+
+    What is kept per zone and day is its first and last pickup. Trips that
+    arrive late only widen those, so they shorten, split or end the silences
+    they fall into, and a micro-batch that is replayed changes nothing.
+    """
+    path, day = f"{root}/zone_days", incremental.DAY_COLUMN
+    kept = T.StructType.fromDDL("pickup_location_id int, first_pickup timestamp_ntz, last_pickup timestamp_ntz")
+
+    def widest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pickup_location_id", F.to_date("first_pickup").alias(day)).agg(
+            F.min("first_pickup").alias("first_pickup"), F.max("last_pickup").alias("last_pickup")
+        )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        pickup = F.col("tpep_pickup_datetime")
+        valid = staging.filter_valid(batch).where("PULocationID is not null")
+        new = widest(valid.select(F.col("PULocationID").alias("pickup_location_id"), pickup.alias("first_pickup"), pickup.alias("last_pickup")))
+        new = new.checkpoint()
+        days = {str(r[0]) for r in new.select(day).distinct().collect()}
+        known = versions.read_parts(batch.sparkSession, path, day, days.__contains__, kept)
+        versions.replace_parts(widest(known.select(*kept.names).union(new.select(*kept.names))), path, day)
+
+    run_until_caught_up(trip_file_stream(spark, folder, tables, max_files), apply, f"{root}/checkpoint")
+    return silences(versions.read_parts(spark, path, day, empty=kept).select(*kept.names))
+
+
 # ---- ingest monitor -----------------------------------------------------------------------
 
 def stream_load_audit(spark: SparkSession, folder: str, tables: Sequence[str], root: str, max_files: int | None = None) -> DataFrame:
@@ -231,6 +274,17 @@ FROM ({ALL_TABLES_STAGED_SQL}) AS staged
 GROUP BY 1, 2, 3
 """
 
+SILENT_ZONES_SQL = f"""
+WITH staged AS ({ALL_TABLES_STAGED_SQL}),
+gaps AS (
+  SELECT pickup_location_id, pickup_datetime AS last_pickup,
+    lead(pickup_datetime) OVER (PARTITION BY pickup_location_id ORDER BY pickup_datetime) AS next_pickup
+  FROM staged WHERE pickup_location_id IS NOT NULL
+)
+SELECT * FROM gaps
+WHERE coalesce(next_pickup, (SELECT max(last_pickup) FROM gaps)) - last_pickup > INTERVAL 24 HOURS
+"""
+
 LOAD_AUDIT_BY_FILE_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS source_table, source_file, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE NOT coalesce({staging.VALID_CONDITION_SQL}, false)) AS BIGINT) AS invalid_rows

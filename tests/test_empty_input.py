@@ -4,8 +4,34 @@ from __future__ import annotations
 
 import datetime as dt
 
+import inspect
+
+import pytest
+
 from meterflow.operators import estimates, graph, marts, models, profiling, reports, staging
-from meterflow.schema import RAW_SCHEMA
+from meterflow.plans import jobs
+from meterflow.schema import LEGACY_SCHEMA, RAW_SCHEMA
+from meterflow.session import run_dir
+from meterflow.sources.trips import LEGACY_TABLE
+
+JOBS = sorted(name for name, job in vars(jobs).items() if inspect.isfunction(job) and job.__module__ == jobs.__name__ and name[0] != "_")
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark):
+    """Trip tables and a zone lookup without a row."""
+    folder = run_dir(spark, "empty-tables")
+    for table in jobs.ALL_TABLES:
+        schema = LEGACY_SCHEMA if table == LEGACY_TABLE else RAW_SCHEMA
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{table}.parquet")
+    zones = "LocationID long, Borough string, Zone string, service_zone string"
+    spark.createDataFrame([], zones).write.parquet(f"{folder}/taxi_zones.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_accept_empty_tables(spark, empty_folder, name):
+    getattr(jobs, name)(spark, empty_folder).collect()
 
 
 def test_operators_accept_empty_input(spark):
@@ -27,7 +53,7 @@ def test_operators_accept_empty_input(spark):
         "heavy": estimates.approx_top_routes(st),
         "flow_rank": graph.zone_flow_rank(st),
         "components": graph.route_graph_components(st),
-        "forecast": models.hourly_demand_forecast(st),
+        "forecast": models.hourly_demand_forecast(st, dt.date(2024, 4, 1)),
         "anomalies": models.trip_anomaly_scores(st),
         "clusters": models.zone_demand_clusters(st),
         "duplicates": staging.duplicate_trip_report(raw),

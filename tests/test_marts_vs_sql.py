@@ -31,6 +31,8 @@ CASES = [
     ("net_daily_revenue", jobs.net_daily_revenue, fleet.NET_DAILY_REVENUE_SQL, False),
     ("borough_daily_summary", jobs.borough_daily_summary, fleet.BOROUGH_DAILY_SUMMARY_SQL, False),
     ("redelivery_changes", jobs.redelivery_changes, fleet.REDELIVERY_CHANGES_SQL, False),
+    ("taxi_turnaround", jobs.taxi_turnaround, fleet.TAXI_TURNAROUND_SQL, False),
+    ("demand_totals", jobs.demand_totals, fleet.DEMAND_TOTALS_SQL, False),
     ("quarantine_invalid_trips", jobs.quarantine_invalid_trips, staging.QUARANTINED_TRIPS_SQL, False),
     ("ingest_trip_files", jobs.ingest_trip_files, trips.RAW_TRIPS_SQL, False),
     ("scan_trip_files", jobs.scan_trip_files, trips.ALL_RAW_TRIPS_SQL, False),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterflow.operators import marts, profiling, staging
@@ -79,6 +81,32 @@ def test_clustered_marts_answer_lookups(spark, sf0001):
     assert "PushedFilters: [IsNotNull(pickup_location_id), EqualTo(pickup_location_id,237)]" in plan
 
 
+def test_clustered_lookups_skip_most_row_groups(spark):
+    days = spark.range(40_000).select((F.col("id") % 200).cast("int").alias("day"), (F.col("id") / 200).cast("int").alias("zone_id"))
+    path = os.path.join(tempfile.mkdtemp(prefix="clustered-"), "daily")
+    sinks.write_clustered(days, path, ["day", "zone_id"], partitions=64)
+    assert spark.read.parquet(path).exceptAll(days).count() == 0
+    for column in range(2):
+        groups = [
+            file.metadata.row_group(i).column(column).statistics
+            for file in map(pq.ParquetFile, glob.glob(f"{path}/*.parquet"))
+            for i in range(file.num_row_groups)
+        ]
+        assert len(groups) >= 60
+        assert sum(g.min <= 137 <= g.max for g in groups) <= len(groups) // 4
+
+
+def test_another_session_replaces_a_named_table(spark, sf0001):
+    path = tempfile.mkdtemp(prefix="named-")
+    for session, rows in ((spark, 5), (spark.newSession(), 3)):
+        sinks.materialize_table(session.range(rows), "named_across_sessions", path)
+        assert session.table("named_across_sessions").count() == rows
+    other = spark.newSession()
+    assert other.table("named_across_sessions").count() == 3
+    sinks.materialize_table(other.range(2).selectExpr("id", "id AS twice"), "named_across_sessions", path)
+    assert other.table("named_across_sessions").columns == ["id", "twice"]
+
+
 def test_sample_rows_never_repeat_rows_more_than_input(spark, sf0001):
     table = trips.conform(trips.read_table(spark, sf0001, "trip_records"))
     sample = [tuple(r) for r in profiling.sample_rows(table).collect()]
