@@ -180,9 +180,9 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     listed = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     # The notice that a GNU licence's text gives as an example says nothing about the document.
     listed = F.regexp_replace(listed, r"( gnu-example\S*)(?: gpl-free)?(?: l?a?gpl-\S+)(?: later-\S+)?", "$1")
-    licences = F.array_compact(F.array(*[
-        F.when(listed.rlike(" " + " (.* )?".join(map(re.escape, names)) + " "), licence) for licence, names in RULES
-    ]))
+    # Each atomic group takes the first place of its sentence for good, so one walk over the list decides a rule.
+    in_order = lambda names: "^" + "".join(f"(?>.*? {re.escape(name)}(?= ))" for name in names)
+    licences = F.array_compact(F.array(*[F.when(listed.rlike(in_order(names)), licence) for licence, names in RULES]))
     for longer, shorter in REFINES.items():
         licences = F.when(F.array_contains(licences, longer), F.array_remove(licences, shorter)).otherwise(licences)
     return (

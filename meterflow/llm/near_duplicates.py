@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from .components import components
 from .groups import whole_groups
 from .shingles import shingle_sets
-from .stored import stored
+from .stored import stored, tidied
 
 TREES, FIRST_DEPTH, DEEPER = 16, 5, 4
+JOINING_TREES = 4  # trees that link most texts of a group before all trees look for what is left
 VALUES = TREES * FIRST_DEPTH + 16  # 16-bit values of a signature
 REGION = 1000  # most texts compared in one group
 SLACK = 0.15  # how far an estimate may lie below the wanted similarity
@@ -75,7 +76,7 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
 
 def _regions(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``region``: which texts to compare with one another."""
-    trees = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    trees = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(JOINING_TREES - 1))))
     depth, found = FIRST_DEPTH, []
     while True:
         prefix = F.concat("signature", "signature").substr(F.col("tree") * (2 * FIRST_DEPTH) + 1, F.lit(2 * depth))
@@ -130,7 +131,7 @@ def _candidates(members: DataFrame, least: float) -> DataFrame:
 
 
 def _cells(texts: DataFrame) -> DataFrame:
-    """``texts`` (doc_id, component, ...) by ``cell`` and ``block``, so that texts of different components meet.
+    """``texts`` (doc_id, component, ...) by ``tree``, ``cell`` and ``block``, so that texts of different components meet.
 
     Two texts that share a tree's first prefix have a cell in common. A crowded
     region is cut into blocks and has a cell for every two of them, except
@@ -141,7 +142,7 @@ def _cells(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda tree: F.xxhash64(tree, F.substring(whole, tree * (2 * FIRST_DEPTH) + 1, F.lit(2 * FIRST_DEPTH))),
     )
-    placed = texts.select("doc_id", "component", F.explode(prefixes).alias("region"))
+    placed = texts.select("doc_id", "component", F.posexplode(prefixes).alias("tree", "region"))
     parts = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("texts"))
     # Stored, the sizes leave the join free to split a crowded region over several tasks.
     sizes = stored(
@@ -163,7 +164,7 @@ def _cells(texts: DataFrame) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(
             F.lit(0), F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
         )))
-        .select(F.xxhash64("region", F.least("block", "with"), F.greatest("block", "with")).alias("cell"), "block", "doc_id")
+        .select(F.xxhash64("region", F.least("block", "with"), F.greatest("block", "with")).alias("cell"), "block", "doc_id", "tree")
     )
 
 
@@ -178,7 +179,8 @@ def _others(i: int, block: np.ndarray, component: np.ndarray, sizes: np.ndarray,
 def _hopeful(members: DataFrame, percent: int) -> DataFrame:
     """Rows (cell, block, doc_id, component) whose signature is near that of a text of another component there.
 
-    ``members`` (cell, block, doc_id, component, n_shingles, signature) lie together by cell.
+    Two texts count only in the first tree that brings them together.
+    ``members`` (cell, block, doc_id, component, n_shingles, signature, tree) lie together by cell.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +189,13 @@ def _hopeful(members: DataFrame, percent: int) -> DataFrame:
             signatures = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint16).reshape(-1, VALUES)
             near = np.zeros(batch.num_rows, bool)
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                tree = batch.column(6)[a].as_py()
+                earlier = signatures[a:b, : tree * FIRST_DEPTH].reshape(b - a, tree, FIRST_DEPTH)
                 for i in range(b - a):
                     if not near[a + i]:
                         may = np.flatnonzero(_others(i, block[a:b], component[a:b], sizes[a:b], percent)) + a
                         may = may[(signatures[may] == signatures[a + i]).mean(1) >= percent / 100 - SLACK]
+                        may = may[~(earlier[may - a] == earlier[i]).all(2).any(1)]
                         near[may] = True
                         near[a + i] = len(may) > 0
             yield batch.select(range(4)).filter(pa.array(near))
@@ -248,6 +253,7 @@ def _full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
+@tidied
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id among a document's near duplicates and itself.
 
@@ -276,7 +282,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     joined = classes.join(components(links), classes.doc_id == F.col("node"), "left")
     joined = stored(joined.select("doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles", "signature"))
-    members = _cells(joined).join(joined, "doc_id").select("cell", "block", "doc_id", "component", "n_shingles", "signature")
+    members = _cells(joined).join(joined, "doc_id").select("cell", "block", "doc_id", "component", "n_shingles", "signature", "tree")
     hopeful = stored(_hopeful(members.repartition("cell").sortWithinPartitions("cell"), percent))
     again = hopeful.select("doc_id").distinct()
     full = stored(_full_sets(documents.join(again, "doc_id", "left_semi"), words)).dropDuplicates(["doc_id"])

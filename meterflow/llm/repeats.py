@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .groups import whole_groups
 from .shingles import BASE, INVERSE, mix, powers, text_slices
-from .stored import stored
+from .stored import stored, tidied
 
 WINDOW = 200
 ANCHOR = 80
@@ -229,6 +229,7 @@ def _divided(crowded: DataFrame, width: int, found: list[DataFrame]) -> DataFram
     return stored(runs.where("not alike").select("group", "anchor", "digest", "first", "content", "place", "rows"))
 
 
+@tidied
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, the byte ranges (start, end) that repeated windows cover, sorted and disjoint."""
     pieces = stored(_pieces(documents))

@@ -241,6 +241,15 @@ def test_licences_need_their_sentences_in_order(spark):
     }
 
 
+def test_licences_of_a_long_notices_file(spark):
+    names = ["bsd-grant", "bsd-source", "bsd-binary"]
+    notices = ". ".join(SENTENCES[name] for _ in range(5000) for name in names) + "."
+    backwards = ". ".join(SENTENCES[name] for _ in range(2000) for name in reversed(names[:2])) + "."
+    rows = {r.doc_id: r for r in scan_licences(documents(spark, [notices, backwards])).collect()}
+    assert rows[0].licences == ["BSD-2-Clause"] and len(rows[0].sentences) == 15_000
+    assert rows[1].licences == []
+
+
 def test_licence_headers_and_notices_as_published(spark):
     bsd = [SENTENCES[n] for n in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     cases = {
