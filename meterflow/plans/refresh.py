@@ -46,11 +46,11 @@ def write_concurrently(
 
 
 def build_marts(staged: DataFrame) -> dict[str, DataFrame]:
-    """The five marts over one staged table, each in its published order."""
+    """The five marts over one staged table. Files keep no order, so readers sort them by ``marts.published_order``."""
     return {
-        "daily_trip_summary": marts.daily_trip_summary(staged),
-        "hourly_demand": marts.hourly_demand(staged),
-        "payment_analysis": marts.payment_analysis(staged),
+        "daily_trip_summary": marts.daily_trip_summary(staged, ordered=False),
+        "hourly_demand": marts.hourly_demand(staged, ordered=False),
+        "payment_analysis": marts.payment_analysis(staged, ordered=False),
         "top_routes": marts.top_routes(staged),
         "location_rankings": marts.location_rankings(staged),
     }
