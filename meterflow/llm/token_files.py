@@ -84,16 +84,22 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as raw integers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set(chain.from_iterable(words)) - self.known.keys()
-        self.known.update(self._new(list(new)))
-        encoded = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
-        return encoded
+        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        # Each word is looked up once; only the gaps that new words leave are filled afterwards.
+        found = [list(map(self.known.get, w)) for w in words]
+        gaps = []
+        for ids, w in zip(found, words):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, w[at]))
+        new = dict(self._new(list({word for *_, word in gaps})))
+        for ids, at, word in gaps:
+            ids[at] = new[word]
+        self.known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_REMEMBERED)
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=1)
