@@ -36,7 +36,7 @@ from .stored import stored, tidied
 WINDOW = 200
 ANCHOR = 80
 SYMBOL = 50
-BATCH = 1 << 20  # bytes of pieces whose transforms one merge takes
+BATCH = 1 << 19  # bytes of pieces whose transforms one merge takes
 SHARD = BATCH // 4
 DIVIDED = 32  # windows of a run when a crowded anchor is first divided; then a quarter each time
 CROWD = 3000  # different pieces of an anchor that are compared without dividing them

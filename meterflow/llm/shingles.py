@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at a time; a longer text is hashed on its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _RANDOM = np.random.default_rng(7)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
