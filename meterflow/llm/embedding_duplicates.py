@@ -104,7 +104,7 @@ def _links(cells: DataFrame, length: int, cosine: float) -> DataFrame:
 
 
 def _linked(good: DataFrame, n: int, length: int, cosine: float, recall: float) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` of ``n`` vectors of one length."""
+    """``embedding``, ``n_links`` and ``component_id`` of each different one of ``n`` vectors of one length."""
     directions, tables = tables_for(n, cosine, recall)
     classes = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
     classes = stored(_bucketed(classes.select("vec_id", "embedding", "copies"), length, directions, tables))
@@ -127,7 +127,7 @@ def _linked(good: DataFrame, n: int, length: int, cosine: float, recall: float)
     links = stored(_links(cells.repartition("cell").sortWithinPartitions("cell"), length, cosine))
     counted = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     joined = components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
-    found = (
+    return (
         classes.join(counted, "vec_id", "left")
         .join(joined, F.col("vec_id") == F.col("node"), "left")
         .select(
@@ -136,7 +136,6 @@ def _linked(good: DataFrame, n: int, length: int, cosine: float, recall: float)
             F.coalesce("component", "vec_id").alias("component_id"),
         )
     )
-    return good.join(found, "embedding").select("vec_id", "n_links", "component_id")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
@@ -146,11 +145,12 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.95, recall:
     share of pairs just at that cosine to be found (closer pairs are found more
     often). A component is everything reachable by links, named by its least
     id. Vectors are compared with those of their own length; ones that
-    can't be compared link with nothing.
+    can't be compared link with nothing. Every row counts as a vector of its
+    own, also where rows repeat an id or have none.
     """
-    none = embeddings.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+    none = embeddings.sparkSession.createDataFrame([], "embedding array<float>, n_links long, component_id long")
     linked = reduce(DataFrame.union, [_linked(*part, cosine, recall) for part in usable(embeddings)] or [none])
-    return embeddings.select("vec_id").join(linked, "vec_id", "left").select(
+    return embeddings.select("vec_id", "embedding").join(linked, "embedding", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

@@ -108,6 +108,12 @@ RULES = [
     ("CC-BY-NC-4.0", ["says-cc-by-nc"]),
 ]
 
+#: How a notice ends that also allows later versions.
+OR_LATER = ["or later", "or any later version", "or (at your option) any later version", "or newer"]
+for licence in [name for name in NOTICES if "GPL" in name]:
+    NOTICES[f"{licence}-or-later"] = [f"{name} {later}" for name in NOTICES[licence] for later in OR_LATER]
+    NOTICES[licence] += [f"{licence}-only"]
+
 for licence, names in NOTICES.items():
     SENTENCES |= {f"notice-{licence}-{i}": f"Licensed under the {name}" for i, name in enumerate(names)}
     RULES += [(licence, [f"notice-{licence}-{i}"]) for i in range(len(names))]
@@ -129,8 +135,9 @@ REFINES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 #: Wordings that vary, in normalised sentences, and the one they are looked up by.
 WORDINGS = [
+    (r"^spdx license identifier ", "licensed under "),
     (r"^(?:(?:this|the) (?:[a-z0-9]+ ){1,6}?(?:is|are) )?(?:licensed|released|distributed|published|provided|(?:made )?available) "
-     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(.*?)(?: (?:see|which) .*)?$", "licensed under $1"),
+     r"under (?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the )?(.*?)(?: (?:see|which) .*| at your option)?$", "licensed under $1"),
     (r"^neither the names? of .+ nor the names of (?:its|any|their) contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
 ]
 
@@ -148,6 +155,13 @@ def _worded(sentence: Column) -> Column:
     return sentence
 
 
+def _choices(sentence: Column) -> Column:
+    """The notices that one under several licences ("licensed under MIT or Apache 2.0") stands for."""
+    start = "licensed under "
+    names = F.split(F.substring(sentence, len(start) + 1, 1 << 30), r" (?:or|and) (?:the )?(?!(?:at your option )?(?:any )?(?:later|newer))")
+    return F.when(sentence.startswith(start), F.transform(names, lambda name: F.concat(F.lit(start), name))).otherwise(F.array(sentence))
+
+
 def _sentences(text: Column, end: str) -> Column:
     """Normalised sentences of a text; a sentence ends where ``end`` matches."""
     marked = F.regexp_replace(F.lower(text), end, "\n")
@@ -165,14 +179,15 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     known = documents.sparkSession.createDataFrame(
         list({normalised(s): name for name, s in reversed(SENTENCES.items())}.items()), "sentence string, name string"
     )
-    stop = r"[.;:!?]+(?=\s|$)|^[\s*#/>-]+"
+    # The colon of an identifier line belongs to its sentence.
+    stop = r"(?<!spdx-license-identifier)[.;:!?]+(?=\s|$)|^[\s*#/>-]+"
     found = []
     for end in (stop + r"|\n\s*\n", stop + r"|\n"):
         # Single line breaks left by the first reading become spaces within their sentence.
         text = F.regexp_replace("text", r"(?<!\n)\n(?!\s*\n)", " ") if end.endswith(r"\n\s*\n") else F.col("text")
         read = documents.select("doc_id", F.posexplode(_sentences(text, end)).alias("place", "sentence"))
         found.append(
-            read.withColumn("sentence", _worded(F.trim("sentence"))).join(F.broadcast(known), "sentence")
+            read.withColumn("sentence", F.explode(_choices(_worded(F.trim("sentence"))))).join(F.broadcast(known), "sentence")
             .groupBy("doc_id")
             .agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("hits"))
             .select("doc_id", F.col("hits.name").alias("sentences"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .groups import whole_groups
+from .row_ids import numbered
 from .shingles import BASE, INVERSE, mix, powers, text_slices
 from .stored import stored, tidied
 
@@ -282,7 +283,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left of every text.
 
     Bytes go if any window over them also starts elsewhere, in the same text or
-    another; all occurrences go. NULL texts are empty; an id must be unique.
+    another; all occurrences go. NULL texts are empty. Rows that repeat an id
+    or have none are texts of their own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,8 +299,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(0), *longs, pa.array(kept, pa.binary())],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.join(repeated_spans(documents), "doc_id", "left").mapInArrow(
+    rows, own = numbered(documents.select("doc_id", "text"))
+    found = rows.join(repeated_spans(rows), "doc_id", "left")
+    return found.select(F.col(own).alias("doc_id"), F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

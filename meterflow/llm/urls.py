@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .stored import stored
 
+FOLDS = 5
+
 Rule = tuple[str, str, bool]  # host, path, whether it allows
 
 FEATURES = ["length", "host_length", "labels", "hyphens", "depth", "digits", "entropy", "parameters", "domain_blocked"]
@@ -66,7 +68,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], sample: int = 50_000, t
 
     Without a fitting rule the verdict is that of boosted trees trained on at
     most ``sample`` URLs that rules decide; how often a domain was blocked is
-    counted over all of them. Where these hold one verdict only,
+    counted over all of them, for a training URL over those of other folds, so
+    that the trees never see its own answer. Where these hold one verdict only,
     or none, there is nothing to learn and the URL is allowed unless every
     example was blocked. NULL URLs are judged like empty ones.
     """
@@ -82,13 +85,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], sample: int = 50_000, t
         shown = _features(labelled.orderBy(F.xxhash64("page_id", "url")).limit(sample))
         # Ten average examples keep domains with few labelled URLs near the overall rate.
         # Stored, the rates leave the join free to split a common domain over several tasks.
-        rates = stored(labelled.groupBy("domain").agg(
-            ((F.sum("label") + 10 * seen[2]) / (F.count(F.lit(1)) + 10)).alias("domain_blocked")
+        folded = lambda rows: rows.withColumn("fold", F.pmod(F.hash("url", "page_id"), F.lit(FOLDS)))
+        counts = stored(folded(labelled).groupBy("domain", "fold").agg(
+            F.sum("label").alias("blocked"), F.count(F.lit(1)).alias("urls")
         ))
+        rate = lambda blocked, urls: ((blocked + 10 * seen[2]) / (urls + 10)).alias("domain_blocked")
+        rates = stored(counts.groupBy("domain").agg(rate(F.sum("blocked"), F.sum("urls"))))
+        domain = Window.partitionBy("domain")  # at most FOLDS rows
+        others = lambda name: F.sum(name).over(domain) - F.col(name)
+        unseen = stored(counts.select("domain", "fold", rate(others("blocked"), others("urls"))))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        prepared = lambda rows: vectors.transform(rows.join(rates, "domain", "left").fillna({"domain_blocked": seen[2]}))
-        model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(prepared(shown).select("features", "label"))
-        scored = model.transform(prepared(_features(pages)))
+        examples = vectors.transform(folded(shown).join(unseen, ["domain", "fold"]))
+        model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(examples.select("features", "label"))
+        scored = model.transform(vectors.transform(
+            _features(pages).join(rates, "domain", "left").fillna({"domain_blocked": seen[2]})
+        ))
         judged = scored.withColumn("blocked", vector_to_array("probability")[1] > 0.5)
     blocked = F.coalesce(~F.col("allows"), F.col("blocked"))
     return judged.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))

@@ -134,6 +134,17 @@ def test_repeats_match_brute_force(spark, words, monkeypatch, crowd):
     assert left[17].text is None and left[18].text == "short" and left[18].ids == "x" and len(left) == len(texts)
 
 
+def test_repeats_of_texts_with_missing_and_repeated_ids(spark, words):
+    draw = random.Random(11)
+    alone, other, shared = (" ".join(draw.choices(words, k=90)) for _ in range(3))
+    rows = [(None, shared), (5, alone), (5, shared), (None, other), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(docs).select("doc_id", "n_removed", F.col("kept").cast("string")).collect()
+    gone = len(shared.encode())
+    expected = [(None, gone, ""), (5, 0, alone), (5, gone, ""), (None, 0, other), (6, 0, "")]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_merged_transforms_find_repeats_across_shards():
     draw = random.Random(4)
     text = lambda n: bytes(draw.choices(b"ab", k=n))
@@ -263,11 +274,29 @@ def test_licence_headers_and_notices_as_published(spark):
         "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM": "EPL-2.0",
         "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n": "CC0-1.0",
         "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;": "GPL-2.0",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+        "Licensed under the GPL version 3 or later.": "GPL-3.0-or-later",
+        "Distributed under the terms of the GNU General Public License v2 or (at your option) any later version.": "GPL-2.0-or-later",
     }
     rows = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(cases))).collect()}
     assert rows == {i: [licence] for i, licence in enumerate(cases.values())}
 
 
+def test_notices_under_several_licences(spark):
+    texts = [
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)",
+        "Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.",
+        "This crate is distributed under the terms of the MIT License and the BSD-3-Clause.",
+        "Licensed under GPL version 2 or later or the MPL 2.0",
+        "Released under MIT or something of our own",
+    ]
+    rows = {r.doc_id: r.licences for r in scan_licences(documents(spark, texts)).collect()}
+    both = ["Apache-2.0", "MIT"]
+    assert rows == {0: both, 1: both, 2: ["BSD-3-Clause", "MIT"], 3: ["GPL-2.0-or-later", "MPL-2.0"], 4: ["MIT"]}
+
+
 # ---- all of them ---------------------------------------------------------------------
 
 

@@ -72,6 +72,39 @@ def test_vectors_of_a_rarer_length_take_part(spark, vectors):
     assert sorted((r["rank"], r.vec_id) for r in found) == [(i + 1, 31 + i) for i in range(5)]
 
 
+def test_rows_with_repeated_or_missing_vector_ids_stay_single(spark, vectors):
+    one, other = vectors[0].tolist(), vectors[1].tolist()
+    rows = spark.createDataFrame([(1, one), (1, one), (1, other), (None, one), (2, None), (2, None)], "vec_id long, embedding array<float>")
+    found = sorted((tuple(r) for r in near_duplicate_vectors(rows).collect()), key=str)
+    assert found == sorted([(1, 2, 1), (1, 2, 1), (1, 0, 1), (None, 2, 1), (2, 0, 2), (2, 0, 2)], key=str)
+
+
+def test_neighbours_abandoned_early_match_brute_force(spark):
+    # Longer than one block of columns, so that partial distances decide.
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((30, 64))
+    rows = (centres[draw.integers(0, 30, 2000)] + 0.4 * draw.standard_normal((2000, 64))).astype(np.float32)
+    found = {}
+    for r in nearest_neighbours(table(spark, rows), F.col("vec_id") % 40 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    exact = rows.astype(float)
+    nearest = lambda q: [i for i in np.argsort(((exact - exact[q]) ** 2).sum(1), kind="stable") if i != q][:10]
+    assert len(found) >= 50 and sum(len(found[q] & set(nearest(q))) for q in range(0, 2000, 40)) >= 0.9 * 10 * 50
+
+
+def test_trees_judge_unseen_urls_by_their_form(spark):
+    # Rules block long paths full of digits and allow short ones; other hosts follow the same law.
+    draw = np.random.default_rng(5)
+    urls, bad = [], []
+    for i in range(1200):
+        bad.append(bool(draw.integers(2)))
+        name = "".join(map(str, draw.integers(0, 10, 30))) if bad[-1] else "about"
+        urls.append(f"http://h{i}.{'org' if i % 4 == 0 else 'com'}/{'x' if bad[-1] else 'a'}/{name}")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = filter_urls(pages, [("com", "/x/", False), ("com", "/a/", True)], trees=5).where("rule is null").collect()
+    assert len(rows) == 300 and sum((r.verdict == "block") == bad[r.page_id] for r in rows) >= 285
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [("com", "/", True), ("a.com", "/x/", False), ("www.a.com", "/x/", True), ("net", "/y/", False)]
     cases = {
