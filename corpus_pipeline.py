@@ -11,44 +11,25 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import mixing, pieces, repeats, toxicity
 from meterflow.llm.near_duplicates import near_duplicates
+from meterflow.llm.row_ids import numbered, unused
 from meterflow.llm.stored import stored
 
 
-def _unused(docs: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``docs`` has it."""
-    while name.lower() in map(str.lower, docs.columns):
-        name += "_"
-    return name
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, trained on the folder's labels, doesn't reject."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     # Columns that the scores would replace step aside.
-    aside = {c: _unused(docs, f"{c}_aside") for c in docs.columns if c.lower() in ("toxicity", "rejected")}
+    aside = {c: unused(docs, f"{c}_aside") for c in docs.columns if c.lower() in ("toxicity", "rejected")}
     kept = toxicity.score_toxicity(docs.withColumnsRenamed(aside), model).where("not rejected").drop("toxicity", "rejected")
     return kept.withColumnsRenamed({new: c for c, new in aside.items()}).select(*docs.columns)
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Documents with a ``doc_id`` that names one row each, and the column that holds their own id.
-
-    Ids that are missing or repeated give way to row numbers, which are stored, so that they stay the same.
-    """
-    own = _unused(docs, "given_id")
-    named = docs.withColumn(own, F.col("doc_id"))
-    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
-    if unclear.isEmpty():
-        return named, own
-    return stored(named.withColumn("doc_id", F.monotonically_increasing_id())), own
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
     An id that several rows carry stays on one row; rows without an id are documents of their own.
     """
-    rows, own = _numbered(docs)
+    rows, own = numbered(docs)
     unnamed = F.col("given").isNull()
     kept = (
         near_duplicates(rows).join(rows.select("doc_id", F.col(own).alias("given")), "doc_id")
@@ -63,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the 200-byte strings that occur more than once; ``n_chars``, if there, follows."""
-    rows, own = _numbered(docs)
+    rows, own = numbered(docs)
     left = repeats.without_repeats(rows).withColumn("doc_id", F.col(own)).select(*docs.columns)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
