@@ -197,7 +197,11 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     listed = F.regexp_replace(listed, r"( gnu-example\S*)(?: gpl-free)?(?: l?a?gpl-\S+)(?: later-\S+)?", "$1")
     # Each atomic group takes the first place of its sentence for good, so one walk over the list decides a rule.
     in_order = lambda names: "^" + "".join(f"(?>.*? {re.escape(name)}(?= ))" for name in names)
-    licences = F.array_compact(F.array(*[F.when(listed.rlike(in_order(names)), licence) for licence, names in RULES]))
+    patterns = [(licence, in_order(names)) for licence, names in RULES if len(names) > 1]
+    for stated in dict.fromkeys(licence for licence, names in RULES if len(names) == 1):
+        alone = "|".join(re.escape(names[0]) for licence, names in RULES if licence == stated and len(names) == 1)
+        patterns.append((stated, f" (?:{alone}) "))
+    licences = F.array_compact(F.array(*[F.when(listed.rlike(pattern), licence) for licence, pattern in patterns]))
     for longer, shorter in REFINES.items():
         licences = F.when(F.array_contains(licences, longer), F.array_remove(licences, shorter)).otherwise(licences)
     return (
