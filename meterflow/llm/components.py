@@ -17,6 +17,9 @@ def _towards_least(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    if larger:
+        # A node may have very many neighbours above it. Stored, its row leaves the join free to split them over tasks.
+        least = stored(least)
     joined = edges.join(least, "a")
     moved = joined.where("b > a" if larger else "b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger:

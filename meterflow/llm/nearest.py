@@ -132,6 +132,8 @@ def _nearest(good: DataFrame, n: int, length: int, is_query: Column, k: int, rec
     parts = spark.createDataFrame(list(sizes.items()), "list int, vectors long").join(per_list, "list").select(
         "list", F.ceil(F.col("vectors") / PART).alias("parts"), F.ceil(F.col("queries") / QUERIES).alias("blocks")
     )
+    # One row per centre, so at most ``SAMPLE``; a large list is never gathered in one task to learn its parts.
+    parts = F.broadcast(stored(parts))
     left = (
         queries.join(parts, "list")
         .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))

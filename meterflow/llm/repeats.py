@@ -65,8 +65,9 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, start, number of windows, anchor, its place in the piece, and digest of the pieces of several texts."""
     anchors = _hashes(data, ANCHOR)
-    # The position in the low bits makes the leftmost of equal hashes the least.
-    low = np.uint64((1 << max(22, len(data).bit_length())) - 1)
+    # The position in the low bits makes the leftmost of equal hashes the least. They hold any position
+    # in an Arrow string column, so texts of every length choose alike.
+    low = np.uint64((1 << 31) - 1)
     places = np.arange(len(anchors), dtype=np.uint64)
     anchor = (least_in_windows((anchors & ~low) | places, WINDOW - ANCHOR + 1) & low).astype(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
