@@ -11,17 +11,16 @@ their folders.
 from __future__ import annotations
 
 import datetime as _dt
-import functools
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.scalar import month_start
 from ..operators import marts, staging
-from ..schema import RAW_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
+from ..schema import RAW_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA, TRIP_KEY
 from ..sources import trips, versions
 
 # Partition columns. Names must not start with "_" or ".", which readers skip as hidden.
@@ -59,21 +58,18 @@ def resumable_ingest(
 ) -> DataFrame:
     """Load every delivered file, but those whose load keys ``skip`` holds, into the raw table at ``root`` exactly once.
 
-    All files not recorded as loaded are written by one job and recorded
-    together. After a stop, files without a record are loaded again and what
+    Files not recorded as loaded are written as they are read, one after the
+    other, and recorded together. After a stop, files without a record are loaded again and what
     the stopped run left of them is never read. ``limit_files`` stops after
     that many files, as a stop between loads would.
     """
     loaded = {*versions.parts(spark, root), *skip}
     waiting = [f for f in delivered_files(spark, data_dir, tables) if load_key(*f) not in loaded][:limit_files]
-    frames = []
-    for table in dict.fromkeys(t for t, _ in waiting):
-        keys = {name: load_key(table, name) for t, name in waiting if t == table}
-        key_of = F.create_map(*[F.lit(text) for pair in keys.items() for text in pair])
-        rows = trips.read_table(spark, data_dir, table).where(F.col("source_file").isin(list(keys)))
-        frames.append(trips.conform(rows).withColumn(LOAD_COLUMN, key_of[F.col("source_file")]))
-    if frames:
-        versions.replace_parts(functools.reduce(DataFrame.unionByName, frames), root, LOAD_COLUMN)
+    files = {
+        load_key(table, name): trips.conform(trips.read_table(spark, data_dir, table).where(F.col("source_file") == name))
+        for table, name in waiting
+    }
+    versions.write_parts(files, root, LOAD_COLUMN)
     return read_loaded_raw(spark, root)
 
 
@@ -91,10 +87,39 @@ SURVIVOR_EXTRAS = ["store_and_fwd_flag", "source_file"]
 STORED_SCHEMA = StructType([*STAGED_SCHEMA.fields, *[StructField(c, StringType()) for c in SURVIVOR_EXTRAS]])
 
 
+# A task sorts about this many rows of one day at a time; busier days are cut into groups of trips.
+ROWS_PER_GROUP = 250_000
+GROUP_COLUMN = "trip_group"
+PLACE = [DAY_COLUMN, GROUP_COLUMN]
+# Trips are counted in so many cells a day. One with more than MOST_IN_CELL rows holds a trip delivered very often.
+CELLS = 64
+MOST_IN_CELL = 1_000_000
+
+
+def deduplicate_by_day(rows: DataFrame, keys: Sequence[str] = TRIP_KEY, tie_break: Sequence[Column] = ()) -> DataFrame:
+    """:func:`staging.deduplicate`, with each pickup day gathered in few tasks by the same shuffle.
+
+    Adds the ``PLACE`` columns; windows over them and the trip key need no
+    further shuffle, nor does storing the rows by day. ``keys`` include the
+    trip key. Copies of a trip that was delivered very often are reduced
+    before they move.
+    """
+    trip = F.xxhash64(*TRIP_KEY)
+    placed = rows.withColumn(DAY_COLUMN, F.to_date("tpep_pickup_datetime"))
+    cells = placed.groupBy(DAY_COLUMN, F.pmod(trip, F.lit(CELLS)).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    days = cells.groupBy(DAY_COLUMN).agg(F.sum("n").alias("in_day"), F.max("n").alias("in_cell"))
+    in_day, in_cell = days.agg(F.max("in_day"), F.max("in_cell")).first()
+    if (in_cell or 0) > MOST_IN_CELL:
+        placed = staging.deduplicate(placed, list(keys), tie_break)
+    groups = 1 + (in_day or 0) // ROWS_PER_GROUP
+    placed = placed.withColumn(GROUP_COLUMN, F.pmod(trip, F.lit(groups)).cast("int")).repartition(*PLACE)
+    return staging.deduplicate(placed, [*PLACE, *keys], tie_break)
+
+
 def stage_for_storage(raw: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Staged trips plus the columns later merges need to rank copies exactly."""
-    deduped = staging.deduplicate(staging.filter_valid(raw.select(*RAW_COLUMNS)))
-    return staging.standardize(deduped, loaded_at, SURVIVOR_EXTRAS)
+    """Staged trips plus the columns later merges need to rank copies exactly, gathered by pickup day."""
+    deduped = deduplicate_by_day(staging.filter_valid(raw.select(*RAW_COLUMNS)))
+    return staging.standardize(deduped, loaded_at, [*SURVIVOR_EXTRAS, DAY_COLUMN])
 
 
 def write_by_period(df: DataFrame, path: str, ts: str, unit: str = "day") -> None:
@@ -104,8 +129,8 @@ def write_by_period(df: DataFrame, path: str, ts: str, unit: str = "day") -> Non
 
 
 def write_staged(staged_plus: DataFrame, path: str) -> None:
-    """Store staged rows (with their survivor-order extras) in pickup-day partitions."""
-    write_by_period(staged_plus, path, "pickup_datetime", "day")
+    """Store the rows of :func:`stage_for_storage` in pickup-day partitions."""
+    versions.replace_parts(staged_plus, path, DAY_COLUMN, gathered=True)
 
 
 def read_staged(spark: SparkSession, path: str, months: Sequence[_dt.date] | None = None) -> DataFrame:
@@ -138,7 +163,7 @@ def merge_delivery(
     per delivery).
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
-    valid = staging.filter_valid(trips.conform(delivery)).checkpoint()
+    valid = staging.filter_valid(trips.conform(delivery))
     days = sorted(r[0] for r in valid.select(F.to_date("tpep_pickup_datetime")).distinct().collect())
     if not days:
         return []
@@ -146,8 +171,8 @@ def merge_delivery(
     if versions.parts(spark, staged_path):
         stored = staging.unstage(read_days(spark, staged_path, days), ["loaded_at"]).withColumn("_new", F.lit(1))
         candidates = stored.unionByName(candidates)
-    deduped = staging.deduplicate(candidates, tie_break=[F.col("_new").asc()])
-    write_staged(staging.standardize(deduped, F.col("loaded_at"), SURVIVOR_EXTRAS), staged_path)
+    deduped = deduplicate_by_day(candidates, tie_break=[F.col("_new").asc()])
+    write_staged(staging.standardize(deduped, F.col("loaded_at"), [*SURVIVOR_EXTRAS, DAY_COLUMN]), staged_path)
     return days
 
 

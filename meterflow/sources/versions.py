@@ -11,7 +11,7 @@ that no part refers to any more stay until the owner of the store removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ WHOLE = "all"
 NOWHERE = ""
 # Folder level that tells the writes apart; readers drop it.
 WRITE_COLUMN = "stored_by"
+# Packs digests such as trip ids, which the default leaves at full length.
+COMPRESSION = "zstd"
 
 
 def parts(spark: SparkSession, path: str) -> dict[str, str]:
@@ -51,26 +53,41 @@ def _new_folder() -> str:
 def replace(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the content of the table at ``path`` and return a scan of what was stored."""
     spark, folder = df.sparkSession, _new_folder()
-    df.write.parquet(f"{path}/rows/{folder}")
+    df.write.parquet(f"{path}/rows/{folder}", compression=COMPRESSION)
     _record(spark, path, folder, spark.createDataFrame([(WHOLE,)], "part string"))
     return spark.read.parquet(f"{path}/rows/{folder}")
 
 
-def replace_parts(df: DataFrame, path: str, column: str) -> None:
+def replace_parts(df: DataFrame, path: str, column: str, gathered: bool = False) -> None:
     """Replace the parts of the table at ``path`` that ``df`` has rows of; the others stay as stored.
 
     ``column`` names each row's part; its values must be plain in a folder name
     (dates, numbers, escaped names) and not NULL. The ``rebalance`` hint lets
     adaptive execution cut a large part into several files and merge small ones,
-    so no part is written by a single task.
+    so no part is written by a single task. Rows that are ``gathered``, each
+    part in a few tasks, are written where they are, without that shuffle.
     """
     spark, folder = df.sparkSession, _new_folder()
     target = f"{path}/rows/{folder}"
-    df.hint("rebalance", column).write.partitionBy(column).parquet(target)
+    placed = df if gathered else df.hint("rebalance", column)
+    placed.write.partitionBy(column).parquet(target, compression=COMPRESSION)
     if parquet_exists(spark, target):
         _record(spark, path, folder, spark.read.parquet(target).select(F.col(column).alias("part")).distinct())
 
 
+def write_parts(frames: Mapping[str, DataFrame], path: str, column: str) -> None:
+    """Replace parts of the table at ``path``, each by all rows of its own DataFrame, without a shuffle; recorded together.
+
+    For few parts that can be read apart from each other, such as delivered files.
+    """
+    folder = _new_folder()
+    for part, df in frames.items():
+        df.write.parquet(f"{path}/rows/{folder}/{column}={part}", compression=COMPRESSION)
+    if frames:
+        spark = next(iter(frames.values())).sparkSession
+        _record(spark, path, folder, spark.createDataFrame([(part,) for part in frames], "part string"))
+
+
 def drop_parts(spark: SparkSession, path: str, names: Collection[str]) -> None:
     """Take parts out of the table at ``path``. Their rows stay on disk but are no longer read."""
     gone = [(name,) for name in sorted(set(names) & set(parts(spark, path)))]

@@ -79,3 +79,16 @@ def test_month_refresh_equals_full_rebuild(spark, sf001):
     kept = set(before) - {m.isoformat() for m in months}
     assert kept, "some months should lie outside the delivery"
     assert all(after[month] == before[month] for month in kept)
+
+
+def test_staging_gathers_days_in_the_shuffle_that_finds_copies(spark, sf0001, monkeypatch):
+    raw = trips.read_raw_trips(spark, sf0001, ALL)
+    full = staging.stage_trips(raw).drop("loaded_at")
+    # Small limits: every trip counts as delivered very often, and every day is cut into groups.
+    monkeypatch.setattr(incremental, "MOST_IN_CELL", 0)
+    monkeypatch.setattr(incremental, "ROWS_PER_GROUP", 20)
+    staged = incremental.stage_for_storage(raw)
+    assert sorted(staged.drop("loaded_at").select(full.columns).collect(), key=str) == sorted(full.collect(), key=str)
+    monkeypatch.undo()
+    plan = incremental.stage_for_storage(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(pickup_day" in plan

@@ -46,3 +46,10 @@ def test_store_is_extended_by_later_runs(spark, sf0001):
     finished = versions.parts(spark, f"{store}/stage_trips")
     warehouse.refresh_warehouse(spark, sf0001, tables, store)
     assert versions.parts(spark, f"{store}/stage_trips") == finished
+
+
+def test_parts_are_written_where_they_are_read(spark):
+    path = tempfile.mkdtemp(prefix="versions-")
+    versions.write_parts({"a": spark.range(2), "b": spark.range(5, 7)}, path, "file")
+    versions.write_parts({"b": spark.range(9, 10)}, path, "file")
+    assert rows(versions.read_parts(spark, path, "file").select("id")) == [(0,), (1,), (9,)]
