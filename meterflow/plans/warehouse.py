@@ -63,9 +63,8 @@ def withdraw_file(spark: SparkSession, store: str, table: str, source_file: str)
         valid = staging.filter_valid(incremental.read_loaded_raw(spark, raw, {key}))
         days = [r[0] for r in valid.select(day).distinct().collect()]
         left = incremental.read_loaded_raw(spark, raw, files - {key}).where(day.isin(days))
-        left = incremental.stage_for_storage(left).checkpoint()
-        kept = {str(r[0]) for r in left.select(F.to_date("pickup_datetime")).distinct().collect()}
-        incremental.write_staged(left, staged)
+        kept = {str(r[0]) for r in staging.filter_valid(left).select(day).distinct().collect()}
+        incremental.write_staged(incremental.stage_for_storage(left), staged)
         versions.drop_parts(spark, staged, {str(d) for d in days} - kept)
         _rebuild_marts(spark, store)
         versions.drop_parts(spark, f"{store}/{FINISHED}", [key])
