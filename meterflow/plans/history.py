@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ..operators import staging
 from ..schema import RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, TRIP_KEY
 from ..sources import trips, versions
-from .incremental import DAY_COLUMN, LOAD_COLUMN, SURVIVOR_EXTRAS, delivered_files, load_key
+from .incremental import DAY_COLUMN, LOAD_COLUMN, PLACE, SURVIVOR_EXTRAS, deduplicate_by_day, delivered_files, load_key
 
 FILE_NUMBERS = ["first_file", "replaced_by_file"]
 STORED = StructType([*RAW_SCHEMA.fields, *[StructField(c, IntegerType()) for c in FILE_NUMBERS]])
@@ -29,27 +29,27 @@ def add_file(spark: SparkSession, path: str, arriving: DataFrame, number: int) -
     is a new version only if a staged column differs. Adding a file again
     changes nothing, so a stopped run can repeat it.
     """
-    valid = staging.filter_valid(trips.conform(arriving)).checkpoint()
+    valid = staging.filter_valid(trips.conform(arriving))
     days = [str(r[0]) for r in valid.select(F.to_date("tpep_pickup_datetime")).distinct().collect()]
     if not days:
         return
     stored = versions.read_parts(spark, path, DAY_COLUMN, set(days).__contains__, STORED).select(*STORED.names)
-    best = staging.deduplicate(valid).withColumns(
-        {"first_file": F.lit(number), "replaced_by_file": F.lit(None).cast("int")}
-    )
-    trip = Window.partitionBy(*TRIP_KEY)
+    new = valid.withColumns({"first_file": F.lit(number), "replaced_by_file": F.lit(None).cast("int")})
+    # Of each version and of the new copies one row remains; versions replaced earlier stay as they are.
+    versions_and_best = deduplicate_by_day(stored.unionByName(new), [*TRIP_KEY, *FILE_NUMBERS])
+    versions_and_best = versions_and_best.withColumn("closed", F.col("replaced_by_file").isNotNull())
+    trip = Window.partitionBy(*PLACE, *TRIP_KEY, "closed")
     staged_values = F.struct(*[c for c in RAW_COLUMNS if c not in SURVIVOR_EXTRAS])
-    current = stored.where("replaced_by_file is null").unionByName(best).withColumns({
+    current = versions_and_best.withColumns({
         "wins": F.row_number().over(trip.orderBy(*staging.survivor_order(), "first_file")) == 1,
         "since": F.min("first_file").over(trip),
         "same": F.min(staged_values).over(trip).eqNullSafe(F.max(staged_values).over(trip)),
     })
-    kept = current.where(F.col("wins") | (~F.col("same") & (F.col("first_file") < number))).withColumns({
-        "first_file": F.when(F.col("same"), F.col("since")).otherwise(F.col("first_file")),
-        "replaced_by_file": F.when(~F.col("wins"), number),
+    kept = current.where(F.col("closed") | F.col("wins") | (~F.col("same") & (F.col("first_file") < number))).withColumns({
+        "first_file": F.when(~F.col("closed") & F.col("same"), F.col("since")).otherwise(F.col("first_file")),
+        "replaced_by_file": F.when(F.col("closed"), F.col("replaced_by_file")).when(~F.col("wins"), number),
     })
-    history = stored.where("replaced_by_file is not null").unionByName(kept.select(*STORED.names))
-    versions.replace_parts(history.withColumn(DAY_COLUMN, F.to_date("tpep_pickup_datetime")), path, DAY_COLUMN)
+    versions.replace_parts(kept.select(*STORED.names, DAY_COLUMN), path, DAY_COLUMN, gathered=True)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
