@@ -130,14 +130,17 @@ def borough_daily_summary(staged: DataFrame, zones: DataFrame) -> DataFrame:
 def redelivery_changes(first: DataFrame, later: DataFrame, resent: Sequence[str]) -> DataFrame:
     """Per trip of the files named in ``resent``: whether the later delivery adds, omits, restates or keeps it.
 
-    Both inputs have the raw columns. Equal rows of a delivery count once, so
-    a row delivered very often is reduced before it reaches its trip's group.
+    Both inputs have the raw columns. Rows are dealt out by trip before equal
+    ones are counted as one: a task then holds only the rows of its own trips,
+    never all different rows of the piece of a file that it reads.
     """
     marked = [
         df.where(F.col("source_file").isin(list(resent))).select(*RAW_COLUMNS, F.lit(i).alias("delivery"))
         for i, df in enumerate((first, later))
     ]
-    versions = marked[0].unionByName(marked[1]).groupBy(*RAW_COLUMNS).agg(
+    key = ["source_file", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+    key += ["passenger_count", "fare_amount", "trip_distance"]
+    versions = marked[0].unionByName(marked[1]).repartition(*key).groupBy(*RAW_COLUMNS).agg(
         F.min("delivery").alias("since"), F.max("delivery").alias("until")
     )
     before, after = F.col("since") == 0, F.col("until") == 1
@@ -147,8 +150,6 @@ def redelivery_changes(first: DataFrame, later: DataFrame, resent: Sequence[str]
         .when(F.bool_and(before & after), "unchanged")
         .otherwise("restated")
     )
-    key = ["source_file", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
-    key += ["passenger_count", "fare_amount", "trip_distance"]
     return versions.groupBy(*key).agg(
         change.alias("change"),
         F.min(F.when(before, F.col("total_amount"))).alias("total_before"),

@@ -80,3 +80,9 @@ def test_resent_file_is_compared_trip_by_trip(spark):
         3: ("missing", None, None),
         4: ("added", None, 8.0),
     }
+
+
+def test_resent_rows_are_dealt_out_once_by_trip(spark):
+    first, later = (raw(spark, record(at(h), at(h, 9), 1, None, 5.0, 1.0, 6.0)) for h in (1, 2))
+    plan = fleet.redelivery_changes(first, later, ["a.parquet"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
