@@ -49,6 +49,24 @@ def test_few_or_no_vectors(spark):
     assert cluster_points(integer_points(df.where("vec_id > 5"))).count() == 0
 
 
+def test_rounds_start_no_job_per_shuffle_partition(spark):
+    df = spark.createDataFrame([(i, [float(i % 7)] * 64) for i in range(40)], "vec_id long, embedding array<double>")
+    points, context, jobs = integer_points(df), spark.sparkContext, {}
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for partitions in (2, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            context.setJobGroup(f"clusters-{partitions}", "clustering")
+            cluster_points(points, rounds=1)
+            jobs[partitions] = len(context.statusTracker().getJobIdsForGroup(f"clusters-{partitions}"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert jobs[2] == jobs[40] > 0
+
+
 def test_settled_points_are_not_measured_again():
     points = np.array([[0, 0], [100, 0], [49, 0]])
     history = np.array([[[0, 0], [100, 0]], [[1, 0], [99, 0]], [[0, 0], [100, 0]]])
