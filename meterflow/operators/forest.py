@@ -5,7 +5,7 @@ sum the labels per tree, node, feature and range over their rows; these sums are
 added up by tree, and each node takes the split that explains most. A pass
 moves only sums, whose size depends on the trees and not on the rows.
 
-A row's share in each tree follows from its key, and the summed labels are
+A row's share in each tree follows from its values, and the summed labels are
 whole multiples of ``UNIT``. So the same rows give the same forest, however
 they are ordered or spread over tasks.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RANGES = 32  # ranges of a feature's values
-CUT_ROWS = 10_000  # rows that the ranges are cut by
+CUT_ROWS = 10_000  # about the number of rows that the ranges are cut by
 UNIT = 2.0**-16  # step of the summed labels
 BLOCK = 1 << 15  # rows that a task sums at a time
 TASK_ROWS = 4_000_000  # about the most rows that one task sums
@@ -142,9 +142,12 @@ def fit_forest(rows: DataFrame, features: list[str], label: str, key: str, trees
     Rows without a label teach nothing and are left out.
     """
     numbers = [F.col(c).cast("double").alias(c) for c in features]
-    bits = F.xxhash64(key, F.lit(seed)).alias("_bits")
+    bits = F.xxhash64(key, label, *features, F.lit(seed)).alias("_bits")
     known = rows.where(F.col(label).isNotNull()).select(*numbers, F.col(label).cast("double").alias("_label"), bits)
-    sample = known.orderBy("_bits", *features).limit(CUT_ROWS).toPandas()
+    count = known.count()
+    # The rows with the smallest bits; many copies of one row may come together, hence the limit.
+    most = min((CUT_ROWS << 64) // max(count, 1), (1 << 64) - 1) - (1 << 63)
+    sample = known.where(F.col("_bits") <= most).limit(2 * CUT_ROWS).toPandas()
     cuts = [_cuts(sample[c].to_numpy(np.float64)) for c in features]
     random, width, draws = np.random.default_rng(seed), len(features), _draws()
     tried = random.permuted(np.tile(np.arange(width), (trees, 1 << depth, 1)), axis=2)[..., : ceil(width / 3)]
@@ -179,7 +182,7 @@ def fit_forest(rows: DataFrame, features: list[str], label: str, key: str, trees
             yield pa.record_batch(values, ["tree", "feature", "cut", "means"])
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = _blocks(known, features, cuts).repartition(cores * (known.count() // (cores * TASK_ROWS) + 1)).persist()
+    blocks = _blocks(known, features, cuts).repartition(cores * (count // (cores * TASK_ROWS) + 1)).persist()
     means = np.full((trees, 1 << depth), np.nan)
     for level in range(depth):
         sums = blocks.mapInArrow(lambda batches, level=level: summed(level, batches), "tree int, sums binary")
