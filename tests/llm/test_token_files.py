@@ -45,6 +45,17 @@ def test_documents_come_back_in_key_order(spark, sf0001, monkeypatch):
     assert np.frombuffer(b"".join(bytes(f.content) for f in files), "<u2").tolist() == whole
 
 
+def test_words_are_learned_apart_from_punctuation_behind_them(monkeypatch):
+    words, learned, new = token_files.WordIds(read_tokenizer()), [], token_files.WordIds._new
+    monkeypatch.setattr(token_files.WordIds, "_new", lambda self, w: learned.extend(w) or new(self, w))
+    texts = ["Stem stem. stem, stem.", "stem... (stem) stem;", "\u0130. \u0958, caf\u00e9! it's, 12. <|endoftext|>. a\0b. .,; x.y. \u03a3."]
+    library = Tokenizer.from_str(read_tokenizer())
+    for text in texts:
+        (found,) = words.encode([text])
+        assert np.frombuffer(found, words.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [w for w in learned if w.startswith("stem")] == ["stem"]
+
+
 def test_repeated_missing_and_unknown_keys(spark):
     rows = [(5, "same", None, 1), (5, "same", None, 1), (None, "no key", None, 1), (9, "last", None, 1)]
     path = run_dir(spark, "token-files-test")
